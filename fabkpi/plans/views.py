@@ -58,13 +58,14 @@ def order_downtime(wh: Warehouse) -> DataFrame:
 def last_inspection(wh: Warehouse) -> DataFrame:
     """Per order: approved and scrapped units of the inspection with the latest event time.
 
-    Ties on event time go to the larger quality_id. Only that last step is
-    kept, so ``units_scrapped`` is the final step's scrap, not a total.
+    Ties on event time go to the larger quality_id, then to rows whose unit
+    counts are set. Only that last step is kept, so ``units_scrapped`` is the
+    final step's scrap, not a total.
     """
     q = wh.rows("fact_quality_event")
     pick = F.max_by(
         F.struct("units_approved", "units_scrapped"),
-        F.struct(F.col("event_time"), F.col("quality_id")),
+        F.struct("event_time", "quality_id", "units_approved", "units_scrapped"),
     )
     return (
         q.groupBy(*ORDER_KEY)
