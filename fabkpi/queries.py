@@ -184,3 +184,174 @@ def bottleneck_machines(spark: SparkSession, root: str, threshold: float = 0.85)
 
 def scrap_by_route_step(spark: SparkSession, root: str) -> DataFrame:
     return R.scrap_by_route_step(_wh(spark, root))
+
+
+# -------------------------------------------------------------------- checks
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import checks
+
+    return checks.check_unique_keys(_wh(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import checks
+
+    return checks.check_foreign_keys(_wh(spark, root))
+
+
+def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import checks
+
+    return checks.check_required_columns(_wh(spark, root))
+
+
+def check_time_order(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import checks
+
+    return checks.check_time_order(_wh(spark, root))
+
+
+def check_unit_balance(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import checks
+
+    return checks.check_unit_balance(_wh(spark, root))
+
+
+def check_machine_overlap(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import checks
+
+    return checks.check_machine_overlap(_wh(spark, root))
+
+
+def check_route_conformance(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import checks
+
+    return checks.check_route_conformance(_wh(spark, root))
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import checks
+    from fabkpi.session import scratch_path
+
+    return checks.quarantine(_wh(spark, root), scratch_path(spark, "quarantine"))
+
+
+# ---------------------------------------------------------------------- flow
+
+
+def dispatch_list(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import flow
+
+    return flow.dispatch_list(_wh(spark, root))
+
+
+def release_groups(spark: SparkSession, root: str, group_size: int = 5) -> DataFrame:
+    from fabkpi.operators import flow
+
+    return flow.release_groups(_wh(spark, root), group_size)
+
+
+def split_batches(spark: SparkSession, root: str, max_batches: int = 5) -> DataFrame:
+    from fabkpi.operators import flow
+
+    return flow.split_batches(_wh(spark, root).orders(), max_batches)
+
+
+def wip_timeline(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import flow
+
+    return flow.wip_timeline(_wh(spark, root))
+
+
+def daily_wip_peak(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import flow
+
+    return flow.daily_wip_peak(flow.wip_timeline(_wh(spark, root)))
+
+
+def step_queue_wait(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import flow
+
+    return flow.step_queue_wait(_wh(spark, root))
+
+
+def queue_wait_by_machine_type(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import flow
+
+    wh = _wh(spark, root)
+    return flow.queue_wait_by_machine_type(flow.step_queue_wait(wh), wh)
+
+
+def expected_step_yield(spark: SparkSession, root: str, penalty: float = 0.02, floor: float = 0.85) -> DataFrame:
+    from fabkpi.operators import flow
+
+    return flow.expected_step_yield(_wh(spark, root), penalty, floor).select(
+        "scenario_id", "work_order_id", "batch_id", "step_number", "num_failures",
+        "expected_yield", "observed_yield", "yield_gap",
+    )
+
+
+def machine_daily_utilization(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import flow
+
+    return flow.machine_daily_utilization(_wh(spark, root))
+
+
+def generate_work_orders(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    from fabkpi.operators.generate import generate_work_orders as generate
+
+    wh = _wh(spark, root)
+    return generate(wh.rows("dim_product"), wh.table("fact_work_order"), n, seed)
+
+
+# ---------------------------------------------------------------------- fits
+
+
+def weibull_failure_fit(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import fits
+
+    return fits.weibull_failure_fit(_wh(spark, root))
+
+
+def repair_time_fit(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import fits
+
+    return fits.repair_time_fit(_wh(spark, root))
+
+
+def failure_type_pareto(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import fits
+
+    return fits.failure_type_pareto(_wh(spark, root))
+
+
+def failure_impact_index(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import fits
+
+    return fits.failure_impact_index(_wh(spark, root))
+
+
+def approx_distinct_orders_per_machine(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import fits
+
+    return fits.approx_distinct_orders_per_machine(_wh(spark, root))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import fits
+
+    return fits.approx_lead_time_quantiles(V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root))))
+
+
+def step_yield_model(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import models
+
+    return models.step_yield_model(_wh(spark, root))
+
+
+def lead_time_model(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import models
+
+    return models.lead_time_model(_wh(spark, root))
