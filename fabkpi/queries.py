@@ -8,6 +8,7 @@ shared folder named by ``spark.checkpoint.dir`` and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fabkpi.plans import reports as R
 from fabkpi.plans import summary as S
@@ -355,3 +356,44 @@ def lead_time_model(spark: SparkSession, root: str) -> DataFrame:
     from fabkpi.operators import models
 
     return models.lead_time_model(_wh(spark, root))
+
+
+# ------------------------------------------------------------ sources, sinks
+
+
+def ingest_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.session import scratch_path
+    from fabkpi.sources import store
+
+    return store.ingest(_wh(spark, root), scratch_path(spark, "warehouse"))
+
+
+def export_run_files(spark: SparkSession, root: str, run_id: str = "run 0001", compress: bool = False) -> DataFrame:
+    from fabkpi.session import scratch_path
+    from fabkpi.sources import files
+
+    return files.export_run(_wh(spark, root), scratch_path(spark, "export"), run_id, compress)
+
+
+def export_report_pack(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.session import scratch_path
+    from fabkpi.sources import files
+
+    return files.report_pack(_wh(spark, root), scratch_path(spark, "reports"))
+
+
+def refresh_materialized_views(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.session import scratch_path
+    from fabkpi.sources import store
+
+    return store.refresh_views(_wh(spark, root), scratch_path(spark, "views"))
+
+
+def scenario_summary_lookup(spark: SparkSession, root: str, scenario_id: str = BASELINE_SCENARIO) -> DataFrame:
+    from fabkpi.session import scratch_path
+    from fabkpi.sources import store
+
+    path = scratch_path(spark, "summary")
+    store.write_scenarios(S.scenario_comparison(_wh(spark, root)), path)
+    stored = store.read_stored(spark, path).withColumn("scenario_id", F.col("scenario_id").cast("string"))
+    return S.scenario_summary_lookup(stored, scenario_id)

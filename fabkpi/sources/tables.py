@@ -234,6 +234,13 @@ class Warehouse:
             clean=self.clean,
         )
 
+    def restrict(self, scenarios: list[str]) -> "Warehouse":
+        """The same bundle restricted to a list of scenarios."""
+        return Warehouse(
+            {n: df.where(F.col(SCENARIO).isin(list(scenarios))) for n, df in self.raw.items()},
+            clean=self.clean,
+        )
+
 
 def read_warehouse(
     spark: SparkSession,
