@@ -7,8 +7,10 @@ orders. ``exact_percentiles`` instead makes two passes:
 1. per group, the count and a quantile sketch (``percentile_approx``) give a
    narrow value window around each wanted rank; the sketch's rank error is
    at most n / accuracy, and the window is wider than that on both sides;
-2. rows inside a window are ranked with a window function partitioned by
-   (group, probability), and the two neighbouring ranks are interpolated.
+2. values inside a window are counted per distinct value, values below it
+   are counted as one row, a running sum over (group, probability) turns
+   the counts into rank ranges, and the two neighbouring ranks are
+   interpolated.
 
 Small groups (up to ``whole_group_rows``) simply use the whole group as the
 window, so the result is exact by construction there. Large groups sort only
@@ -38,6 +40,10 @@ def exact_percentiles(
     non-NULL values, interpolating between neighbours. Groups are compared
     null-safely, so a NULL key is a group of its own. Returns ``keys``, the
     optional count column and one column per entry of ``probs``.
+
+    Inside a window, equal values are counted together (map-side), and all
+    values below the window collapse into one counted row, so the window
+    function sorts distinct window values only.
     """
     names = list(probs)
     margin = 4.0 / accuracy
@@ -47,40 +53,49 @@ def exact_percentiles(
     v = df.where(F.col(value).isNotNull()).select(
         *[F.col(k).alias(c) for k, c in zip(keys, g)], F.col(value).cast("double").alias("_v")
     )
-    lows = [max(0.0, probs[n] - margin) for n in names]
-    highs = [min(1.0, probs[n] + margin) for n in names]
+    # The sketch targets rank p * n while interpolation needs p * (n - 1): at
+    # most one rank apart, which is below 1 / whole_group_rows of a windowed group.
+    extra = 1.0 / max(whole_group_rows, 1)
+    lows = [max(0.0, probs[n] - margin - extra) for n in names]
+    highs = [min(1.0, probs[n] + margin + extra) for n in names]
     stats = v.groupBy(*g).agg(
         F.count("*").alias("_n"),
         F.percentile_approx("_v", lows + highs, accuracy).alias("_bounds"),
     )
-    windows = []
     small = F.col("_n") <= whole_group_rows
-    for i in range(len(names)):
+    windows = []
+    for i, name in enumerate(names):
         lo = F.when(small | F.lit(lows[i] <= 0.0), F.lit(None)).otherwise(F.col("_bounds")[i])
         hi = F.when(small | F.lit(highs[i] >= 1.0), F.lit(None)).otherwise(F.col("_bounds")[len(names) + i])
-        windows.append(F.struct(F.lit(i).alias("i"), lo.alias("lo"), hi.alias("hi")))
-    stats = stats.select(*[F.col(a).alias(b) for a, b in zip(g, gs)], "_n", F.explode(F.array(*windows)).alias("_w"))
-    stats = stats.select(*gs, "_n", "_w.i", "_w.lo", "_w.hi")
+        pos = F.lit(probs[name]) * (F.col("_n") - 1)
+        windows.append(F.struct(F.lit(i).alias("i"), lo.alias("lo"), hi.alias("hi"), pos.alias("pos")))
+    stats = stats.select(
+        *[F.col(a).alias(b) for a, b in zip(g, gs)], "_n", F.explode(F.array(*windows)).alias("_w")
+    ).select(*gs, "_n", "_w.i", "_w.lo", "_w.hi", "_w.pos")
     joined = v.join(stats, same).drop(*gs)
-    below = (
-        joined.groupBy(*g, "i")
-        .agg(F.sum(F.when(F.col("lo").isNotNull() & (F.col("_v") < F.col("lo")), 1).otherwise(0)).alias("_below"))
-        .select(*[F.col(a).alias(b) for a, b in zip(g, gs)], F.col("i").alias("_is"), "_below")
+    below = F.col("lo").isNotNull() & (F.col("_v") < F.col("lo"))
+    above = F.col("hi").isNotNull() & (F.col("_v") > F.col("hi"))
+    counted = (
+        joined.where(~above)
+        .select(*g, "i", "pos", F.when(below, F.lit(None)).otherwise(F.col("_v")).alias("_b"))
+        .groupBy(*g, "i", "_b")
+        .agg(F.count("*").alias("_c"), F.first("pos").alias("pos"))
     )
-    inside = joined.where(
-        (F.col("lo").isNull() | (F.col("_v") >= F.col("lo")))
-        & (F.col("hi").isNull() | (F.col("_v") <= F.col("hi")))
-    )
-    w = Window.partitionBy(*g, "i").orderBy("_v")
-    ranked = inside.withColumn("_r", F.row_number().over(w) - 1)
-    ranked = ranked.join(below, same + [F.col("i") == F.col("_is")]).drop(*gs, "_is")
-    pos = F.element_at(F.array(*[F.lit(probs[n]) for n in names]), F.col("i") + 1) * (F.col("_n") - 1)
-    ranked = ranked.withColumn("_pos", pos).withColumn("_rank", F.col("_r") + F.col("_below"))
-    picked = ranked.where((F.col("_rank") == F.floor("_pos")) | (F.col("_rank") == F.ceil("_pos")))
+    w = Window.partitionBy(*g, "i").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_end", F.sum("_c").over(w) - 1).withColumn("_start", F.col("_end") - F.col("_c") + 1)
+    lo_rank, hi_rank = F.floor("pos"), F.ceil("pos")
+
+    def covers(rank):
+        return F.col("_b").isNotNull() & (F.col("_start") <= rank) & (F.col("_end") >= rank)
+
     per_prob = (
-        picked.groupBy(*g, "i")
-        .agg(F.first("_pos").alias("_pos"), F.min("_v").alias("_lo_v"), F.max("_v").alias("_hi_v"))
-        .withColumn("_p", F.col("_lo_v") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi_v") - F.col("_lo_v")))
+        ranked.groupBy(*g, "i")
+        .agg(
+            F.first("pos").alias("pos"),
+            F.max(F.when(covers(lo_rank), F.col("_b"))).alias("_lo_v"),
+            F.max(F.when(covers(hi_rank), F.col("_b"))).alias("_hi_v"),
+        )
+        .withColumn("_p", F.col("_lo_v") + (F.col("pos") - F.floor("pos")) * (F.col("_hi_v") - F.col("_lo_v")))
     )
     out = per_prob.groupBy(*g).agg(
         *[F.max(F.when(F.col("i") == i, F.col("_p"))).alias(name) for i, name in enumerate(names)]

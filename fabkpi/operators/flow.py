@@ -35,13 +35,12 @@ def dispatch_rows(wh: Warehouse) -> DataFrame:
     return route.join(proc, [SCENARIO, "process_id"], "left").join(orders, [SCENARIO, "product_id"], "left")
 
 
-DISPATCH_ORDER: list[Column] = [
-    F.col("work_order_id").asc_nulls_last(),
-    F.col("start_date").asc_nulls_last(),
-    F.col("priority").asc_nulls_last(),
-    F.col("step_number").asc_nulls_last(),
-    F.col("process_route_id").asc_nulls_last(),
-]
+def dispatch_order() -> list[Column]:
+    """Default dispatch order: order id, planned start, priority, step, route step; NULLs last."""
+    return [
+        F.col(c).asc_nulls_last()
+        for c in ("work_order_id", "start_date", "priority", "step_number", "process_route_id")
+    ]
 
 
 def dispatch_list(wh: Warehouse, order: list[Column] | None = None) -> DataFrame:
@@ -51,7 +50,7 @@ def dispatch_list(wh: Warehouse, order: list[Column] | None = None) -> DataFrame
     reorders orders; pass ``order`` to dispatch differently. Numbering is
     spread over many tasks even when one scenario holds most rows.
     """
-    ranked = numbered(dispatch_rows(wh), [SCENARIO], order or DISPATCH_ORDER, "dispatch_rank")
+    ranked = numbered(dispatch_rows(wh), [SCENARIO], order or dispatch_order(), "dispatch_rank")
     return ranked.select(
         SCENARIO,
         "dispatch_rank",
