@@ -174,13 +174,18 @@ def daily_wip_peak(timeline: DataFrame) -> DataFrame:
 def step_queue_wait(wh: Warehouse) -> DataFrame:
     """Time each step waited: its start minus the previous step's end, or minus the order's release.
 
-    Steps of an order are ordered by step number, start and event id.
+    Steps of an order are ordered by step number, start and event id (NULLs last).
     Negative waits are kept.
     """
     key = [SCENARIO, "work_order_id"]
-    w = Window.partitionBy(*key).orderBy("step_number", "process_start", "event_id")
+    # Step, start and event id order the steps; end, load time and machine only break ties.
+    w = Window.partitionBy(*key).orderBy(
+        *[F.col(c).asc_nulls_last() for c in ("step_number", "process_start", "event_id", "process_end")],
+        F.col("created_at").asc_nulls_first(),
+        F.col("machine_id").asc_nulls_last(),
+    )
     steps = wh.rows("fact_production_event").select(
-        *key, "event_id", "step_number", "machine_id", "process_start", "process_end"
+        *key, "event_id", "step_number", "machine_id", "process_start", "process_end", "created_at"
     )
     release = wh.orders().select(*key, "work_order_start_time")
     return (
