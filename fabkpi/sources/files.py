@@ -156,7 +156,9 @@ def report_pack(wh: Warehouse, folder: str) -> DataFrame:
     facts = V.order_facts(wh)
     lead = V.kpi_work_order_lead_time(facts)
     life = V.work_order_lifecycle(wh)
-    comparison = S.scenario_comparison(wh)
+    # The summary feeds three reports: compute it once and read the stored copy.
+    S.scenario_comparison(wh).write.mode("overwrite").parquet(f"{folder}/_summary")
+    comparison = spark.read.parquet(f"{folder}/_summary")
     reports = {
         "scenario_kpis": (comparison, [], True),
         "scenario_comparison": (comparison, [], True),
