@@ -8,7 +8,6 @@ shared folder named by ``spark.checkpoint.dir`` and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fabkpi.plans import reports as R
 from fabkpi.plans import summary as S
@@ -25,12 +24,22 @@ def _wh(spark: SparkSession, root: str):
 # ---------------------------------------------------------------- base views
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Store a view partitioned by scenario below the shared folder and read it back."""
+    from fabkpi.session import scratch_path
+    from fabkpi.sources import store
+
+    return store.materialize(df, scratch_path(spark, name))
+
+
 def work_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    return V.work_order_lifecycle(_wh(spark, root))
+    """The order view, stored partitioned by scenario for the reports that reuse it."""
+    return _stored(spark, "work_order_lifecycle", V.work_order_lifecycle(_wh(spark, root)))
 
 
 def production_step_execution(spark: SparkSession, root: str) -> DataFrame:
-    return V.production_step_execution(_wh(spark, root))
+    """The step view, stored partitioned by scenario for the reports that reuse it."""
+    return _stored(spark, "production_step_execution", V.production_step_execution(_wh(spark, root)))
 
 
 def machine_utilization(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +103,8 @@ def kpi_throughput_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scenario_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return S.scenario_comparison(_wh(spark, root))
+    """The scenario summary, stored partitioned by scenario so a lookup reads one folder."""
+    return _stored(spark, "scenario_comparison", S.scenario_comparison(_wh(spark, root)))
 
 
 def scenario_kpis(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
@@ -390,10 +400,4 @@ def refresh_materialized_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scenario_summary_lookup(spark: SparkSession, root: str, scenario_id: str = BASELINE_SCENARIO) -> DataFrame:
-    from fabkpi.session import scratch_path
-    from fabkpi.sources import store
-
-    path = scratch_path(spark, "summary")
-    store.write_scenarios(S.scenario_comparison(_wh(spark, root)), path)
-    stored = store.read_stored(spark, path).withColumn("scenario_id", F.col("scenario_id").cast("string"))
-    return S.scenario_summary_lookup(stored, scenario_id)
+    return S.scenario_summary_lookup(scenario_comparison(spark, root), scenario_id)

@@ -73,6 +73,18 @@ def read_stored(spark: SparkSession, table_dir: str, schema: StructType | None =
     return df
 
 
+def materialize(df: DataFrame, table_dir: str) -> DataFrame:
+    """Store a view partitioned by scenario and return the stored copy.
+
+    The copy is read back with the view's own schema and column order (the
+    partition column keeps its declared type instead of an inferred one), so
+    later queries read the stored files instead of recomputing the plan, and
+    a filter on ``scenario_id`` prunes to one folder.
+    """
+    write_scenarios(df, table_dir)
+    return read_stored(df.sparkSession, table_dir, df.schema)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

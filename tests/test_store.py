@@ -102,3 +102,16 @@ def test_refresh_replaces_only_given_scenarios(spark, scratch):
 
 def test_all_tables_have_schemas():
     assert set(SCHEMAS) == set(TABLES)
+
+
+def test_materialize_keeps_rows_schema_and_partitions(spark, scratch):
+    from fabkpi.plans import views
+
+    wh = warehouse(spark)
+    view = views.work_order_lifecycle(wh)
+    path = os.path.join(scratch, "work_order_lifecycle")
+    stored = store.materialize(view, path)
+    assert stored.schema == view.schema
+    assert stored.exceptAll(view).count() == 0 and view.exceptAll(stored).count() == 0
+    folders = sorted(d for d in os.listdir(path) if d.startswith("scenario_id="))
+    assert folders == ["scenario_id=S1", "scenario_id=S2"]
