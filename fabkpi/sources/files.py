@@ -9,14 +9,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fabkpi.sources.tables import SCENARIO, SCHEMAS, TABLES, Warehouse
+from fabkpi.sources.tables import SCENARIO, SCHEMAS, TABLES, Warehouse, partition_dir
 
 PART_ROWS = 100_000
+_PART = "_scenario_part"
 
 
 def safe_run_id(run_id: str) -> str:
@@ -58,6 +60,52 @@ def export_table(df: DataFrame, path: str, compress: bool = False) -> None:
     csv_writer(df, compress).csv(path)
 
 
+def run_manifest(wh: Warehouse, compress: bool = False) -> DataFrame:
+    """Manifest rows of a run: (scenario_id, table_name, file_name, row_count).
+
+    One row per scenario and table, a table without rows for a scenario
+    listed with 0. The counts of all nine tables come from one Spark job;
+    the result holds nine rows per scenario.
+    """
+    from fabkpi.sources.store import table_counts
+
+    suffix = ".csv.gz" if compress else ".csv"
+    counts = table_counts(wh).where(F.col(SCENARIO).isNotNull())
+    grid = counts.select(SCENARIO).distinct().select(
+        SCENARIO, F.explode(F.array(*[F.lit(n) for n in TABLES])).alias("table_name")
+    )
+    return grid.join(counts, [SCENARIO, "table_name"], "left").select(
+        SCENARIO,
+        "table_name",
+        F.concat(F.col("table_name"), F.lit(suffix)).alias("file_name"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+    )
+
+
+def manifest_text(
+    rows: list, run_id: str, scenario_id: str, created: str, random_seed=None, run_specs: dict | None = None
+) -> str:
+    """The manifest JSON of one scenario run from its manifest rows."""
+    tables = {r["table_name"]: {"rows": int(r["row_count"]), "file": r["file_name"]} for r in rows}
+    return json.dumps(
+        {
+            "run_id": run_id,
+            "scenario_id": scenario_id,
+            "created_at": created,
+            "run_specs": run_specs or {},
+            "random_seed": random_seed,
+            "tables": {n: tables[n] for n in TABLES if n in tables},
+        },
+        indent=2,
+    )
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def export_run(
     wh: Warehouse,
     folder: str,
@@ -68,40 +116,54 @@ def export_run(
 ) -> DataFrame:
     """Write each scenario's nine tables under ``folder/<scenario>/<run>/<table>.csv[.gz]``.
 
-    Also writes ``manifest.json`` per scenario run folder with the run ids,
-    the UTC time, run specs, the seed under the key ``random_seed`` and, per
-    table, its file name and row count. Returns the manifest rows
-    (scenario_id, table_name, file_name, row_count); tables without rows for
-    a scenario are listed with 0.
+    Each table is written by one job, partitioned by scenario into a staging
+    folder below ``folder``, so a table is scanned once however many
+    scenarios it holds; each scenario's part files are then moved into its
+    run folder. A scenario without rows in a table gets a header-only file.
+    A ``manifest.json`` per scenario run folder names the run ids, the UTC
+    time, run specs, the seed under the key ``random_seed`` and, per table,
+    its file name and row count. Existing run folders are never overwritten.
+    Returns the manifest rows (see ``run_manifest``).
     """
     spark = wh.table("dim_scenario").sparkSession
     run = safe_run_id(run_id)
-    ids = wh.table("dim_scenario").select(SCENARIO)
-    for name in TABLES[1:]:
-        ids = ids.unionByName(wh.table(name).select(SCENARIO))
-    scenarios = sorted(r[0] for r in ids.where(F.col(SCENARIO).isNotNull()).distinct().collect())
     suffix = ".csv.gz" if compress else ".csv"
-    counts = {}
+    rows = run_manifest(wh, compress).collect()
+    scenarios = sorted({r[SCENARIO] for r in rows})
+    for s in scenarios:
+        fs, p = _fs(spark, f"{folder}/{s}/{run}")
+        if fs.exists(p):
+            raise FileExistsError(f"run folder {folder}/{s}/{run} exists; use a new run id")
+    staging = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
     for name in TABLES:
-        counts[name] = {r[0]: r[1] for r in wh.table(name).groupBy(SCENARIO).count().collect()}
+        table_dir = f"{staging}/{name}"
+        (
+            csv_writer(wh.table(name).where(F.col(SCENARIO).isNotNull()).withColumn(_PART, F.col(SCENARIO)), compress)
+            .partitionBy(_PART)
+            .csv(table_dir)
+        )
         for s in scenarios:
-            export_table(wh.table(name).where(F.col(SCENARIO) == s), f"{folder}/{s}/{run}/{name}{suffix}", compress)
+            src_fs, src = _fs(spark, partition_dir(table_dir, s, _PART))
+            dst_fs, dst = _fs(spark, f"{folder}/{s}/{run}/{name}{suffix}")
+            if src_fs.exists(src):
+                dst_fs.mkdirs(dst.getParent())
+                if not src_fs.rename(src, dst):
+                    raise OSError(f"could not move {src} to {dst}")
+            else:
+                export_table(spark.createDataFrame([], SCHEMAS[name]), f"{folder}/{s}/{run}/{name}{suffix}", compress)
     created = dt.datetime.now(dt.timezone.utc).isoformat().replace("+00:00", "Z")
-    rows = []
     for s in scenarios:
-        manifest = {
-            "run_id": run_id,
-            "scenario_id": s,
-            "created_at": created,
-            "run_specs": run_specs or {},
-            "random_seed": random_seed,
-            "tables": {n: {"rows": int(counts[n].get(s, 0)), "file": f"{n}{suffix}"} for n in TABLES},
-        }
-        spark.createDataFrame([(json.dumps(manifest, indent=2),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{folder}/{s}/{run}/manifest.json")
-        rows.extend((s, n, f"{n}{suffix}", int(counts[n].get(s, 0))) for n in TABLES)
-    return spark.createDataFrame(rows, "scenario_id string, table_name string, file_name string, row_count bigint")
+        text = manifest_text([r for r in rows if r[SCENARIO] == s], run_id, s, created, random_seed, run_specs)
+        fs, p = _fs(spark, f"{folder}/{s}/{run}/manifest.json")
+        out = fs.create(p, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+    fs, p = _fs(spark, staging)
+    fs.delete(p, True)
+    return spark.createDataFrame(
+        [(r[SCENARIO], r["table_name"], r["file_name"], r["row_count"]) for r in rows],
+        "scenario_id string, table_name string, file_name string, row_count bigint",
+    )
 
 
 def export_report(df: DataFrame, path: str, order: list | None = None, by_scenario: bool = True) -> None:

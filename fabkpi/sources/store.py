@@ -25,6 +25,7 @@ from fabkpi.sources.tables import (
     Warehouse,
     latest_per_key,
     order_winner_columns,
+    partition_dir,
     read_table,
 )
 
@@ -32,15 +33,6 @@ LOADS = "_loads"
 QUARANTINE = "_quarantine"
 _LOADS_SCHEMA = StructType([StructField(SCENARIO, StringType()), StructField("loaded_at", TimestampNTZType())])
 
-# Characters Spark escapes in partition directory names.
-_PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
-
-
-def partition_dir(table_dir: str, scenario_id: str) -> str:
-    """Directory of one scenario partition, escaped the way Spark names it."""
-    escaped = "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPES else ch for ch in scenario_id)
-    return f"{table_dir.rstrip('/')}/{SCENARIO}={escaped}"
-
 
 def write_scenarios(df: DataFrame, table_dir: str, scenarios: list[str] | None = None) -> None:
     """Replace the given scenarios' partitions of a table with the rows of ``df``.

@@ -128,6 +128,16 @@ LINKS: tuple[tuple[str, str, str], ...] = (
 )
 
 
+# Characters Spark escapes in partition directory names.
+_PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
+
+
+def partition_dir(table_dir: str, value: str, column: str = SCENARIO) -> str:
+    """Directory of one partition value, escaped the way Spark names it."""
+    escaped = "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPES else ch for ch in value)
+    return f"{table_dir.rstrip('/')}/{column}={escaped}"
+
+
 def table_path(root: str, name: str, layout: str = "files") -> str:
     """Where a table lives: ``root/name.parquet`` as delivered, ``root/name`` in a warehouse."""
     return f"{root.rstrip('/')}/{name}.parquet" if layout == "files" else f"{root.rstrip('/')}/{name}"
