@@ -26,6 +26,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="fabkpi-test-catalog-"),
         },
     )
     s.sparkContext.setLogLevel("ERROR")
