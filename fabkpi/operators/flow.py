@@ -26,13 +26,24 @@ def dispatch_rows(wh: Warehouse) -> DataFrame:
     """Route steps left-joined to their process, then to the orders of that product.
 
     A route step that no order uses keeps one row with NULL order columns.
+    Written as orders inner-joined to the small step table, plus the steps
+    whose product has no order (an anti-join against the distinct order
+    products): the big order side is never the build side of an outer join,
+    so a product holding most orders does not land in one task.
     """
     route = wh.rows("dim_process_route").select(
         SCENARIO, "process_route_id", "process_id", "step_number", "machine_type", "step_cycle_time"
     )
     proc = wh.rows("dim_process").select(SCENARIO, "process_id", "product_id")
-    orders = wh.orders().select(SCENARIO, "product_id", "work_order_id", "start_date", "priority", "planned_quantity")
-    return route.join(proc, [SCENARIO, "process_id"], "left").join(orders, [SCENARIO, "product_id"], "left")
+    steps = route.join(proc, [SCENARIO, "process_id"], "left")
+    order_cols = ["work_order_id", "start_date", "priority", "planned_quantity"]
+    orders = wh.orders().select(SCENARIO, "product_id", *order_cols)
+    matched = orders.join(steps, [SCENARIO, "product_id"], "inner")
+    used = orders.select(SCENARIO, "product_id").distinct()
+    unused = steps.join(used, [SCENARIO, "product_id"], "left_anti").select(
+        *steps.columns, *[F.lit(None).cast(orders.schema[c].dataType).alias(c) for c in order_cols]
+    )
+    return matched.unionByName(unused)
 
 
 def dispatch_order() -> list[Column]:
