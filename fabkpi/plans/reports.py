@@ -26,26 +26,43 @@ def _rates(count_col: F.Column, horizon_col: F.Column, prefix: str) -> list[F.Co
     ]
 
 
-def arrival_rate(orders: DataFrame) -> DataFrame:
-    """Pooled arrivals per second (count / latest release time), day, week, month and quarter."""
-    agg = orders.agg(F.count("*").alias("n"), F.max("work_order_start_time").alias("t"))
-    return agg.select(*_rates(F.col("n"), F.col("t"), "arrivals"))
+def arrival_rate(orders: DataFrame, by_scenario: bool = False) -> DataFrame:
+    """Arrivals per second (count / latest release time), day, week, month and quarter.
 
+    Pooled over all scenarios, as the source reports it; ``by_scenario``
+    gives one row per scenario instead.
+    """
+    keys = [SCENARIO] if by_scenario else []
+    agg = orders.groupBy(*keys).agg(F.count("*").alias("n"), F.max("work_order_start_time").alias("t"))
+    out = agg.select(*keys, *_rates(F.col("n"), F.col("t"), "arrivals"))
+    return out.orderBy(*keys) if keys else out
+
+
+def completion_rate(orders: DataFrame, by_scenario: bool = False) -> DataFrame:
+    """Finished orders per second (count / latest end time), day, week, month and quarter.
 
-def completion_rate(orders: DataFrame) -> DataFrame:
-    """Pooled finished orders per second (count / latest end time), day, week, month and quarter."""
-    agg = orders.where(F.col("work_order_end_time").isNotNull()).agg(
-        F.count("*").alias("n"), F.max("work_order_end_time").alias("t")
+    Pooled over all scenarios unless ``by_scenario`` is set.
+    """
+    keys = [SCENARIO] if by_scenario else []
+    agg = (
+        orders.where(F.col("work_order_end_time").isNotNull())
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n"), F.max("work_order_end_time").alias("t"))
     )
-    return agg.select(*_rates(F.col("n"), F.col("t"), "completions"))
+    out = agg.select(*keys, *_rates(F.col("n"), F.col("t"), "completions"))
+    return out.orderBy(*keys) if keys else out
+
 
+def order_starts_by_day(orders: DataFrame, by_scenario: bool = False) -> DataFrame:
+    """Number of orders per planned start date (NULL is a date of its own).
 
-def order_starts_by_day(orders: DataFrame) -> DataFrame:
-    """Pooled number of orders per planned start date (NULL is a date of its own)."""
+    Pooled over all scenarios unless ``by_scenario`` is set.
+    """
+    keys = [SCENARIO] if by_scenario else []
     return (
-        orders.groupBy("start_date")
+        orders.groupBy(*keys, "start_date")
         .agg(F.count("*").alias("work_order_count"))
-        .orderBy(F.col("start_date").asc_nulls_last())
+        .orderBy(*keys, F.col("start_date").asc_nulls_last())
     )
 
 

@@ -139,3 +139,16 @@ def test_split_batches_examples(spark):
     assert [q for _, q in sorted(got["b"])] == [12] * 3 + [11] * 7
     assert [q for _, q in sorted(got["c"])] == [1, 1, 1]
     assert "d" not in got and "e" not in got
+
+
+def test_rates_by_scenario(wh):
+    orders = wh.orders()
+    arrivals = by(R.arrival_rate(orders, by_scenario=True).collect(), "scenario_id")
+    assert arrivals["S1"]["arrivals_per_second"] == pytest.approx(3 / 200)
+    assert arrivals["S2"]["arrivals_per_day"] == pytest.approx(86400 / 100)
+    done = by(R.completion_rate(orders, by_scenario=True).collect(), "scenario_id")
+    assert done["S1"]["completions_per_second"] == pytest.approx(3 / 86400)
+    starts = R.order_starts_by_day(orders, by_scenario=True).collect()
+    assert sum(r["work_order_count"] for r in starts) == 4
+    pooled = R.arrival_rate(orders).first()
+    assert pooled["arrivals_per_second"] == pytest.approx(4 / 200)
