@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabkpi.functions.columns import SECONDS_PER_DAY, sim_date
+from fabkpi.functions.columns import SECONDS_PER_DAY, positive_ratio, sim_date
 from fabkpi.functions.quantiles import exact_percentiles
 from fabkpi.functions.ranking import numbered
 from fabkpi.functions.running import running_sum
@@ -307,3 +307,43 @@ def machine_daily_utilization(wh: Warehouse) -> DataFrame:
             (F.col("busy_seconds") / SECONDS_PER_DAY).alias("utilization"),
         )
     )
+
+
+def order_route_delay(wh: Warehouse) -> DataFrame:
+    """Where each order's lead time went: queueing, ideal work, cycle noise and repairs.
+
+    Per order with executed steps: ``queue_seconds`` sums the steps' queue
+    waits (see ``step_queue_wait``), ``ideal_seconds`` their ideal cycle
+    times, ``cycle_noise_seconds`` actual minus ideal cycle time and
+    ``repair_seconds`` the repair time of their failures. What the four do
+    not explain (time after the last step, overlaps) is ``residual_seconds``;
+    ``queue_share`` is queueing over lead time. Both sides are aggregated to
+    one row per order before the join, so nothing fans out.
+    """
+    key = [SCENARIO, "work_order_id"]
+    waits = step_queue_wait(wh).groupBy(*key).agg(
+        F.count("*").alias("num_steps"), F.sum("queue_wait").alias("queue_seconds")
+    )
+    steps = V.production_step_execution(wh).groupBy(*key).agg(
+        F.sum("ideal_cycle_time").cast("double").alias("ideal_seconds"),
+        F.sum("cycle_time_difference").alias("cycle_noise_seconds"),
+        F.sum("total_failure_duration").cast("double").alias("repair_seconds"),
+    )
+    orders = V.order_facts(wh).select(*key, "product_family", F.col("work_order_lead_time").alias("lead_time_seconds"))
+    explained = F.col("queue_seconds") + F.col("ideal_seconds") + F.col("cycle_noise_seconds") + F.col("repair_seconds")
+    return (
+        orders.join(waits, key)
+        .join(steps, key)
+        .select(
+            *key,
+            "product_family",
+            "lead_time_seconds",
+            "num_steps",
+            "queue_seconds",
+            "ideal_seconds",
+            "cycle_noise_seconds",
+            "repair_seconds",
+            (F.col("lead_time_seconds") - explained).alias("residual_seconds"),
+            positive_ratio("queue_seconds", "lead_time_seconds").alias("queue_share"),
+        )
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabkpi.functions.columns import positive_ratio, ratio
+from fabkpi.functions.columns import positive_ratio, ratio, sim_date
 from fabkpi.plans import views as V
 from fabkpi.sources.tables import SCENARIO, Warehouse
 
@@ -307,3 +307,54 @@ def scrap_by_route_step(wh: Warehouse) -> DataFrame:
         .withColumn("scrap_rate", positive_ratio("units_scrapped", "units_input"))
         .orderBy(SCENARIO, F.col("product_family").asc_nulls_last(), F.col("step_number").asc_nulls_last())
     )
+
+
+def machine_oee(wh: Warehouse) -> DataFrame:
+    """Overall equipment effectiveness per machine and simulation day.
+
+    Steps (distinct production rows with a machine and an end time) count on
+    the day they end. ``availability`` is the share of loaded time (step
+    start to end) not spent on repairs; ``performance`` is ideal over
+    actual cycle time, over steps that have both; ``quality`` is approved
+    over input units, over inspected steps; ``oee`` is their product. Each
+    ratio is NULL when its divisor is not positive. One aggregation keyed by
+    (scenario, machine, day), combined map-side, so a busy machine never
+    gathers its steps in one task.
+    """
+    steps = V.production_step_execution(wh).where(
+        F.col("machine_id").isNotNull() & F.col("process_end").isNotNull()
+    )
+    timed = F.col("ideal_cycle_time").isNotNull() & F.col("actual_cycle_time").isNotNull()
+    inspected = F.col("units_approved").isNotNull() & F.col("step_input_quantity").isNotNull()
+    daily = steps.groupBy(SCENARIO, "machine_id", sim_date("process_end").alias("sim_date")).agg(
+        F.count("*").alias("num_steps"),
+        F.sum("cycle_duration").alias("loaded_seconds"),
+        F.sum("total_failure_duration").cast("double").alias("repair_seconds"),
+        F.sum(F.when(timed, F.col("ideal_cycle_time"))).alias("_ideal"),
+        F.sum(F.when(timed, F.col("actual_cycle_time"))).alias("_actual"),
+        F.sum(F.when(inspected, F.col("units_approved"))).alias("_approved"),
+        F.sum(F.when(inspected, F.col("step_input_quantity"))).alias("_input"),
+    )
+    types = wh.dim("dim_machine").select(SCENARIO, "machine_id", "machine_type")
+    availability = positive_ratio(F.col("loaded_seconds") - F.col("repair_seconds"), "loaded_seconds")
+    performance = positive_ratio("_ideal", "_actual")
+    quality = positive_ratio("_approved", "_input")
+    return (
+        daily.join(types, [SCENARIO, "machine_id"], "left")
+        .withColumn("availability", availability)
+        .withColumn("performance", performance)
+        .withColumn("quality", quality)
+        .select(
+            SCENARIO,
+            "machine_id",
+            "machine_type",
+            "sim_date",
+            "num_steps",
+            "loaded_seconds",
+            "repair_seconds",
+            "availability",
+            "performance",
+            "quality",
+            (F.col("availability") * F.col("performance") * F.col("quality")).alias("oee"),
+        )
+    )

@@ -193,6 +193,10 @@ def bottleneck_machines(spark: SparkSession, root: str, threshold: float = 0.85)
     return R.bottleneck_machines(_wh(spark, root), threshold)
 
 
+def machine_oee(spark: SparkSession, root: str) -> DataFrame:
+    return R.machine_oee(_wh(spark, root))
+
+
 def scrap_by_route_step(spark: SparkSession, root: str) -> DataFrame:
     return R.scrap_by_route_step(_wh(spark, root))
 
@@ -288,6 +292,12 @@ def step_queue_wait(spark: SparkSession, root: str) -> DataFrame:
     return flow.step_queue_wait(_wh(spark, root))
 
 
+def order_route_delay(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import flow
+
+    return flow.order_route_delay(_wh(spark, root))
+
+
 def queue_wait_by_machine_type(spark: SparkSession, root: str) -> DataFrame:
     from fabkpi.operators import flow
 

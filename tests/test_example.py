@@ -152,3 +152,29 @@ def test_rates_by_scenario(wh):
     assert sum(r["work_order_count"] for r in starts) == 4
     pooled = R.arrival_rate(orders).first()
     assert pooled["arrivals_per_second"] == pytest.approx(4 / 200)
+
+
+def test_machine_oee(wh):
+    import datetime as dt
+
+    got = by(R.machine_oee(wh).collect(), "scenario_id", "machine_id", "sim_date")
+    day0, day1 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    m1 = got[("S1", 1, day0)]
+    assert (m1["num_steps"], m1["loaded_seconds"], m1["repair_seconds"]) == (3, 3600.0, 600.0)
+    assert m1["availability"] == pytest.approx(5 / 6)
+    assert m1["performance"] == pytest.approx(1.0)
+    assert m1["quality"] == pytest.approx(365 / 400)
+    assert m1["oee"] == pytest.approx(5 / 6 * 365 / 400)
+    assert got[("S1", 2, day1)]["quality"] == pytest.approx(85 / 95)
+    assert got[("S2", 1, day0)]["performance"] == pytest.approx(1000 / 1100)
+    assert ("S1", 3, day0) not in got
+
+
+def test_order_route_delay(wh):
+    got = by(flow.order_route_delay(wh).collect(), "scenario_id", "work_order_id")
+    w1, w2, w3 = got[("S1", "W1")], got[("S1", "W2")], got[("S1", "W3")]
+    assert (w1["queue_seconds"], w1["ideal_seconds"], w1["repair_seconds"]) == (0.0, 1600.0, 600.0)
+    assert (w2["queue_seconds"], w2["cycle_noise_seconds"]) == (1500.0, 100.0)
+    assert (w3["num_steps"], w3["queue_seconds"], w3["cycle_noise_seconds"]) == (2, 84700.0, -100.0)
+    assert all(r["residual_seconds"] == pytest.approx(0.0) for r in got.values())
+    assert w2["queue_share"] == pytest.approx(1500 / 2600)
