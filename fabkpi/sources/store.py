@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
@@ -122,6 +122,21 @@ def table_counts(wh: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------------- ingest
 
 
+def not_superseded(orders: DataFrame) -> DataFrame:
+    """Work order rows that no later delivery of the same key supersedes.
+
+    A row is superseded by one with a later created_at (NULL oldest) or, at
+    equal created_at, a later release time. Rows tied on both stay, so a key
+    delivered twice at once still repeats and is quarantined rather than
+    resolved by an arbitrary pick. ``rank() == 1`` keeps every tie and lets
+    Spark cut each key's rows map-side.
+    """
+    w = Window.partitionBy(SCENARIO, "work_order_id").orderBy(
+        F.col("created_at").desc_nulls_last(), F.col("work_order_start_time").desc_nulls_last()
+    )
+    return orders.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def _loaded_parent_keys(spark: SparkSession, warehouse: str, parent: str, col: str) -> DataFrame:
     stored = read_stored(spark, f"{warehouse}/{parent}", SCHEMAS[parent])
     if parent == "dim_scenario":
@@ -148,7 +163,7 @@ def ingest(raw: Warehouse, warehouse: str) -> DataFrame:
         read = src.groupBy(SCENARIO).agg(F.count("*").alias("rows_read"))
         rows = src.distinct()
         if name == "fact_work_order":
-            rows = latest_per_key(rows, [SCENARIO, KEY[name]], order_winner_columns() + [F.col("created_at")])
+            rows = not_superseded(rows)
         keys = [SCENARIO] if name == "dim_scenario" else [SCENARIO, KEY[name]]
         repeated = rows.groupBy(*keys).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
         tagged = rows.join(repeated, keys, "left")
