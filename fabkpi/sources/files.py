@@ -207,20 +207,28 @@ def asc_nl(c: str):
 def report_pack(wh: Warehouse, folder: str) -> DataFrame:
     """Compute the twenty scenario reports for every scenario and write one ordered CSV each.
 
-    Returns (report_name, scenario_id, row_count) of the rows written; pooled
-    reports (arrival, completion, order starts) have scenario_id NULL.
+    The distinct rows of the nine tables are stored once below ``folder``
+    (partitioned by scenario) and every report reads that copy, so the raw
+    facts are deduplicated once rather than once per report; the staged
+    copies are removed when the pack is written. Returns (report_name,
+    scenario_id, row_count) of the rows written; pooled reports (arrival,
+    completion, order starts) have scenario_id NULL.
     """
     from fabkpi.plans import reports as R
     from fabkpi.plans import summary as S
     from fabkpi.plans import views as V
+    from fabkpi.sources.store import materialize
 
     spark = wh.table("dim_scenario").sparkSession
+    staged = f"{folder}/_rows-{uuid.uuid4().hex[:12]}"
+    if not wh.clean:
+        wh = Warehouse({n: materialize(wh.rows(n), f"{staged}/{n}") for n in TABLES}, clean=True)
     facts = V.order_facts(wh)
     lead = V.kpi_work_order_lead_time(facts)
     life = V.work_order_lifecycle(wh)
     # The summary feeds three reports: compute it once and read the stored copy.
-    S.scenario_comparison(wh).write.mode("overwrite").parquet(f"{folder}/_summary")
-    comparison = spark.read.parquet(f"{folder}/_summary")
+    S.scenario_comparison(wh).write.mode("overwrite").parquet(f"{staged}/_summary")
+    comparison = spark.read.parquet(f"{staged}/_summary")
     reports = {
         "scenario_kpis": (comparison, [], True),
         "scenario_comparison": (comparison, [], True),
@@ -264,6 +272,8 @@ def report_pack(wh: Warehouse, folder: str) -> DataFrame:
         path = f"{folder}/{name}"
         export_report(df, path, order, by_scenario)
         frames.append(read_back_counts(spark, path, name, by_scenario, df.columns))
+    fs, p = _fs(spark, staged)
+    fs.delete(p, True)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
