@@ -115,3 +115,24 @@ def test_materialize_keeps_rows_schema_and_partitions(spark, scratch):
     assert stored.exceptAll(view).count() == 0 and view.exceptAll(stored).count() == 0
     folders = sorted(d for d in os.listdir(path) if d.startswith("scenario_id="))
     assert folders == ["scenario_id=S1", "scenario_id=S2"]
+
+
+def test_report_pack_files(spark, scratch):
+    import glob
+
+    wh = warehouse(spark)
+    counts = {(r["report_name"], r["scenario_id"]): r["row_count"] for r in files.report_pack(wh, scratch).collect()}
+    assert counts[("machine_downtime_ratio", "S1")] == 3
+    assert counts[("scenario_comparison", "S3")] == 1
+    assert counts[("arrival_rate", None)] == 1
+    parts = sorted(glob.glob(os.path.join(scratch, "machine_downtime_ratio", "scenario_id=S1", "part-*.csv")))
+    lines = []
+    for part in parts:
+        with open(part) as f:
+            text = f.read().splitlines()
+        assert text[0] == "machine_id,total_downtime,total_processing_time,downtime_ratio"
+        lines += text[1:]
+    assert [ln.split(",")[0] for ln in lines] == ["1", "2", "3"]
+    assert lines[0].split(",")[3].startswith("0.1666")
+    assert lines[2] == "3,NULL,NULL,NULL"
+    assert not [d for d in os.listdir(scratch) if d.startswith("_rows")]
