@@ -217,12 +217,11 @@ def report_pack(wh: Warehouse, folder: str) -> DataFrame:
     from fabkpi.plans import reports as R
     from fabkpi.plans import summary as S
     from fabkpi.plans import views as V
-    from fabkpi.sources.store import materialize
+    from fabkpi.sources.store import remove_staged, stage_rows
 
     spark = wh.table("dim_scenario").sparkSession
     staged = f"{folder}/_rows-{uuid.uuid4().hex[:12]}"
-    if not wh.clean:
-        wh = Warehouse({n: materialize(wh.rows(n), f"{staged}/{n}") for n in TABLES}, clean=True)
+    wh = stage_rows(wh, staged)
     facts = V.order_facts(wh)
     lead = V.kpi_work_order_lead_time(facts)
     life = V.work_order_lifecycle(wh)
@@ -272,8 +271,7 @@ def report_pack(wh: Warehouse, folder: str) -> DataFrame:
         path = f"{folder}/{name}"
         export_report(df, path, order, by_scenario)
         frames.append(read_back_counts(spark, path, name, by_scenario, df.columns))
-    fs, p = _fs(spark, staged)
-    fs.delete(p, True)
+    remove_staged(spark, staged)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -10,6 +10,7 @@ rewrites the same partitions instead of adding duplicates.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,6 +78,26 @@ def materialize(df: DataFrame, table_dir: str) -> DataFrame:
     return read_stored(df.sparkSession, table_dir, df.schema)
 
 
+def stage_rows(wh: Warehouse, folder: str) -> Warehouse:
+    """Store the distinct rows of the nine tables once below ``folder`` and return them as a clean bundle.
+
+    Jobs that build several views or reports from the same raw tables run on
+    this copy, so the raw facts are deduplicated (a full shuffle each) once
+    rather than once per view. A bundle that is already clean is returned
+    as it is. The caller removes ``folder`` when done with it.
+    """
+    if wh.clean:
+        return wh
+    return Warehouse({n: materialize(wh.rows(n), f"{folder}/{n}") for n in TABLES}, clean=True)
+
+
+def remove_staged(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder this job created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -308,7 +329,8 @@ def refresh_views(wh: Warehouse, views_dir: str, scenarios: list[str] | None = N
         scenarios = sorted(
             r[0] for r in wh.table("dim_scenario").select(SCENARIO).where(F.col(SCENARIO).isNotNull()).distinct().collect()
         )
-    part = wh.restrict(scenarios)
+    staged = f"{views_dir}/_rows-{uuid.uuid4().hex[:12]}"
+    part = stage_rows(wh.restrict(scenarios), staged)
     built = {
         "work_order_lifecycle": views.work_order_lifecycle(part),
         "production_step_execution": views.production_step_execution(part),
@@ -327,6 +349,7 @@ def refresh_views(wh: Warehouse, views_dir: str, scenarios: list[str] | None = N
                 F.lit(name).alias("view_name"), F.col(SCENARIO).cast("string").alias(SCENARIO), "row_count"
             )
         )
+    remove_staged(spark, staged)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
