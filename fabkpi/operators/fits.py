@@ -47,40 +47,42 @@ def weibull_mle(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     scaled = x.join(fit.select(*keys, "_xmax", "_mlog"), keys).select(
         *keys, F.log(F.col("_x") / F.col("_xmax")).alias("_ly"), "_mlog", "_xmax"
     )
-    steps = F.array(*[F.lit(i) for i in range(_GRID)])
     for _ in range(_PASSES):
-        cand = fit.select(
-            *keys,
-            F.explode(
-                F.transform(steps, lambda i: F.exp(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * i / (_GRID - 1)))
-            ).alias("_k"),
-        )
-        sums = (
-            scaled.join(cand, keys)
-            .groupBy(*keys, "_k")
-            .agg(
-                F.sum(F.exp(F.col("_k") * F.col("_ly"))).alias("_s0"),
-                F.sum(F.exp(F.col("_k") * F.col("_ly")) * F.col("_ly")).alias("_s1"),
-                F.first("_mlog").alias("_mlog"),
-                F.first("_xmax").alias("_xmax"),
-            )
-        )
+        # The bracket table holds one row per group, so its size is bounded by
+        # the number of groups, not by the data: broadcasting it is safe.
+        joined = scaled.join(F.broadcast(fit.select(*keys, "_lo", "_hi")), keys)
+        grid = [F.exp(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (i / (_GRID - 1))) for i in range(_GRID)]
+        aggs = []
+        for i, k in enumerate(grid):
+            power = F.exp(k * F.col("_ly"))
+            aggs += [F.sum(power).alias(f"_s0_{i}"), F.sum(power * F.col("_ly")).alias(f"_s1_{i}")]
+        # One aggregation per pass: every candidate shape is a pair of sums,
+        # so no value is copied per candidate.
+        sums = joined.groupBy(*keys, "_lo", "_hi", "_mlog", "_xmax").agg(*aggs)
+        ks = F.array(*grid)
         # g(k) on the scaled values: mean(ln y) = mean(ln x) - ln(xmax).
-        sums = sums.withColumn(
-            "_g", F.col("_s1") / F.col("_s0") - 1 / F.col("_k") - (F.col("_mlog") - F.log("_xmax"))
+        gs = F.array(
+            *[
+                F.col(f"_s1_{i}") / F.col(f"_s0_{i}") - 1 / k - (F.col("_mlog") - F.log("_xmax"))
+                for i, k in enumerate(grid)
+            ]
         )
-        w = Window.partitionBy(*keys).orderBy("_k")
-        sums = sums.withColumn("_k_next", F.lead("_k").over(w)).withColumn("_g_next", F.lead("_g").over(w))
-        bracket = sums.where((F.col("_g") <= 0) & (F.col("_g_next") > 0))
+        sums = sums.select(*keys, "_mlog", "_xmax", ks.alias("_ks"), gs.alias("_gs"))
+        first = F.filter(
+            F.sequence(F.lit(1), F.lit(_GRID - 1)),
+            lambda j: (F.element_at("_gs", j) <= 0) & (F.element_at("_gs", j + 1) > 0),
+        )[0]
+        bracket = sums.withColumn("_j", first).where(F.col("_j").isNotNull())
         # The bracket table has one row per group; saving it keeps each pass's plan short.
-        fit = (
-            fit.select(*keys, "_xmax", "_mlog")
-            .join(
-                bracket.select(*keys, F.log("_k").alias("_lo"), F.log("_k_next").alias("_hi"), "_g", "_g_next"),
-                keys,
-            )
-            .checkpoint()
-        )
+        fit = bracket.select(
+            *keys,
+            "_xmax",
+            "_mlog",
+            F.log(F.element_at("_ks", F.col("_j"))).alias("_lo"),
+            F.log(F.element_at("_ks", F.col("_j") + 1)).alias("_hi"),
+            F.element_at("_gs", F.col("_j")).alias("_g"),
+            F.element_at("_gs", F.col("_j") + 1).alias("_g_next"),
+        ).checkpoint()
     root = fit.select(
         *keys,
         "_xmax",
