@@ -131,11 +131,14 @@ def split_batches(orders: DataFrame, max_batches: int = 5, qty_col: str = "plann
 # ------------------------------------------------------------ work in progress
 
 
-def wip_timeline(wh: Warehouse) -> DataFrame:
+def wip_timeline(wh: Warehouse, bucket_seconds: int = 60) -> DataFrame:
     """Work in progress at every release or completion instant, and whether it reaches the WIP limit.
 
     Each order adds +1 at its release and -1 at its end. The running sum is
-    carried per simulation day, so a large scenario is spread over day tasks.
+    carried per time bucket (a simulation minute by default): bucket totals
+    are summed over a scenario's buckets, and rows are summed within their
+    bucket, so no window holds more than one bucket of a scenario's events
+    or one row per bucket of its horizon, however many orders it has.
     """
     o = wh.orders()
     moves = o.select(SCENARIO, F.col("work_order_start_time").alias("sim_time"), F.lit(1).alias("d")).unionByName(
@@ -146,7 +149,8 @@ def wip_timeline(wh: Warehouse) -> DataFrame:
         .groupBy(SCENARIO, "sim_time")
         .agg(F.sum("d").cast("bigint").alias("delta"))
     )
-    timeline = running_sum(deltas, [SCENARIO], ["sim_time"], "delta", "wip", F.floor(F.col("sim_time") / SECONDS_PER_DAY))
+    bucket = F.floor(F.col("sim_time") / F.lit(bucket_seconds))
+    timeline = running_sum(deltas, [SCENARIO], ["sim_time"], "delta", "wip", bucket)
     limits = wh.dim("dim_scenario").select(SCENARIO, "wip_limit")
     return timeline.join(limits, SCENARIO, "left").select(
         SCENARIO,

@@ -105,3 +105,8 @@ def test_other_scenarios_change_no_summary_row(spark):
                 assert v == pytest.approx(w, rel=1e-9), (s, col)
             else:
                 assert v == w, (s, col)
+
+
+def test_wip_bucket_width_changes_nothing(spark):
+    wh = read_warehouse(spark, data_dir("sf0.001"))
+    assert _rows(flow.wip_timeline(wh, 60)) == _rows(flow.wip_timeline(wh, 86400)) == _rows(flow.wip_timeline(wh, 7))
