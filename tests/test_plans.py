@@ -45,3 +45,16 @@ def test_narrow_reports_read_few_columns(spark):
     text = plan_text(Q.time_calendar(spark, data_dir("sf0.01")))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
     assert schemas and all(len(s.split(",")) <= 3 for s in schemas), schemas
+
+
+def test_top_k_limits_each_partition_before_the_shuffle(spark):
+    text = plan_text(Q.longest_work_orders(spark, data_dir("sf0.01")))
+    assert "WindowGroupLimit" in text
+
+
+def test_dispatch_never_outer_joins_orders(spark):
+    from fabkpi.operators import flow
+
+    wh = read_warehouse(spark, data_dir("sf0.01"))
+    text = plan_text(flow.dispatch_rows(wh))
+    assert "SortMergeJoin" not in text
