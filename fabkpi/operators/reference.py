@@ -281,3 +281,14 @@ SELECT o.scenario_id, o.work_order_id, o.product_family, o.work_order_lead_time
 FROM order_facts o
 JOIN w ON o.scenario_id = w.scenario_id AND o.work_order_id = w.work_order_id
 JOIN s ON o.scenario_id = s.scenario_id AND o.work_order_id = s.work_order_id"""
+
+SCENARIO_SENSITIVITY_SQL = f"""WITH s AS ({SCENARIO_COMPARISON_SQL}),
+l AS ({_LONG_SUMMARY}),
+lim AS (SELECT * FROM dim_scenario
+        QUALIFY row_number() OVER (PARTITION BY scenario_id ORDER BY created_at DESC NULLS LAST, scenario_name,
+                                   interarrival_mean_sec, wip_limit, wip_poll_interval, sim_horizon_days) = 1)
+SELECT l.metric, count(*) AS num_scenarios, regr_slope(l.value, lim.wip_limit) AS slope_per_wip_unit,
+       regr_intercept(l.value, lim.wip_limit) AS intercept, regr_r2(l.value, lim.wip_limit) AS r2
+FROM l JOIN lim ON l.scenario_id = lim.scenario_id
+WHERE lim.wip_limit > 0 AND l.value IS NOT NULL
+GROUP BY l.metric"""

@@ -133,12 +133,8 @@ def scenario_summary_lookup(stored: DataFrame, scenario_id: str) -> DataFrame:
     return stored.where(F.col(SCENARIO) == F.lit(scenario_id)).select(*LOOKUP_COLUMNS)
 
 
-def scenario_delta_vs_baseline(summary: DataFrame, baseline: str) -> DataFrame:
-    """Every numeric summary metric of every scenario beside the baseline scenario's value.
-
-    One row per (scenario, metric) with value, baseline_value, delta and
-    ratio; no rows when the baseline is missing.
-    """
+def summary_long(summary: DataFrame) -> DataFrame:
+    """The summary's numeric metrics as (scenario_id, metric, value) rows."""
     stack = F.explode(
         F.array(
             *[
@@ -147,7 +143,16 @@ def scenario_delta_vs_baseline(summary: DataFrame, baseline: str) -> DataFrame:
             ]
         )
     ).alias("_m")
-    long = summary.select(SCENARIO, stack).select(SCENARIO, "_m.metric", "_m.value")
+    return summary.select(SCENARIO, stack).select(SCENARIO, "_m.metric", "_m.value")
+
+
+def scenario_delta_vs_baseline(summary: DataFrame, baseline: str) -> DataFrame:
+    """Every numeric summary metric of every scenario beside the baseline scenario's value.
+
+    One row per (scenario, metric) with value, baseline_value, delta and
+    ratio; no rows when the baseline is missing.
+    """
+    long = summary_long(summary)
     base = long.where(F.col(SCENARIO) == F.lit(baseline)).select(
         "metric", F.col("value").alias("baseline_value")
     )
@@ -163,3 +168,28 @@ def scenario_delta_vs_baseline(summary: DataFrame, baseline: str) -> DataFrame:
         )
         .orderBy(SCENARIO, "metric")
     )
+
+
+def scenario_sensitivity(summary: DataFrame, wh: Warehouse) -> DataFrame:
+    """How each summary metric moves with the WIP limit across capped scenarios.
+
+    Per metric: the least-squares slope of the metric against the scenario's
+    wip_limit (change per one unit of limit), its intercept, the
+    coefficient of determination r2 and the number of scenarios used.
+    Scenarios without a cap (wip_limit 0) and NULL metric values are left
+    out; slope and intercept are NULL when fewer than two distinct limits
+    remain. Works on the summary (one row per scenario), so it is small
+    however large the runs are.
+    """
+    limits = wh.dim("dim_scenario").where(F.col("wip_limit") > 0).select(SCENARIO, "wip_limit")
+    pairs = summary_long(summary).where(F.col("value").isNotNull()).join(limits, SCENARIO)
+    return (
+        pairs.groupBy("metric")
+        .agg(
+            F.count("*").alias("num_scenarios"),
+            F.regr_slope("value", "wip_limit").alias("slope_per_wip_unit"),
+            F.regr_intercept("value", "wip_limit").alias("intercept"),
+            F.regr_r2("value", "wip_limit").alias("r2"),
+        )
+        .orderBy("metric")
+    )

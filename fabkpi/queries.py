@@ -121,6 +121,11 @@ def scenario_delta_vs_baseline(spark: SparkSession, root: str, baseline: str = B
     return S.scenario_delta_vs_baseline(S.scenario_comparison(_wh(spark, root)), baseline)
 
 
+def scenario_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return S.scenario_sensitivity(S.scenario_comparison(wh), wh)
+
+
 def arrival_rate(spark: SparkSession, root: str) -> DataFrame:
     return R.arrival_rate(_wh(spark, root).orders())
 

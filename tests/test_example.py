@@ -178,3 +178,29 @@ def test_order_route_delay(wh):
     assert (w3["num_steps"], w3["queue_seconds"], w3["cycle_noise_seconds"]) == (2, 84700.0, -100.0)
     assert all(r["residual_seconds"] == pytest.approx(0.0) for r in got.values())
     assert w2["queue_share"] == pytest.approx(1500 / 2600)
+
+
+def test_scenario_sensitivity_slope(spark):
+    import datetime as dt
+
+    from fabkpi.sources.tables import SCHEMAS, Warehouse
+
+    limits = {"A": 10, "B": 20, "C": 30, "U": 0}
+    loaded = dt.datetime(2026, 1, 1)
+    dims = spark.createDataFrame(
+        [(s, f"run {s}", 600.0, w, 60, 365, loaded) for s, w in limits.items()], SCHEMAS["dim_scenario"]
+    )
+    wh = Warehouse({"dim_scenario": dims})
+    rows = []
+    for s, w in limits.items():
+        value = 2.0 * w + 1.0 if s != "U" else 999.0
+        rows.append((s, f"run {s}", *[value for _ in S.METRIC_COLUMNS]))
+    summary = spark.createDataFrame(
+        rows, ", ".join(["scenario_id string", "scenario_name string"] + [f"{m} double" for m in S.METRIC_COLUMNS])
+    )
+    got = by(S.scenario_sensitivity(summary, wh).collect(), "metric")
+    assert set(got) == set(S.METRIC_COLUMNS)
+    r = got["avg_waiting_time"]
+    assert r["num_scenarios"] == 3
+    assert r["slope_per_wip_unit"] == pytest.approx(2.0) and r["intercept"] == pytest.approx(1.0)
+    assert r["r2"] == pytest.approx(1.0)
