@@ -118,11 +118,13 @@ def export_run(
 
     Each table is written by one job, partitioned by scenario into a staging
     folder below ``folder``, so a table is scanned once however many
-    scenarios it holds; each scenario's part files are then moved into its
-    run folder. A scenario without rows in a table gets a header-only file.
-    A ``manifest.json`` per scenario run folder names the run ids, the UTC
-    time, run specs, the seed under the key ``random_seed`` and, per table,
-    its file name and row count. Existing run folders are never overwritten.
+    scenarios it holds. Each scenario's run folder is then assembled in the
+    staging folder (its tables, header-only files for tables without rows,
+    and ``manifest.json`` with the run ids, the UTC time, run specs, the seed
+    under the key ``random_seed`` and, per table, its file name and row
+    count) and moved into place with one rename, so a run folder is either
+    absent or complete. A run folder that already exists is left as it is,
+    which makes re-running after a stop finish only the missing scenarios.
     Returns the manifest rows (see ``run_manifest``).
     """
     spark = wh.table("dim_scenario").sparkSession
@@ -130,34 +132,30 @@ def export_run(
     suffix = ".csv.gz" if compress else ".csv"
     rows = run_manifest(wh, compress).collect()
     scenarios = sorted({r[SCENARIO] for r in rows})
-    for s in scenarios:
-        fs, p = _fs(spark, f"{folder}/{s}/{run}")
-        if fs.exists(p):
-            raise FileExistsError(f"run folder {folder}/{s}/{run} exists; use a new run id")
     staging = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
     for name in TABLES:
-        table_dir = f"{staging}/{name}"
         (
             csv_writer(wh.table(name).where(F.col(SCENARIO).isNotNull()).withColumn(_PART, F.col(SCENARIO)), compress)
             .partitionBy(_PART)
-            .csv(table_dir)
+            .csv(f"{staging}/_tables/{name}")
         )
-        for s in scenarios:
-            src_fs, src = _fs(spark, partition_dir(table_dir, s, _PART))
-            dst_fs, dst = _fs(spark, f"{folder}/{s}/{run}/{name}{suffix}")
+    created = dt.datetime.now(dt.timezone.utc).isoformat().replace("+00:00", "Z")
+    for i, s in enumerate(scenarios):
+        run_dir = f"{staging}/runs/{i}"
+        for name in TABLES:
+            src_fs, src = _fs(spark, partition_dir(f"{staging}/_tables/{name}", s, _PART))
             if src_fs.exists(src):
-                dst_fs.mkdirs(dst.getParent())
-                if not src_fs.rename(src, dst):
-                    raise OSError(f"could not move {src} to {dst}")
+                _move(spark, partition_dir(f"{staging}/_tables/{name}", s, _PART), f"{run_dir}/{name}{suffix}")
             else:
-                export_table(spark.createDataFrame([], SCHEMAS[name]), f"{folder}/{s}/{run}/{name}{suffix}", compress)
-    created = dt.datetime.now(dt.timezone.utc).isoformat().replace("+00:00", "Z")
-    for s in scenarios:
+                export_table(spark.createDataFrame([], SCHEMAS[name]), f"{run_dir}/{name}{suffix}", compress)
         text = manifest_text([r for r in rows if r[SCENARIO] == s], run_id, s, created, random_seed, run_specs)
-        fs, p = _fs(spark, f"{folder}/{s}/{run}/manifest.json")
+        fs, p = _fs(spark, f"{run_dir}/manifest.json")
         out = fs.create(p, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
+        dst_fs, dst = _fs(spark, f"{folder}/{s}/{run}")
+        if not dst_fs.exists(dst):
+            _move(spark, run_dir, f"{folder}/{s}/{run}")
     fs, p = _fs(spark, staging)
     fs.delete(p, True)
     return spark.createDataFrame(
@@ -166,6 +164,15 @@ def export_run(
     )
 
 
+def _move(spark: SparkSession, src_path: str, dst_path: str) -> None:
+    """Rename a folder, creating the destination's parent first."""
+    src_fs, src = _fs(spark, src_path)
+    dst_fs, dst = _fs(spark, dst_path)
+    dst_fs.mkdirs(dst.getParent())
+    if not src_fs.rename(src, dst):
+        raise OSError(f"could not move {src_path} to {dst_path}")
+
+
 def export_report(df: DataFrame, path: str, order: list | None = None, by_scenario: bool = True) -> None:
     """Write one report as ordered header CSV with NULL written as the text NULL.
 

@@ -136,3 +136,21 @@ def test_report_pack_files(spark, scratch):
     assert lines[0].split(",")[3].startswith("0.1666")
     assert lines[2] == "3,NULL,NULL,NULL"
     assert not [d for d in os.listdir(scratch) if d.startswith("_rows")]
+
+
+def test_export_rerun_finishes_missing_scenarios(spark, scratch):
+    import shutil
+
+    wh = warehouse(spark)
+    files.export_run(wh, scratch, "run-2", random_seed=1)
+    kept = os.path.join(scratch, "S1", "run-2", "manifest.json")
+    before = os.path.getmtime(kept)
+    # Simulate a stop before S2's run folder was moved into place.
+    shutil.rmtree(os.path.join(scratch, "S2", "run-2"))
+    files.export_run(wh, scratch, "run-2", random_seed=1)
+    assert os.path.getmtime(kept) == before
+    back = files.read_exported_table(
+        spark, os.path.join(scratch, "S2", "run-2", "fact_work_order.csv"), "fact_work_order"
+    )
+    assert back.count() == 1
+    assert not [d for d in os.listdir(scratch) if d.startswith("_staging")]
