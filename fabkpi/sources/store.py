@@ -35,13 +35,26 @@ QUARANTINE = "_quarantine"
 _LOADS_SCHEMA = StructType([StructField(SCENARIO, StringType()), StructField("loaded_at", TimestampNTZType())])
 
 
+def _partition_files(spark: SparkSession, folder: str) -> frozenset | None:
+    """Names of the files in one partition folder, or None when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    return frozenset(st.getPath().getName() for st in fs.listStatus(path))
+
+
 def write_scenarios(df: DataFrame, table_dir: str, scenarios: list[str] | None = None) -> None:
     """Replace the given scenarios' partitions of a table with the rows of ``df``.
 
     Partitions of other scenarios are untouched. A listed scenario without
-    rows gets an empty partition, so replacing with nothing clears it.
+    rows gets an empty partition, so replacing with nothing clears it. Which
+    listed partitions the write replaced is read from their file names
+    before and after it, so ``df`` is computed once.
     """
     spark = df.sparkSession
+    before = {s: _partition_files(spark, partition_dir(table_dir, s)) for s in scenarios or []}
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -49,10 +62,10 @@ def write_scenarios(df: DataFrame, table_dir: str, scenarios: list[str] | None =
         .parquet(table_dir)
     )
     if scenarios:
-        have = {r[0] for r in df.select(SCENARIO).distinct().collect()}
         empty_schema = StructType([f for f in df.schema.fields if f.name != SCENARIO])
         for s in scenarios:
-            if s not in have:
+            after = _partition_files(spark, partition_dir(table_dir, s))
+            if after is None or after == before[s]:
                 spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(partition_dir(table_dir, s))
 
 
