@@ -33,9 +33,15 @@ def exact_percentiles(
     count_name: str | None = None,
     accuracy: int = ACCURACY,
     whole_group_rows: int = 200_000,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Per group of ``keys``: linearly interpolated percentiles of ``value``.
 
+    ``few_groups`` states that the number of groups is small whatever the
+    data size (for example one per scenario, or per scenario and product
+    family): the per-group window table, one row per group and probability,
+    is then broadcast, so the values are not shuffled to meet it.
+
     The percentile p is the value at 0-based rank p * (n - 1) of the sorted
     non-NULL values, interpolating between neighbours. Groups are compared
     null-safely, so a NULL key is a group of its own. Returns ``keys``, the
@@ -72,7 +78,7 @@ def exact_percentiles(
     stats = stats.select(
         *[F.col(a).alias(b) for a, b in zip(g, gs)], "_n", F.explode(F.array(*windows)).alias("_w")
     ).select(*gs, "_n", "_w.i", "_w.lo", "_w.hi", "_w.pos")
-    joined = v.join(stats, same).drop(*gs)
+    joined = v.join(F.broadcast(stats) if few_groups else stats, same).drop(*gs)
     below = F.col("lo").isNotNull() & (F.col("_v") < F.col("lo"))
     above = F.col("hi").isNotNull() & (F.col("_v") > F.col("hi"))
     counted = (

@@ -128,7 +128,7 @@ def repair_time_fit(wh: Warehouse) -> DataFrame:
         F.stddev_pop(F.log("repair")).alias("sigma"),
         F.max("repair").alias("max_repair"),
     )
-    med = exact_percentiles(rep, [SCENARIO, "failure_type"], "repair", {"median_repair": 0.5}).select(
+    med = exact_percentiles(rep, [SCENARIO, "failure_type"], "repair", {"median_repair": 0.5}, few_groups=True).select(
         F.col(SCENARIO).alias("_s"), F.col("failure_type").alias("_f"), "median_repair"
     )
     return stats.join(

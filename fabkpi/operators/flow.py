@@ -234,7 +234,7 @@ def queue_wait_by_machine_type(waits: DataFrame, wh: Warehouse) -> DataFrame:
         F.max("queue_wait").alias("max_wait"),
         F.avg(F.when(F.col("queue_wait") > 0, 1.0).otherwise(0.0)).alias("share_waiting"),
     )
-    p90 = exact_percentiles(typed, [SCENARIO, "machine_type"], "queue_wait", {"p90_wait": 0.9}).select(
+    p90 = exact_percentiles(typed, [SCENARIO, "machine_type"], "queue_wait", {"p90_wait": 0.9}, few_groups=True).select(
         F.col(SCENARIO).alias("_s"), F.col("machine_type").alias("_t"), "p90_wait"
     )
     return stats.join(

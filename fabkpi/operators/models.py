@@ -69,7 +69,7 @@ def _fit_and_score(
     data = rows.join(keep.select(SCENARIO), SCENARIO, "left_semi").fillna(-1.0, subset=numeric)
     train = data.where(~F.col("_holdout"))
     offsets = exact_percentiles(
-        train.select(SCENARIO, (F.col("label") - F.col("anchor")).alias("_r")), [SCENARIO], "_r", {"_offset": 0.5}
+        train.select(SCENARIO, (F.col("label") - F.col("anchor")).alias("_r")), [SCENARIO], "_r", {"_offset": 0.5}, few_groups=True
     )
     data = data.join(offsets, SCENARIO).withColumn("_simple", F.col("anchor") + F.col("_offset"))
     # Saved once: the fit, the scoring and the choice all read these rows.
@@ -160,7 +160,7 @@ def lead_time_model(wh: Warehouse) -> DataFrame:
         )
     )
     rows = _split(rows, "work_order_start_time")
-    base = exact_percentiles(rows.where(~F.col("_holdout")), [SCENARIO], "label", {"_base": 0.5})
+    base = exact_percentiles(rows.where(~F.col("_holdout")), [SCENARIO], "label", {"_base": 0.5}, few_groups=True)
     return _fit_and_score(
         rows,
         ["priority", "planned_quantity", "num_steps", "total_ideal_cycle_time", "wip_at_release"],

@@ -59,7 +59,8 @@ def order_kpis(wh: Warehouse) -> DataFrame:
 def lead_time_quantiles(wh: Warehouse) -> DataFrame:
     """Exact median and 90th percentile of lead time in days per scenario."""
     o = V.order_facts(wh).select(SCENARIO, (F.col("work_order_lead_time") / SECONDS_PER_DAY).alias("d"))
-    return exact_percentiles(o, [SCENARIO], "d", {"median_lead_time_days": 0.5, "p90_lead_time_days": 0.9})
+    probs = {"median_lead_time_days": 0.5, "p90_lead_time_days": 0.9}
+    return exact_percentiles(o, [SCENARIO], "d", probs, few_groups=True)
 
 
 def machine_kpis(wh: Warehouse) -> DataFrame:
