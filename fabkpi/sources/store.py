@@ -27,7 +27,6 @@ from fabkpi.sources.tables import (
     latest_per_key,
     order_winner_columns,
     partition_dir,
-    read_table,
 )
 
 LOADS = "_loads"
