@@ -128,10 +128,22 @@ def work_order_lifecycle(wh: Warehouse) -> DataFrame:
 # ------------------------------------------------------------ production steps
 
 
-def step_failures(wh: Warehouse) -> DataFrame:
+def rows_by_order(wh: Warehouse, name: str) -> DataFrame:
+    """Distinct rows of a fact table, hash-partitioned by (scenario_id, work_order_id).
+
+    The distinct is satisfied by that partitioning, so it adds no shuffle of
+    its own, and later aggregates and joins keyed by the order (or by the
+    order plus more columns) reuse it. An order has a bounded number of
+    steps, so no partition holds a hot key.
+    """
+    laid_out = wh.table(name).repartition(SCENARIO, "work_order_id")
+    return laid_out if wh.clean else laid_out.distinct()
+
+
+def step_failures(wh: Warehouse, rows: DataFrame | None = None) -> DataFrame:
     """Per (order, route step, machine): failures, failure modes, repair time, mean run time to failure."""
     return (
-        wh.rows("fact_downtime_event")
+        (wh.rows("fact_downtime_event") if rows is None else rows)
         .groupBy(SCENARIO, "work_order_id", "process_route_id", "machine_id")
         .agg(
             F.count("*").alias("num_failures"),
@@ -142,10 +154,10 @@ def step_failures(wh: Warehouse) -> DataFrame:
     )
 
 
-def step_quality(wh: Warehouse) -> DataFrame:
+def step_quality(wh: Warehouse, rows: DataFrame | None = None) -> DataFrame:
     """Per (order, batch): units entering the step and units approved and scrapped."""
     return (
-        wh.rows("fact_quality_event")
+        (wh.rows("fact_quality_event") if rows is None else rows)
         .groupBy(SCENARIO, "work_order_id", "batch_id")
         .agg(
             F.max("initial_quantity").alias("step_input_quantity"),
@@ -187,12 +199,48 @@ def production_step_execution(wh: Warehouse) -> DataFrame:
     ``cycle_duration`` (end - start) includes repairs; ``cycle_time_difference``
     (actual - ideal) does not. The failure columns are 0 for a step that
     never failed; the quantity columns are NULL for an uninspected step.
+
+    All three fact tables are laid out by order once (``rows_by_order``);
+    each order's step failures and inspections are folded into one small map
+    per order (keyed by route step and machine, and by batch), so both joins
+    are on the order key alone and run on the existing layout without
+    shuffling the steps again. A map holds one entry per step of the order.
     """
     fail_cols = ["num_failures", "total_failure_duration", "num_failure_modes", "avg_operating_duration_till_failure"]
+    qty_cols = ["step_input_quantity", "units_approved", "units_scrapped"]
+    order = [SCENARIO, "work_order_id"]
+    fails = (
+        step_failures(wh, rows_by_order(wh, "fact_downtime_event"))
+        .where(F.col("process_route_id").isNotNull() & F.col("machine_id").isNotNull())
+        .groupBy(*order)
+        .agg(
+            F.map_from_entries(
+                F.collect_list(F.struct(F.struct("process_route_id", "machine_id"), F.struct(*fail_cols)))
+            ).alias("_fails")
+        )
+    )
+    inspected = (
+        step_quality(wh, rows_by_order(wh, "fact_quality_event"))
+        .where(F.col("batch_id").isNotNull())
+        .groupBy(*order)
+        .agg(F.map_from_entries(F.collect_list(F.struct("batch_id", F.struct(*qty_cols)))).alias("_quality"))
+    )
+    step_key = F.struct("process_route_id", "machine_id")
+    fail = F.when(
+        F.col("process_route_id").isNotNull() & F.col("machine_id").isNotNull(), F.try_element_at("_fails", step_key)
+    )
+    quality = F.when(F.col("batch_id").isNotNull(), F.try_element_at("_quality", F.col("batch_id")))
     steps = (
-        wh.rows("fact_production_event")
-        .join(step_failures(wh), [SCENARIO, "work_order_id", "process_route_id", "machine_id"], "left")
-        .join(step_quality(wh), [SCENARIO, "work_order_id", "batch_id"], "left")
+        rows_by_order(wh, "fact_production_event")
+        .join(fails, order, "left")
+        .join(inspected, order, "left")
+        .withColumn("_f", fail)
+        .withColumn("_q", quality)
+        .select(
+            "*",
+            *[F.col(f"_f.{c}").alias(c) for c in fail_cols],
+            *[F.col(f"_q.{c}").alias(c) for c in qty_cols],
+        )
         .withColumn("cycle_duration", F.col("process_end") - F.col("process_start"))
         .withColumn("cycle_time_difference", F.col("actual_cycle_time") - F.col("ideal_cycle_time"))
         .withColumn("step_yield_rate", positive_ratio("units_approved", "step_input_quantity"))
