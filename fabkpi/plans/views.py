@@ -44,9 +44,9 @@ def route_totals(wh: Warehouse) -> DataFrame:
 
 
 def order_downtime(wh: Warehouse) -> DataFrame:
-    """Per order: failure count and summed repair time."""
+    """Per order: failure count and summed repair time (on the order layout, one shuffle)."""
     return (
-        wh.rows("fact_downtime_event")
+        rows_by_order(wh, "fact_downtime_event")
         .groupBy(*ORDER_KEY)
         .agg(
             F.count("*").alias("num_failures"),
@@ -62,7 +62,7 @@ def last_inspection(wh: Warehouse) -> DataFrame:
     counts are set. Only that last step is kept, so ``units_scrapped`` is the
     final step's scrap, not a total.
     """
-    q = wh.rows("fact_quality_event")
+    q = rows_by_order(wh, "fact_quality_event")
     pick = F.max_by(
         F.struct("units_approved", "units_scrapped"),
         F.struct("event_time", "quality_id", "units_approved", "units_scrapped"),
