@@ -202,29 +202,42 @@ def carried_input(wh: Warehouse) -> DataFrame:
 
     The expected input is the approved units of the order's next lower step
     (ties: larger event time, then larger quality_id), or the order's planned
-    quantity at its lowest step.
+    quantity at its lowest step. Inspections are laid out by order once;
+    the per-step carry is folded into one small map per order (one entry
+    per step), so every join is on the order key and reuses that layout.
     """
-    q = wh.rows("fact_quality_event")
+    from fabkpi.plans.views import rows_by_order
+
+    q = rows_by_order(wh, "fact_quality_event")
     key = [SCENARIO, "work_order_id"]
     reps = q.groupBy(*key, "step_number").agg(
         F.max_by("units_approved", F.struct("event_time", "quality_id", "units_approved")).alias("_approved")
     )
     w = Window.partitionBy(*key).orderBy("step_number")
-    reps = reps.select(
-        *key,
-        "step_number",
-        F.lag("_approved").over(w).alias("_prev_approved"),
-        (F.row_number().over(w) == 1).alias("_lowest"),
+    steps = (
+        reps.select(
+            *key,
+            "step_number",
+            F.lag("_approved").over(w).alias("_prev_approved"),
+            (F.row_number().over(w) == 1).alias("_lowest"),
+        )
+        .where(F.col("step_number").isNotNull())
+        .groupBy(*key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("step_number", F.struct("_prev_approved", "_lowest")))).alias("_steps"))
     )
     planned = wh.orders().select(*key, "planned_quantity")
+    step = F.when(F.col("step_number").isNotNull(), F.try_element_at("_steps", F.col("step_number")))
     return (
-        q.join(reps, [*key, "step_number"], "left")
+        q.join(steps, key, "left")
         .join(planned, key, "left")
+        .withColumn("_step", step)
         .withColumn(
             "expected_input",
-            F.when(F.col("_lowest"), F.col("planned_quantity").cast("bigint")).otherwise(F.col("_prev_approved")),
+            F.when(F.col("_step._lowest"), F.col("planned_quantity").cast("bigint")).otherwise(
+                F.col("_step._prev_approved")
+            ),
         )
-        .drop("_prev_approved", "_lowest", "planned_quantity")
+        .drop("_steps", "_step", "planned_quantity")
     )
 
 

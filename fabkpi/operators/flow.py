@@ -199,7 +199,7 @@ def step_queue_wait(wh: Warehouse) -> DataFrame:
         F.col("created_at").asc_nulls_first(),
         F.col("machine_id").asc_nulls_last(),
     )
-    steps = wh.rows("fact_production_event").select(
+    steps = V.rows_by_order(wh, "fact_production_event").select(
         *key, "event_id", "step_number", "machine_id", "process_start", "process_end", "created_at"
     )
     release = wh.orders().select(*key, "work_order_start_time")
