@@ -315,16 +315,32 @@ def machine_interrupted_time(wh: Warehouse) -> DataFrame:
     summed per machine. A step with n failures enters ``total_process_f`` n
     times, which inflates the derived MTBF; that definition is kept.
     """
-    link = [SCENARIO, "work_order_id", "machine_id", "process_id", "process_route_id"]
+    order = [SCENARIO, "work_order_id"]
+    step_key = ["machine_id", "process_id", "process_route_id"]
+    # Both facts are laid out by order once; each order's failure times are
+    # folded into one map keyed by (machine, process, route step), so the
+    # match is a join on the order key that reuses the layout.
     steps = (
-        wh.rows("fact_production_event")
+        rows_by_order(wh, "fact_production_event")
         .where(normalized_text("event_status") == "interrupted")
-        .select(*link, "process_start", "process_end")
+        .select(*order, *step_key, "process_start", "process_end")
+    )
+    fails = (
+        rows_by_order(wh, "fact_downtime_event")
+        .where(F.col("machine_id").isNotNull() & F.col("process_id").isNotNull() & F.col("process_route_id").isNotNull())
+        .groupBy(*order, *step_key)
+        .agg(F.collect_list(F.struct("failure_start", "failure_end")).alias("_times"))
+        .groupBy(*order)
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.struct(*step_key), "_times"))).alias("_fails"))
+    )
+    matched = F.when(
+        F.col("machine_id").isNotNull() & F.col("process_id").isNotNull() & F.col("process_route_id").isNotNull(),
+        F.try_element_at("_fails", F.struct(*step_key)),
     )
-    fails = wh.rows("fact_downtime_event").select(*link, "failure_start", "failure_end")
     return (
-        steps.join(fails, link)
-        .select(SCENARIO, "machine_id", "process_start", "process_end", "failure_start", "failure_end")
+        steps.join(fails, order)
+        .select(SCENARIO, "machine_id", "process_start", "process_end", F.explode(matched).alias("_t"))
+        .select(SCENARIO, "machine_id", "process_start", "process_end", "_t.failure_start", "_t.failure_end")
         .distinct()
         .groupBy(*MACHINE_KEY)
         .agg(
