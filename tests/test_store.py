@@ -154,3 +154,16 @@ def test_export_rerun_finishes_missing_scenarios(spark, scratch):
     )
     assert back.count() == 1
     assert not [d for d in os.listdir(scratch) if d.startswith("_staging")]
+
+
+def test_stage_rows_holds_distinct_rows(spark, scratch):
+    raw = warehouse(spark)
+    doubled = Warehouse({n: raw.table(n).unionByName(raw.table(n)) for n in TABLES})
+    staged = store.stage_rows(doubled, os.path.join(scratch, "rows"))
+    assert staged.clean and store.stage_rows(staged, os.path.join(scratch, "again")) is staged
+    for name in TABLES:
+        got, want = staged.table(name), raw.table(name).distinct()
+        assert got.schema == SCHEMAS[name]
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+    store.remove_staged(spark, os.path.join(scratch, "rows"))
+    assert not os.path.exists(os.path.join(scratch, "rows"))
