@@ -58,3 +58,22 @@ def test_dispatch_never_outer_joins_orders(spark):
     wh = read_warehouse(spark, data_dir("sf0.01"))
     text = plan_text(flow.dispatch_rows(wh))
     assert "SortMergeJoin" not in text
+
+
+def test_step_view_shuffles_each_fact_once_without_broadcasts(spark):
+    from fabkpi.plans import views
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        wh = read_warehouse(spark, data_dir("sf0.01"))
+        text = plan_text(views.production_step_execution(wh))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(re.findall(r"Exchange hashpartitioning", text)) == 3
