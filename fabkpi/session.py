@@ -33,17 +33,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir (or set on the context).
 
     Jobs write intermediate tables and stream checkpoints below it, so it must
-    be a folder every executor can reach.
+    be a folder every executor can reach. Where none is set, a folder below the
+    warehouse serves, as executors share that too.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return root.rstrip("/")
+        context.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -12,6 +12,11 @@ import duckdb
 from fabkpi.sources.tables import TABLES
 
 
+def data_dir(name: str) -> str:
+    """One of the folders of test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:

@@ -8,8 +8,7 @@ repeats or a parent missing among loaded parents are quarantined.
 from __future__ import annotations
 
 import pytest
-from compare import duck
-from conftest import data_dir
+from compare import data_dir, duck
 
 from fabkpi import queries as Q
 from fabkpi.sources.tables import KEY, LINKS, TABLES, required_columns

@@ -6,8 +6,8 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import data_dir
 
+from compare import data_dir
 from fabkpi import queries as Q
 from fabkpi.plans import summary as S
 from fabkpi.sources.tables import read_warehouse

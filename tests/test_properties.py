@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import data_dir
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from compare import data_dir
 from fabkpi.functions.quantiles import exact_percentiles
 from fabkpi.functions.running import running_sum
 from fabkpi.operators import flow

@@ -7,8 +7,7 @@ breaking two rules counts under both, and rows breaking none are clean.
 from __future__ import annotations
 
 import pytest
-from compare import duck
-from conftest import data_dir
+from compare import data_dir, duck
 
 from fabkpi import queries as Q
 from fabkpi.sources.tables import KEY, LINKS, required_columns

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from compare import duck, same_rows
-from conftest import data_dir
+from compare import data_dir, duck, same_rows
 
 from fabkpi import queries as Q
 from fabkpi.reference_sql import reference_sql
