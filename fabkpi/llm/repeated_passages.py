@@ -19,9 +19,9 @@ from fabkpi.llm.text import text_or_empty
 from fabkpi.session import scratch_path
 
 #: White space that ends a sentence: after closing punctuation, at a line break, or before a
-#: capitalised word that follows a lower-case one, as where pasted text begins in mid-sentence.
-BORDER = re.compile(r"\s+(?:(?<=\n)|(?<=[.!?…。！？]\s)|(?<=[.!?…。！？]\s\s)|(?<=[^\W\d_A-Z]\s)(?=[^\W\d_a-z][a-zß-ÿ]))")
-MIN_SENTENCES, MIN_WORDS, LONG_SENTENCE = 2, 12, 25
+#: capitalised word, as where pasted text begins in mid-sentence.
+BORDER = re.compile(r"\s+(?:(?<=\n)|(?<=[.!?…。！？]\s)|(?<=[.!?…。！？]\s\s)|(?<=[^A-Z]\s)(?=[A-ZÀ-Þ][a-zß-ÿ]))")
+MIN_SENTENCES, MIN_WORDS, LONG_SENTENCE = 2, 25, 25
 
 
 def sentence_bounds(text: str) -> list[int]:
