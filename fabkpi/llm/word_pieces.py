@@ -23,9 +23,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fabkpi.llm.text import text_or_empty
 
 END = "</w>"
-#: Encoded chunks of text that a task remembers, and characters it encodes together.
-CACHED_CHUNKS = 300_000
-SLICE_CHARS = 8_000_000
+#: Encoded chunks of text that a task remembers, characters it encodes together, and rows it decodes together.
+CACHED_CHUNKS = 200_000
+SLICE_CHARS = 1_000_000
+SLICE_ROWS = 500
 NEVER = 1 << 60
 
 
@@ -36,6 +37,15 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+def token_strings(spec: dict) -> list[str]:
+    """The text of each token id of a tokenizer file."""
+    known = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
+    strings = [""] * (1 + max(known.values()))
+    for text, token in known.items():
+        strings[token] = text
+    return strings
+
+
 class WordEncoder:
     """Encodes words with the vocabulary and merges of a tokenizer file whose words end in </w>."""
 
@@ -44,9 +54,7 @@ class WordEncoder:
             spec = json.load(file)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.strings = [""] * (1 + max([*vocab.values(), *self.special.values()]))
-        for text, token in (*vocab.items(), *self.special.items()):
-            self.strings[token] = text
+        self.strings = token_strings(spec)
         pieces = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pieces)
         self.merged: dict[tuple[int, int], tuple[int, int]] = {}
@@ -216,13 +224,13 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = WordEncoder(SparkFiles.get(name)), {}
         for batch in batches:
-            texts, start = batch.column(1).to_pylist(), 0
-            while start < len(texts):
+            start, sizes = 0, pc.utf8_length(batch.column(1)).to_pylist()
+            while start < len(sizes):
                 end, chars = start, 0
-                while end < len(texts) and (end == start or chars + len(texts[end]) <= SLICE_CHARS):
-                    chars += len(texts[end])
+                while end < len(sizes) and (end == start or chars + sizes[end] <= SLICE_CHARS):
+                    chars += sizes[end]
                     end += 1
-                ids, begins = encoder.encode_texts(texts[start:end], known)
+                ids, begins = encoder.encode_texts(batch.column(1).slice(start, end - start).to_pylist(), known)
                 column = pa.ListArray.from_arrays(pa.array(begins), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), column], names=["id", "ids"])
                 start = end
@@ -237,12 +245,15 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     name, schema = _shipped(encoded, tokenizer), encoded.schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = pa.array(WordEncoder(SparkFiles.get(name)).strings, pa.string())
-        for batch in batches:
-            ids = batch.column("ids")
-            begins = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
-            pieces = pa.LargeListArray.from_arrays(pa.array(begins, pa.int64()), strings.take(ids.flatten()))
-            text = pc.binary_join(pieces, " ").cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, text], names=[*batch.schema.names, "decoded"])
+        with open(SparkFiles.get(name), encoding="utf-8") as file:
+            strings = pa.array(token_strings(json.load(file)), pa.string())
+        for whole in batches:
+            for start in range(0, whole.num_rows, SLICE_ROWS):
+                batch = whole.slice(start, SLICE_ROWS)
+                ids = batch.column("ids")
+                begins = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
+                pieces = pa.LargeListArray.from_arrays(pa.array(begins, pa.int64()), strings.take(ids.flatten()))
+                text = pc.binary_join(pieces, " ").cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.columns, text], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*schema.fields, StructField("decoded", StringType())]))
