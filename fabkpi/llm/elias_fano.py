@@ -10,10 +10,6 @@ import numpy as np
 SUCCESSOR_BITS = 32
 #: Steps of a stored code per doubling of a count.
 CODE_STEPS = 1024
-_BYTES = np.arange(256, dtype=np.uint8)
-_BITS = np.unpackbits(_BYTES[:, None], axis=1, bitorder="little")
-#: Position of the k-th set bit of each byte.
-_SELECT = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.int64)
 
 
 def mapped(array: np.ndarray) -> np.ndarray:
@@ -27,64 +23,57 @@ def mapped(array: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """A rising sequence of integers: low bits packed, high bits as a unary bit vector."""
+    """A rising sequence of integers: low bits packed, high bits as a unary bit vector.
+
+    Elements with equal high bits stand next to each other in one bucket. While a sequence is in
+    use, `ends` holds where each bucket ends.
+    """
 
     def __init__(self, values: np.ndarray):
         n = self.size = len(values)
         values = values.astype(np.uint64)
         top = int(values[-1]) if n else 0
         self.low_bits = low = min(56, max(0, (top // max(n, 1)).bit_length() - 1))
+        bits = np.arange(low, dtype=np.uint64)
         packed = [
-            np.packbits(((values[i : i + 8192, None] >> np.arange(low, dtype=np.uint64)) & np.uint64(1)).astype(bool), bitorder="little")
+            np.packbits(((values[i : i + 8192, None] >> bits) & np.uint64(1)).astype(bool), bitorder="little")
             for i in range(0, n if low else 0, 8192)
         ]
         self.low = mapped(np.concatenate([*packed, np.zeros(8, np.uint8)]))
-        high = (values >> np.uint64(low)).astype(np.int64)
-        flags = np.zeros(((n + (top >> low) + 2) // 64 + 1) * 64, bool)
-        flags[high + np.arange(n)] = True
-        self.high = mapped(np.packbits(flags, bitorder="little").view(np.uint64))
-        self.ones = np.concatenate([[0], np.cumsum(np.bitwise_count(self.high), dtype=np.int64)])
-        self.zeros = 64 * np.arange(len(self.ones)) - self.ones
-        self.buckets = int(self.zeros[-1])
-
-    def _select(self, k: np.ndarray, ones: bool) -> np.ndarray:
-        """Positions of the k-th set (or clear) bits."""
-        counts = self.ones if ones else self.zeros
-        word = np.searchsorted(counts, k, "right") - 1
-        rest = k - counts[word]
-        bits = self.high[word] if ones else ~self.high[word]
-        parts = bits.view(np.uint8).reshape(-1, 8)
-        sums = np.cumsum(np.bitwise_count(parts), axis=1, dtype=np.int64)
-        byte = (sums <= rest[:, None]).sum(axis=1)
-        row = np.arange(len(k))
-        rest = rest - np.where(byte > 0, sums[row, byte - 1], 0)
-        return 64 * word + 8 * byte + _SELECT[parts[row, byte], rest]
+        flags = np.zeros(n + (top >> low) + 1, bool)  # every bucket closes with a clear bit
+        flags[(values >> np.uint64(low)).astype(np.int64) + np.arange(n)] = True
+        self.high, self.length = mapped(np.packbits(flags)), len(flags)
+        zeros = np.flatnonzero(np.unpackbits(self.high, count=self.length) == 0)
+        self.ends = zeros - np.arange(len(zeros))
 
     def _low(self, i: np.ndarray) -> np.ndarray:
         if not self.low_bits:
             return np.zeros(len(i), np.uint64)
         at = i * self.low_bits
-        words = self.low[(at >> 3)[:, None] + np.arange(8)].view(np.uint64).ravel()
-        return (words >> (at & 7).astype(np.uint64)) & np.uint64((1 << self.low_bits) - 1)
+        words = np.ndarray(len(self.low) - 7, "<u8", self.low, strides=(1,))  # eight bytes from each byte on
+        return (words[at >> 3] >> (at & 7).astype(np.uint64)) & np.uint64((1 << self.low_bits) - 1)
 
     def __getitem__(self, i: np.ndarray) -> np.ndarray:
-        high = (self._select(i, True) - i).astype(np.uint64)
+        high = np.searchsorted(self.ends, i, "right").astype(np.uint64)
         return (high << np.uint64(self.low_bits)) | self._low(i)
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The index of each value, or -1. Elements with equal high bits are next to each other."""
+    def find(self, values: np.ndarray, begin: np.ndarray | None = None, end: np.ndarray | None = None) -> np.ndarray:
+        """The index of each value, or -1. `begin` and `end` narrow the search to a range per value."""
         out = np.full(len(values), -1)
         high = (values >> np.uint64(self.low_bits)).astype(np.int64)
-        todo = np.flatnonzero(high < self.buckets) if self.size else np.array([], np.int64)
+        todo = np.flatnonzero(high < len(self.ends))
         high = high[todo]
-        begin = np.where(high > 0, self._select(np.maximum(high - 1, 0), False) - high + 1, 0)
-        end = np.minimum(self._select(high, False) - high, self.size)
+        first, last = np.where(high > 0, self.ends[high - 1], 0), self.ends[high]
+        if begin is not None:
+            first, last = np.maximum(first, begin[todo]), np.minimum(last, end[todo])
         low = values[todo] & np.uint64((1 << self.low_bits) - 1)
-        while len(todo := todo[more := begin < end]):
-            begin, end, low = begin[more], end[more], low[more]
-            here = self._low(begin) == low
-            out[todo[here]] = begin[here]
-            todo, begin, end, low = todo[~here], begin[~here] + 1, end[~here], low[~here]
+        while len(todo):
+            more = np.flatnonzero(first < last)
+            todo, first, last, low = todo[more], first[more], last[more], low[more]
+            here = self._low(first) == low
+            out[todo[here]] = first[here]
+            rest = np.flatnonzero(~here)
+            todo, first, last, low = todo[rest], first[rest] + 1, last[rest], low[rest]
         return out
 
 
@@ -97,28 +86,40 @@ class TrieLevel:
 
     def __init__(self, keys: np.ndarray, codes: np.ndarray):
         """`keys` are distinct and rising: the context above SUCCESSOR_BITS, the successor below."""
-        shift = np.uint64(SUCCESSOR_BITS)
-        contexts, starts, number = np.unique(keys >> shift, return_index=True, return_inverse=True)
+        contexts, starts, number = _contexts(keys)
         self.contexts = EliasFano(contexts)
         self.pointers = EliasFano(np.append(starts, len(keys)))
-        self.successors = EliasFano((number.astype(np.uint64) << shift) | (keys & np.uint64((1 << SUCCESSOR_BITS) - 1)))
+        self.successors = EliasFano(_relative(number, keys))
         self.codes = mapped(codes)
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The code of each key, 0 where the trie hasn't got it."""
-        shift = np.uint64(SUCCESSOR_BITS)
+        """The code of each of the rising `keys`, 0 where the trie hasn't got it.
+
+        Finds each context once, then its successors between the context's two pointers.
+        """
         out = np.zeros(len(keys), self.codes.dtype)
-        context = self.contexts.find(keys >> shift)
-        known = np.flatnonzero(context >= 0)
-        context = context[known]
-        relative = (context.astype(np.uint64) << shift) | (keys[known] & np.uint64((1 << SUCCESSOR_BITS) - 1))
-        at = self.successors.find(relative)
-        found = at >= 0
-        inside = (at[found] >= self.pointers[context[found]]) & (at[found] < self.pointers[context[found] + 1])
-        out[known[found][inside]] = self.codes[at[found][inside]]
+        contexts, _, number = _contexts(keys)
+        context = self.contexts.find(contexts)
+        begin, end = self.pointers[np.maximum(context, 0)], self.pointers[context + 1]
+        known = np.flatnonzero(context[number] >= 0)
+        number = number[known]
+        at = self.successors.find(_relative(context[number], keys[known]), begin[number].astype(np.int64), end[number].astype(np.int64))
+        out[known[at >= 0]] = self.codes[at[at >= 0]]
         return out
 
 
+def _contexts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct contexts of rising keys, where each begins, and the number of each key's context."""
+    context = keys >> np.uint64(SUCCESSOR_BITS)
+    new = np.concatenate([[True], context[1:] != context[:-1]])[: len(keys)]
+    return context[new], np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def _relative(context: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Successors within the sequence of all contexts."""
+    return (context.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | (keys & np.uint64((1 << SUCCESSOR_BITS) - 1))
+
+
 def quantise(counts: np.ndarray) -> np.ndarray:
     """Counts on a logarithmic scale of 16 bits: 0 for none, else within 0.04 percent."""
     return np.where(counts > 0, 1 + np.rint(CODE_STEPS * np.log2(np.maximum(counts, 1))), 0).astype(np.uint16)

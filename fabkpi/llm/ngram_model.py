@@ -22,9 +22,9 @@ from fabkpi.llm.text import text_or_empty
 from fabkpi.session import scratch_path
 
 #: Tokens after which a chunk is closed. It bounds what a task holds, but for one longer document.
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 1_500_000
 #: Tokens of the corpus per shard.
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_500_000
 #: A frequent context's successors are dealt out over this many shards.
 SPREAD = 16
 #: Weight of the next shorter context, in tokens.
@@ -90,7 +90,10 @@ class Grams:
         place = np.empty_like(by_shard)
         place[by_shard] = np.arange(len(by_shard))
         self.keys, self.number = keys[by_shard], place[self.number]
-        self.bounds = np.searchsorted(shard[by_shard], np.arange(shards + 1))
+        shard = shard[by_shard]
+        starts = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]]))
+        #: Each shard that has n-grams of this chunk, and where they stand.
+        self.parts = [(int(shard[a]), slice(a, b)) for a, b in zip(starts, [*starts[1:], len(shard)], strict=True)]
 
 
 def _chunks(docs: DataFrame, kind: str) -> DataFrame:
@@ -141,7 +144,7 @@ def _questions(chunks: DataFrame, order: int, shards: int) -> DataFrame:
                 for n in range(1, order + 1):
                     grams = Grams(hashes, tokens, sizes, n, shards)
                     counts = np.bincount(grams.number[known], minlength=len(grams.keys)).astype(np.uint32)
-                    parts = [(s, slice(*grams.bounds[s : s + 2])) for s in range(shards) if grams.bounds[s] < grams.bounds[s + 1]]
+                    parts = grams.parts
                     # Keys rise within a shard, so their differences are short numbers.
                     columns = {
                         "chunk": [row["chunk"]] * len(parts), "n": [n] * len(parts), "shard": [s for s, _ in parts], "size": [p.stop - p.start for _, p in parts],
