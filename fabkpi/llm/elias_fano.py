@@ -67,13 +67,17 @@ class EliasFano:
         if begin is not None:
             first, last = np.maximum(first, begin[todo]), np.minimum(last, end[todo])
         low = values[todo] & np.uint64((1 << self.low_bits) - 1)
-        while len(todo):
-            more = np.flatnonzero(first < last)
-            todo, first, last, low = todo[more], first[more], last[more], low[more]
-            here = self._low(first) == low
-            out[todo[here]] = first[here]
-            rest = np.flatnonzero(~here)
-            todo, first, last, low = todo[rest], first[rest] + 1, last[rest], low[rest]
+        # Halve each range, as a frequent context has all its successors in few buckets.
+        at, stop, open_ranges = first.copy(), last.copy(), np.flatnonzero(first < last)
+        while len(open_ranges):
+            middle = (at[open_ranges] + stop[open_ranges]) >> 1
+            less = self._low(middle) < low[open_ranges]
+            at[open_ranges[less]] = middle[less] + 1
+            stop[open_ranges[~less]] = middle[~less]
+            open_ranges = open_ranges[at[open_ranges] < stop[open_ranges]]
+        inside = np.flatnonzero(at < last)
+        found = inside[self._low(at[inside]) == low[inside]]
+        out[todo[found]] = at[found]
         return out
 
 
