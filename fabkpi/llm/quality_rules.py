@@ -110,8 +110,7 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         F.lit(0).cast("long"),
         lambda total, n: total + n,
     )
-    return found.select(
-        id_column,
+    measures = F.struct(
         F.size("words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
@@ -119,6 +118,9 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
     )
+    # Filters on measurements stay above this one-row expansion. Pushed below it, they would
+    # repeat the whole computation for each mention of a measurement.
+    return found.select(id_column, F.inline(F.array(measures)))
 
 
 def assess(
