@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The simulation clock counts seconds from this date (midnight, no zone).
@@ -47,3 +50,10 @@ def duration(end: str | Column, start: str | Column) -> Column:
 def sum_or_null(c: Column) -> Column:
     """Sum that skips NULLs (Spark's sum already does; named for intent)."""
     return F.sum(c)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on columns of the same names, in which NULL equals NULL."""
+    right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    equal = [left[key].eqNullSafe(right[f"_right_{key}"]) for key in keys]
+    return left.join(right, reduce(and_, equal)).drop(*[f"_right_{key}" for key in keys])

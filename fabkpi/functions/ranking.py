@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabkpi.functions.columns import join_null_safe
+
 
 def numbered(
     df: DataFrame,
@@ -25,7 +27,7 @@ def numbered(
     """Add ``name``: 1, 2, ... within each group in ``order_cols`` order.
 
     The order must be total within a group for the numbering to be
-    reproducible. Group columns must be non-NULL.
+    reproducible. NULL group values form a group of their own.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -42,7 +44,7 @@ def numbered(
         "_part", *group_cols, "_first", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_offset")
     )
     return (
-        indexed.join(offsets, ["_part", *group_cols])
+        join_null_safe(indexed, offsets, ["_part", *group_cols])
         .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
         .drop("_part", "_pos", "_first", "_offset")
     )

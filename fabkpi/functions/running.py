@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabkpi.functions.columns import join_null_safe
+
 _BEFORE = Window.unboundedPreceding
 
 
@@ -26,8 +28,8 @@ def running_sum(
 ) -> DataFrame:
     """Add ``name`` = sum of ``value`` over rows up to and including this one.
 
-    ``bucket`` must not decrease along ``order_cols`` within a group; group
-    columns must be non-NULL.
+    ``bucket`` must not decrease along ``order_cols`` within a group. NULL
+    group values form a group of their own.
     """
     d = df.withColumn("_bucket", bucket)
     totals = d.groupBy(*group_cols, "_bucket").agg(F.sum(value).alias("_total"))
@@ -37,7 +39,7 @@ def running_sum(
     )
     wi = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols).rowsBetween(_BEFORE, 0)
     return (
-        d.join(carry, [*group_cols, "_bucket"])
+        join_null_safe(d, carry, [*group_cols, "_bucket"])
         .withColumn(name, F.col("_carry") + F.sum(value).over(wi))
         .drop("_bucket", "_carry")
     )
@@ -58,7 +60,7 @@ def max_before(
     carry = maxima.select(*group_cols, "_bucket", F.max("_bmax").over(wb).alias("_carry"))
     wi = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols).rowsBetween(_BEFORE, -1)
     return (
-        d.join(carry, [*group_cols, "_bucket"])
+        join_null_safe(d, carry, [*group_cols, "_bucket"])
         .withColumn(name, F.greatest(F.col("_carry"), F.max(value).over(wi)))
         .drop("_bucket", "_carry")
     )

@@ -210,7 +210,8 @@ def carried_input(wh: Warehouse) -> DataFrame:
 
     q = rows_by_order(wh, "fact_quality_event")
     key = [SCENARIO, "work_order_id"]
-    reps = q.groupBy(*key, "step_number").agg(
+    # An inspection without a step number has no place in the order of steps.
+    reps = q.where(F.col("step_number").isNotNull()).groupBy(*key, "step_number").agg(
         F.max_by("units_approved", F.struct("event_time", "quality_id", "units_approved")).alias("_approved")
     )
     w = Window.partitionBy(*key).orderBy("step_number")
@@ -221,7 +222,6 @@ def carried_input(wh: Warehouse) -> DataFrame:
             F.lag("_approved").over(w).alias("_prev_approved"),
             (F.row_number().over(w) == 1).alias("_lowest"),
         )
-        .where(F.col("step_number").isNotNull())
         .groupBy(*key)
         .agg(F.map_from_entries(F.collect_list(F.struct("step_number", F.struct("_prev_approved", "_lowest")))).alias("_steps"))
     )

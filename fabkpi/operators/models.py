@@ -75,6 +75,8 @@ def _fit_and_score(
     # Saved once: the fit, the scoring and the choice all read these rows.
     data = data.withColumn("_resid", F.col("label") - F.col("_simple")).checkpoint()
     cats = [SCENARIO] + categorical
+    # A tree needs a bin for each value of a categorical column, unseen ones included.
+    values = max(data.agg(*[F.count_distinct(c) for c in cats]).first()) + 2
     stages = [
         StringIndexer(inputCol=c, outputCol=f"_{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in cats
@@ -83,7 +85,7 @@ def _fit_and_score(
     stages.append(
         GBTRegressor(
             featuresCol="_features", labelCol="_resid", predictionCol="_corr", lossType="absolute",
-            maxIter=15, maxDepth=3, stepSize=0.1, maxBins=64, seed=7,
+            maxIter=15, maxDepth=3, stepSize=0.1, maxBins=max(64, values), seed=7,
         )
     )
     fitted = Pipeline(stages=stages).fit(data.where(~F.col("_holdout") & ~F.col("_valid")))

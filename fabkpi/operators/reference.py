@@ -6,14 +6,11 @@ views under their own names; the shared pieces come from the views' reference.
 
 from fabkpi.plans.reference import (
     _DISTINCT,
-    _MACHINE_PARTS,
     _NORM,
     _ORDERS,
     PRODUCTION_STEP_EXECUTION_SQL,
-    SCENARIO_COMPARISON_SQL,
     _date,
 )
-from fabkpi.plans.summary import METRIC_COLUMNS
 from fabkpi.sources.tables import KEY, LINKS, TABLES, required_columns
 
 _SCEN = """
@@ -21,7 +18,6 @@ scen AS (
   SELECT * FROM dim_scenario
   QUALIFY row_number() OVER (PARTITION BY scenario_id ORDER BY created_at DESC NULLS LAST, scenario_name) = 1)"""
 
-
 def _repeat_sql(name: str) -> str:
     if name == "dim_scenario":
         return (
@@ -36,7 +32,6 @@ def _repeat_sql(name: str) -> str:
         f"WHERE scenario_id IS NOT NULL AND {k} IS NOT NULL GROUP BY scenario_id, {k} HAVING count(*) > 1"
     )
 
-
 CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
     [_repeat_sql(n) for n in TABLES]
     + [
@@ -47,7 +42,6 @@ CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
     ]
 )
 
-
 def _link_sql(child: str, col: str, parent: str) -> str:
     if parent == "dim_scenario":
         exists = "SELECT 1 FROM dim_scenario p WHERE p.scenario_id = c.scenario_id"
@@ -59,7 +53,6 @@ def _link_sql(child: str, col: str, parent: str) -> str:
         f"FROM {child} c WHERE c.scenario_id IS NOT NULL AND c.{col} IS NOT NULL AND NOT EXISTS ({exists})"
     )
 
-
 CHECK_FOREIGN_KEYS_SQL = "\nUNION\n".join(_link_sql(*link) for link in LINKS)
 
 CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(
@@ -169,16 +162,6 @@ SELECT q.scenario_id, m.machine_type, count(*) AS steps, avg(queue_wait) AS mean
 FROM q LEFT JOIN machine m ON q.scenario_id = m.scenario_id AND q.machine_id = m.machine_id
 WHERE queue_wait IS NOT NULL GROUP BY ALL"""
 
-EXPECTED_STEP_YIELD_SQL = f"""WITH {_ORDERS}, step AS ({PRODUCTION_STEP_EXECUTION_SQL}),
-e AS (
-  SELECT s.scenario_id, s.work_order_id, s.batch_id, s.step_number, s.num_failures,
-         CASE WHEN f.target_yield_rate IS NOT NULL AND f.num_steps IS NOT NULL THEN
-           greatest(0.85, pow(CAST(f.target_yield_rate AS DOUBLE), 1.0 / f.num_steps) - 0.02 * s.num_failures)
-         END AS expected_yield,
-         s.step_yield_rate AS observed_yield
-  FROM step s LEFT JOIN order_facts f ON s.scenario_id = f.scenario_id AND s.work_order_id = f.work_order_id)
-SELECT *, observed_yield - expected_yield AS yield_gap FROM e"""
-
 MACHINE_DAILY_UTILIZATION_SQL = f"""WITH {_DISTINCT},
 d AS (SELECT scenario_id, machine_id, process_start, process_end,
              unnest(generate_series(CAST(floor(process_start / 86400) AS BIGINT),
@@ -238,34 +221,6 @@ SELECT scenario_id, failure_type, count(*) AS n, avg(ln(repair)) AS mu, stddev_p
        quantile_cont(repair, 0.5) AS median_repair, max(repair) AS max_repair
 FROM r GROUP BY ALL"""
 
-MACHINE_UTILIZATION_SQL = f"""WITH {_DISTINCT}, {_ORDERS}, {_MACHINE_PARTS},
-pos AS (SELECT scenario_id, machine_type, count(DISTINCT process_route_id) AS n
-        FROM (SELECT DISTINCT * FROM dim_process_route) GROUP BY ALL)
-SELECT m.machine_id, m.machine_type, m.ideal_cycle_time, coalesce(pos.n, 0) AS num_assigned_process_positions,
-       f.num_failures, f.num_failure_modes, f.avg_operating_duration_till_failure, f.total_downtime,
-       p.num_production_events, p.num_work_orders_processed, p.total_processing_time,
-       p.avg_cycle_time_difference, p.simulation_horizon_time, p.utilization_pct,
-       q.num_batches_completed, q.total_units_input, q.avg_input_quantity, q.total_units_approved,
-       q.total_units_scrapped, q.avg_num_approved_units, q.avg_num_scrapped_units, q.machine_yield_rate,
-       i.total_process_f, i.total_final_stretch_f, i.total_downtime_f, m.scenario_id
-FROM machine m
-LEFT JOIN pos ON m.scenario_id = pos.scenario_id AND m.machine_type = pos.machine_type
-LEFT JOIN mfail f ON m.scenario_id = f.scenario_id AND m.machine_id = f.machine_id
-LEFT JOIN mprod p ON m.scenario_id = p.scenario_id AND m.machine_id = p.machine_id
-LEFT JOIN mqual q ON m.scenario_id = q.scenario_id AND m.machine_id = q.machine_id
-LEFT JOIN mint i ON m.scenario_id = i.scenario_id AND m.machine_id = i.machine_id"""
-
-_LONG_SUMMARY = "\nUNION ALL\n".join(
-    f"SELECT scenario_id, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM s" for m in METRIC_COLUMNS
-)
-
-SCENARIO_DELTA_VS_BASELINE_SQL = f"""WITH s AS ({SCENARIO_COMPARISON_SQL}),
-l AS ({_LONG_SUMMARY}),
-b AS (SELECT metric, value AS baseline_value FROM l WHERE scenario_id = 'BASE-T365-WP080')
-SELECT l.scenario_id, l.metric, l.value, b.baseline_value, l.value - b.baseline_value AS delta,
-       l.value / nullif(b.baseline_value, 0) AS ratio
-FROM l JOIN b ON l.metric = b.metric"""
-
 ORDER_ROUTE_DELAY_SQL = f"""WITH {_ORDERS},
 w AS (SELECT scenario_id, work_order_id, count(*) AS num_steps, sum(queue_wait) AS queue_seconds
       FROM ({STEP_QUEUE_WAIT_SQL}) GROUP BY ALL),
@@ -282,13 +237,3 @@ FROM order_facts o
 JOIN w ON o.scenario_id = w.scenario_id AND o.work_order_id = w.work_order_id
 JOIN s ON o.scenario_id = s.scenario_id AND o.work_order_id = s.work_order_id"""
 
-SCENARIO_SENSITIVITY_SQL = f"""WITH s AS ({SCENARIO_COMPARISON_SQL}),
-l AS ({_LONG_SUMMARY}),
-lim AS (SELECT * FROM dim_scenario
-        QUALIFY row_number() OVER (PARTITION BY scenario_id ORDER BY created_at DESC NULLS LAST, scenario_name,
-                                   interarrival_mean_sec, wip_limit, wip_poll_interval, sim_horizon_days) = 1)
-SELECT l.metric, count(*) AS num_scenarios, regr_slope(l.value, lim.wip_limit) AS slope_per_wip_unit,
-       regr_intercept(l.value, lim.wip_limit) AS intercept, regr_r2(l.value, lim.wip_limit) AS r2
-FROM l JOIN lim ON l.scenario_id = lim.scenario_id
-WHERE lim.wip_limit > 0 AND l.value IS NOT NULL
-GROUP BY l.metric"""

@@ -79,3 +79,13 @@ def test_text_and_clock(spark):
     assert [r[0] for r in df.select(normalized_text("t")).collect()] == ["vacuum seal leak", "vacuum seal leak", None]
     t = spark.createDataFrame([(0.0,), (86399.9,), (86400.0,), (None,)], "t double")
     assert [str(r[0]) for r in t.select(sim_date("t")).collect()] == ["2025-01-01", "2025-01-01", "2025-01-02", "None"]
+
+
+def test_rows_without_a_group_value_are_kept(spark):
+    rows = [("a", 1, 5), ("a", 2, 6), (None, 1, 7), (None, 90000, 8)]
+    df = spark.createDataFrame(rows, "scenario_id string, t long, n long")
+    day = F.floor(F.col("t") / 86400)
+    summed = running_sum(df, ["scenario_id"], ["t"], "n", "total", day)
+    assert {(r.scenario_id, r.t): r.total for r in summed.collect()} == {("a", 1): 5, ("a", 2): 11, (None, 1): 7, (None, 90000): 15}
+    counted = numbered(df, ["scenario_id"], [F.col("t").asc()])
+    assert {(r.scenario_id, r.t): r.row_number for r in counted.collect()} == {("a", 1): 1, ("a", 2): 2, (None, 1): 1, (None, 90000): 2}
