@@ -2,19 +2,19 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not survive a scenario with billions of
-orders. ``exact_percentiles`` instead makes two passes:
+orders. ``exact_percentiles`` instead makes two passes, whatever a group's size:
 
 1. per group, the count and a quantile sketch (``percentile_approx``) give a
-   narrow value window around each wanted rank; the sketch's rank error is
-   at most n / accuracy, and the window is wider than that on both sides;
-2. values inside a window are counted per distinct value, values below it
-   are counted as one row, a running sum over (group, probability) turns
-   the counts into rank ranges, and the two neighbouring ranks are
-   interpolated.
-
-Small groups (up to ``whole_group_rows``) simply use the whole group as the
-window, so the result is exact by construction there. Large groups sort only
-about 2 * margin * n values per probability.
+   narrow value window around each wanted rank; the window is wider than the
+   sketch's rank error (n / accuracy) on both sides;
+2. values inside a window are counted per distinct value; those below it
+   become one row that keeps their count and largest value, those above it
+   one that keeps their count and smallest. A running sum over (group,
+   probability) turns the counts into rank ranges, and the two neighbouring
+   ranks are interpolated. The edge rows matter in small groups, where a
+   wanted rank may lie one beside the window.
+
+A group sorts about 2 * margin * n values per probability.
 """
 
 from __future__ import annotations
@@ -32,24 +32,13 @@ def exact_percentiles(
     probs: dict[str, float],
     count_name: str | None = None,
     accuracy: int = ACCURACY,
-    whole_group_rows: int = 200_000,
-    few_groups: bool = False,
 ) -> DataFrame:
     """Per group of ``keys``: linearly interpolated percentiles of ``value``.
 
-    ``few_groups`` states that the number of groups is small whatever the
-    data size (for example one per scenario, or per scenario and product
-    family): the per-group window table, one row per group and probability,
-    is then broadcast, so the values are not shuffled to meet it.
-
     The percentile p is the value at 0-based rank p * (n - 1) of the sorted
     non-NULL values, interpolating between neighbours. Groups are compared
     null-safely, so a NULL key is a group of its own. Returns ``keys``, the
     optional count column and one column per entry of ``probs``.
-
-    Inside a window, equal values are counted together (map-side), and all
-    values below the window collapse into one counted row, so the window
-    function sorts distinct window values only.
     """
     names = list(probs)
     margin = 4.0 / accuracy
@@ -59,48 +48,38 @@ def exact_percentiles(
     v = df.where(F.col(value).isNotNull()).select(
         *[F.col(k).alias(c) for k, c in zip(keys, g)], F.col(value).cast("double").alias("_v")
     )
-    # The sketch targets rank p * n while interpolation needs p * (n - 1): at
-    # most one rank apart, which is below 1 / whole_group_rows of a windowed group.
-    extra = 1.0 / max(whole_group_rows, 1)
-    lows = [max(0.0, probs[n] - margin - extra) for n in names]
-    highs = [min(1.0, probs[n] + margin + extra) for n in names]
-    stats = v.groupBy(*g).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", lows + highs, accuracy).alias("_bounds"),
-    )
-    small = F.col("_n") <= whole_group_rows
-    windows = []
-    for i, name in enumerate(names):
-        lo = F.when(small | F.lit(lows[i] <= 0.0), F.lit(None)).otherwise(F.col("_bounds")[i])
-        hi = F.when(small | F.lit(highs[i] >= 1.0), F.lit(None)).otherwise(F.col("_bounds")[len(names) + i])
-        pos = F.lit(probs[name]) * (F.col("_n") - 1)
-        windows.append(F.struct(F.lit(i).alias("i"), lo.alias("lo"), hi.alias("hi"), pos.alias("pos")))
+    edges = [max(0.0, probs[n] - margin) for n in names] + [min(1.0, probs[n] + margin) for n in names]
+    stats = v.groupBy(*g).agg(F.count("*").alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_edges"))
+    windows = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.col("_edges")[i].alias("lo"),
+            F.col("_edges")[len(names) + i].alias("hi"),
+            (F.lit(probs[name]) * (F.col("_n") - 1)).alias("pos"),
+        )
+        for i, name in enumerate(names)
+    ]
     stats = stats.select(
         *[F.col(a).alias(b) for a, b in zip(g, gs)], "_n", F.explode(F.array(*windows)).alias("_w")
     ).select(*gs, "_n", "_w.i", "_w.lo", "_w.hi", "_w.pos")
-    joined = v.join(F.broadcast(stats) if few_groups else stats, same).drop(*gs)
-    below = F.col("lo").isNotNull() & (F.col("_v") < F.col("lo"))
-    above = F.col("hi").isNotNull() & (F.col("_v") > F.col("hi"))
+    side = F.when(F.col("_v") < F.col("lo"), -1).when(F.col("_v") > F.col("hi"), 1).otherwise(0)
     counted = (
-        joined.where(~above)
-        .select(*g, "i", "pos", F.when(below, F.lit(None)).otherwise(F.col("_v")).alias("_b"))
-        .groupBy(*g, "i", "_b")
-        .agg(F.count("*").alias("_c"), F.first("pos").alias("pos"))
+        v.join(stats, same)
+        .select(*g, "i", "pos", "_v", side.alias("_side"))
+        .groupBy(*g, "i", "_side", F.when(F.col("_side") == 0, F.col("_v")).alias("_b"))
+        .agg(F.count("*").alias("_c"), F.first("pos").alias("pos"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     )
-    w = Window.partitionBy(*g, "i").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*g, "i").orderBy("_side", "_b").rowsBetween(Window.unboundedPreceding, 0)
     ranked = counted.withColumn("_end", F.sum("_c").over(w) - 1).withColumn("_start", F.col("_end") - F.col("_c") + 1)
-    lo_rank, hi_rank = F.floor("pos"), F.ceil("pos")
+    # Of the values below the window only the last rank can be wanted, of those above it only the first.
+    reached = F.when(F.col("_side") > 0, F.col("_min")).otherwise(F.col("_max"))
 
-    def covers(rank):
-        return F.col("_b").isNotNull() & (F.col("_start") <= rank) & (F.col("_end") >= rank)
+    def at(rank):
+        return F.max(F.when((F.col("_start") <= rank) & (F.col("_end") >= rank), reached))
 
     per_prob = (
         ranked.groupBy(*g, "i")
-        .agg(
-            F.first("pos").alias("pos"),
-            F.max(F.when(covers(lo_rank), F.col("_b"))).alias("_lo_v"),
-            F.max(F.when(covers(hi_rank), F.col("_b"))).alias("_hi_v"),
-        )
+        .agg(F.first("pos").alias("pos"), at(F.floor("pos")).alias("_lo_v"), at(F.ceil("pos")).alias("_hi_v"))
         .withColumn("_p", F.col("_lo_v") + (F.col("pos") - F.floor("pos")) * (F.col("_hi_v") - F.col("_lo_v")))
     )
     out = per_prob.groupBy(*g).agg(

@@ -19,19 +19,19 @@ from fabkpi.sources.tables import SCENARIO, Warehouse
 
 _GRID = 48
 _PASSES = 4
-_SHAPE_RANGE = (1e-2, 1e3)
 
 
 def weibull_mle(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Maximum-likelihood Weibull shape and scale of positive ``value`` per group.
 
-    The shape k solves g(k) = sum(x^k ln x) / sum(x^k) - 1/k - mean(ln x) = 0,
-    and g increases with k. Each pass evaluates g on a grid of candidate
-    shapes for every group at once (one aggregation over the data, with
-    values scaled by the group maximum so powers never overflow) and narrows
-    each group's bracket; the last bracket is closed by linear interpolation.
-    scale = (mean of x^k)^(1/k). Groups with fewer than two values, or with
-    all values equal, get NULL parameters.
+    With y the logarithm of a value over its group's largest, the shape k solves
+    g(k) = sum(e^(ky) y) / sum(e^(ky)) - mean(y) - 1/k = 0, and g increases with k.
+    With D = -mean(y), the root lies between 1/D and (1 + n/e)/D, so the search
+    starts there and finds any shape. Each pass evaluates g on a grid of
+    candidate shapes for every group at once (one aggregation over the data)
+    and narrows each group's bracket; the last bracket is closed by linear
+    interpolation. scale = (mean of x^k)^(1/k). Groups with fewer than two
+    values, or with all values equal, get NULL parameters.
     """
     x = df.where(F.col(value) > 0).select(*keys, F.col(value).cast("double").alias("_x"))
     base = x.groupBy(*keys).agg(
@@ -39,18 +39,23 @@ def weibull_mle(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.max("_x").alias("_xmax"),
         F.min("_x").alias("_xmin"),
         F.avg("_x").alias("mean_usage"),
-        F.avg(F.log("_x")).alias("_mlog"),
     )
-    fit = base.where((F.col("n") >= 2) & (F.col("_xmax") > F.col("_xmin"))).select(
-        *keys, "_xmax", "_mlog", F.lit(math.log(_SHAPE_RANGE[0])).alias("_lo"), F.lit(math.log(_SHAPE_RANGE[1])).alias("_hi")
-    )
-    scaled = x.join(fit.select(*keys, "_xmax", "_mlog"), keys).select(
-        *keys, F.log(F.col("_x") / F.col("_xmax")).alias("_ly"), "_mlog", "_xmax"
+    part = F.col("_x") / F.col("_xmax")
+    # log1p keeps the difference of nearly equal values.
+    log_part = F.when(part < 0.5, F.log(part)).otherwise(F.log1p((F.col("_x") - F.col("_xmax")) / F.col("_xmax")))
+    # Saved once: each pass reads only these narrow rows.
+    scaled = (
+        x.join(base.where((F.col("n") >= 2) & (F.col("_xmax") > F.col("_xmin"))).select(*keys, "_xmax"), keys)
+        .select(*keys, "_xmax", log_part.alias("_ly"))
+        .checkpoint()
+    )
+    depth = -F.avg("_ly")
+    fit = scaled.groupBy(*keys).agg(
+        F.avg("_ly").alias("_mean"),
+        (-F.log(depth)).alias("_lo"),
+        (F.log(1 + F.count("*") / math.e) - F.log(depth)).alias("_hi"),
     )
     for _ in range(_PASSES):
-        # The bracket table holds one row per group, so its size is bounded by
-        # the number of groups, not by the data: broadcasting it is safe.
-        joined = scaled.join(F.broadcast(fit.select(*keys, "_lo", "_hi")), keys)
         grid = [F.exp(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (i / (_GRID - 1))) for i in range(_GRID)]
         aggs = []
         for i, k in enumerate(grid):
@@ -58,40 +63,30 @@ def weibull_mle(df: DataFrame, keys: list[str], value: str) -> DataFrame:
             aggs += [F.sum(power).alias(f"_s0_{i}"), F.sum(power * F.col("_ly")).alias(f"_s1_{i}")]
         # One aggregation per pass: every candidate shape is a pair of sums,
         # so no value is copied per candidate.
-        sums = joined.groupBy(*keys, "_lo", "_hi", "_mlog", "_xmax").agg(*aggs)
-        ks = F.array(*grid)
-        # g(k) on the scaled values: mean(ln y) = mean(ln x) - ln(xmax).
-        gs = F.array(
-            *[
-                F.col(f"_s1_{i}") / F.col(f"_s0_{i}") - 1 / k - (F.col("_mlog") - F.log("_xmax"))
-                for i, k in enumerate(grid)
-            ]
-        )
-        sums = sums.select(*keys, "_mlog", "_xmax", ks.alias("_ks"), gs.alias("_gs"))
-        first = F.filter(
-            F.sequence(F.lit(1), F.lit(_GRID - 1)),
-            lambda j: (F.element_at("_gs", j) <= 0) & (F.element_at("_gs", j + 1) > 0),
-        )[0]
-        bracket = sums.withColumn("_j", first).where(F.col("_j").isNotNull())
+        sums = scaled.join(fit.select(*keys, "_mean", "_lo", "_hi"), keys).groupBy(*keys, "_mean", "_lo", "_hi").agg(*aggs)
+        gs = F.array(*[F.col(f"_s1_{i}") / F.col(f"_s0_{i}") - F.col("_mean") - 1 / k for i, k in enumerate(grid)])
+        # The last candidate not above the root; rounding at the bracket's ends must not lose it.
+        last = F.greatest(F.lit(1), F.least(F.lit(_GRID - 1), F.size(F.filter("_gs", lambda value: value <= 0))))
+        step = (F.col("_hi") - F.col("_lo")) / (_GRID - 1)
         # The bracket table has one row per group; saving it keeps each pass's plan short.
-        fit = bracket.select(
-            *keys,
-            "_xmax",
-            "_mlog",
-            F.log(F.element_at("_ks", F.col("_j"))).alias("_lo"),
-            F.log(F.element_at("_ks", F.col("_j") + 1)).alias("_hi"),
-            F.element_at("_gs", F.col("_j")).alias("_g"),
-            F.element_at("_gs", F.col("_j") + 1).alias("_g_next"),
-        ).checkpoint()
-    root = fit.select(
-        *keys,
-        "_xmax",
-        F.exp(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (-F.col("_g")) / (F.col("_g_next") - F.col("_g"))).alias(
-            "shape"
-        ),
-    )
+        fit = (
+            sums.select(*keys, "_mean", "_lo", "_hi", gs.alias("_gs"))
+            .withColumn("_j", last)
+            .select(
+                *keys,
+                "_mean",
+                (F.col("_lo") + step * (F.col("_j") - 1)).alias("_lo"),
+                (F.col("_lo") + step * F.col("_j")).alias("_hi"),
+                F.element_at("_gs", F.col("_j")).alias("_g"),
+                F.element_at("_gs", F.col("_j") + 1).alias("_g_next"),
+            )
+            .checkpoint()
+        )
+    rise = F.when(F.col("_g_next") > F.col("_g"), -F.col("_g") / (F.col("_g_next") - F.col("_g"))).otherwise(0.5)
+    inside = F.greatest(F.lit(0.0), F.least(F.lit(1.0), rise))
+    root = fit.select(*keys, F.exp(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * inside).alias("shape"))
     scale = (
-        scaled.join(root.select(*keys, "shape"), keys)
+        scaled.join(root, keys)
         .groupBy(*keys)
         .agg(F.avg(F.exp(F.col("shape") * F.col("_ly"))).alias("_m"), F.first("shape").alias("shape"), F.first("_xmax").alias("_xmax"))
         .select(*keys, "shape", (F.col("_xmax") * F.pow(F.col("_m"), 1 / F.col("shape"))).alias("scale"))
@@ -128,7 +123,7 @@ def repair_time_fit(wh: Warehouse) -> DataFrame:
         F.stddev_pop(F.log("repair")).alias("sigma"),
         F.max("repair").alias("max_repair"),
     )
-    med = exact_percentiles(rep, [SCENARIO, "failure_type"], "repair", {"median_repair": 0.5}, few_groups=True).select(
+    med = exact_percentiles(rep, [SCENARIO, "failure_type"], "repair", {"median_repair": 0.5}).select(
         F.col(SCENARIO).alias("_s"), F.col("failure_type").alias("_f"), "median_repair"
     )
     return stats.join(

@@ -25,6 +25,8 @@ from fabkpi.sources.tables import SCENARIO, Warehouse
 HOLDOUT_SHARE = 0.3
 VALID_SHARE = 0.2
 MIN_ROWS = 20
+# How far a prediction may move from the constant baseline towards the model.
+WEIGHTS = (0.25, 0.5, 0.75, 1.0)
 
 
 def _split(df: DataFrame, time_col: str) -> DataFrame:
@@ -56,9 +58,12 @@ def _fit_and_score(
 
     The model predicts ``anchor`` (a physical estimate of the label) plus a
     per-scenario median offset learned on the training rows, optionally plus
-    a gradient-boosted correction trained on the remaining residual. Per
-    scenario the correction is kept only when it lowers the error on the
-    validation slice, which is part of the training window; holdout rows are
+    a gradient-boosted correction trained on the remaining residual. The
+    prediction is then drawn towards the constant baseline: per scenario, the
+    variant and the weight are those whose gain over the baseline on the
+    validation slice is largest after taking off two standard errors. Where
+    none is clearly better, as with few rows, the baseline itself is
+    predicted. The slice is part of the training window; holdout rows are
     never used for fitting or choosing.
     """
     counts = rows.groupBy(SCENARIO).agg(
@@ -69,7 +74,7 @@ def _fit_and_score(
     data = rows.join(keep.select(SCENARIO), SCENARIO, "left_semi").fillna(-1.0, subset=numeric)
     train = data.where(~F.col("_holdout"))
     offsets = exact_percentiles(
-        train.select(SCENARIO, (F.col("label") - F.col("anchor")).alias("_r")), [SCENARIO], "_r", {"_offset": 0.5}, few_groups=True
+        train.select(SCENARIO, (F.col("label") - F.col("anchor")).alias("_r")), [SCENARIO], "_r", {"_offset": 0.5}
     )
     data = data.join(offsets, SCENARIO).withColumn("_simple", F.col("anchor") + F.col("_offset"))
     # Saved once: the fit, the scoring and the choice all read these rows.
@@ -92,17 +97,21 @@ def _fit_and_score(
     scored = fitted.transform(data.where(F.col("_holdout") | F.col("_valid"))).withColumn(
         "_boosted", F.col("_simple") + F.col("_corr")
     )
+    scored = scored.join(baseline, SCENARIO)
+    options = [
+        F.col("_base") + weight * (F.col(variant) - F.col("_base"))
+        for variant in ("_simple", "_boosted")
+        for weight in WEIGHTS
+    ]
+    miss = F.abs(F.col("label") - F.col("_base"))
+    gains = [miss - F.abs(F.col("label") - guess) for guess in options]
+    sure = [F.avg(gain) - 2 * F.stddev_samp(gain) / F.sqrt(F.count(gain)) for gain in gains]
+    best = F.array_max(F.array(*[F.struct(F.coalesce(s, F.lit(0.0)).alias("gain"), F.lit(i).alias("i")) for i, s in enumerate(sure)]))
     choice = (
-        scored.where(F.col("_valid"))
-        .groupBy(SCENARIO)
-        .agg(
-            F.avg(F.abs(F.col("label") - F.col("_simple"))).alias("_e_simple"),
-            F.avg(F.abs(F.col("label") - F.col("_boosted"))).alias("_e_boosted"),
-        )
-        .select(SCENARIO, F.coalesce(F.col("_e_boosted") < F.col("_e_simple"), F.lit(False)).alias("_use_boost"))
+        scored.where(F.col("_valid")).groupBy(SCENARIO).agg(best.alias("_best")).where("_best.gain > 0").select(SCENARIO, "_best.i")
     )
-    held = scored.where(F.col("_holdout")).join(baseline, SCENARIO).join(choice, SCENARIO, "left")
-    pred = F.when(F.coalesce(F.col("_use_boost"), F.lit(False)), F.col("_boosted")).otherwise(F.col("_simple"))
+    held = scored.where(F.col("_holdout")).join(choice, SCENARIO, "left")
+    pred = F.coalesce(*[F.when(F.col("i") == i, guess) for i, guess in enumerate(options)], F.col("_base"))
     errors = held.groupBy(SCENARIO).agg(
         F.avg(F.abs(F.col("label") - F.col("_base"))).alias("mae_baseline"),
         F.avg(F.abs(F.col("label") - pred)).alias("mae_model"),
@@ -162,7 +171,7 @@ def lead_time_model(wh: Warehouse) -> DataFrame:
         )
     )
     rows = _split(rows, "work_order_start_time")
-    base = exact_percentiles(rows.where(~F.col("_holdout")), [SCENARIO], "label", {"_base": 0.5}, few_groups=True)
+    base = exact_percentiles(rows.where(~F.col("_holdout")), [SCENARIO], "label", {"_base": 0.5})
     return _fit_and_score(
         rows,
         ["priority", "planned_quantity", "num_steps", "total_ideal_cycle_time", "wip_at_release"],

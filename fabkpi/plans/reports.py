@@ -287,7 +287,6 @@ def lead_time_percentiles_by_family(lead: DataFrame) -> DataFrame:
         "lead_time_days",
         {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99},
         count_name="num_orders",
-        few_groups=True,
     ).orderBy(SCENARIO, F.col("product_family").asc_nulls_last())
 
 

@@ -60,7 +60,7 @@ def lead_time_quantiles(wh: Warehouse) -> DataFrame:
     """Exact median and 90th percentile of lead time in days per scenario."""
     o = V.order_facts(wh).select(SCENARIO, (F.col("work_order_lead_time") / SECONDS_PER_DAY).alias("d"))
     probs = {"median_lead_time_days": 0.5, "p90_lead_time_days": 0.9}
-    return exact_percentiles(o, [SCENARIO], "d", probs, few_groups=True)
+    return exact_percentiles(o, [SCENARIO], "d", probs)
 
 
 def machine_kpis(wh: Warehouse) -> DataFrame:

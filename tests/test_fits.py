@@ -41,6 +41,21 @@ def test_weibull_matches_bisection(spark):
     assert got["e"]["n"] == 2 and got["e"]["shape"] is not None
 
 
+def test_weibull_fits_nearly_equal_and_far_spread_values(spark):
+    rows = {"near": [100.0, 100.01, 100.02], "far": [1e-30, 1.0, 1e30, 1e280], "pair": [1.0, 1.0 + 1e-12]}
+    df = spark.createDataFrame([(g, x) for g, xs in rows.items() for x in xs], "g string, x double")
+    got = {r["g"]: r for r in weibull_mle(df, ["g"], "x").collect()}
+    for g, xs in rows.items():
+        y = np.array([math.log1p((x - max(xs)) / max(xs)) if x > max(xs) / 2 else math.log(x) - math.log(max(xs)) for x in xs])
+
+        def rise(k, y=y):
+            w = np.exp(k * y)
+            return (w * y).sum() / w.sum() - y.mean() - 1 / k
+
+        assert rise(got[g]["shape"] * 0.999) < 0 < rise(got[g]["shape"] * 1.001), g
+        assert got[g]["scale"] > 0
+
+
 def test_generated_orders_are_valid_and_repeatable(spark):
     products = spark.createDataFrame(
         [("S", 1, 0.8), ("S", 2, 0.9), ("T", 7, 0.5)], "scenario_id string, product_id bigint, target_yield_rate double"

@@ -25,12 +25,12 @@ def _values(seed: int = 3):
     return rows
 
 
-@pytest.mark.parametrize("whole", [200_000, 100])
-def test_exact_percentiles_match_numpy(spark, whole):
+@pytest.mark.parametrize("accuracy", [10_000, 100, 20])
+def test_exact_percentiles_match_numpy(spark, accuracy):
     rows = _values()
     df = spark.createDataFrame(rows, "g string, x double")
     probs = {"p0": 0.0, "p50": 0.5, "p90": 0.9, "p99": 0.99, "p100": 1.0}
-    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "x", probs, "n", accuracy=1000, whole_group_rows=whole).collect()}
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "x", probs, "n", accuracy=accuracy).collect()}
     for g in ("a", "b", "c", "d", None):
         xs = np.array([x for k, x in rows if k == g and x is not None])
         assert got[g]["n"] == len(xs)

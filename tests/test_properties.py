@@ -49,7 +49,7 @@ def test_split_batches_add_up(spark, quantities, max_batches):
 def test_windowed_percentiles_match_numpy(spark, rows):
     df = spark.createDataFrame(rows, "g string, x double")
     probs = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "x", probs, "n", accuracy=100, whole_group_rows=4).collect()}
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "x", probs, "n", accuracy=100).collect()}
     for g in {k for k, _ in rows}:
         xs = np.array([x for k, x in rows if k == g and x is not None])
         if len(xs) == 0:
