@@ -3,6 +3,7 @@
 ``root`` is a folder holding the nine run tables as ``<table>.parquet``.
 Jobs that write (ingest, load, export, refresh, streams) write below the
 shared folder named by ``spark.checkpoint.dir`` and return what they wrote.
+Views and reports take a ``scenario_id``, which then filters every scan.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from fabkpi.sources.tables import read_warehouse
 BASELINE_SCENARIO = "BASE-T365-WP080"
 
 
-def _wh(spark: SparkSession, root: str):
-    return read_warehouse(spark, root)
+def _wh(spark: SparkSession, root: str, scenario_id: str | None = None):
+    return read_warehouse(spark, root, scenario_id)
 
 
 # ---------------------------------------------------------------- base views
@@ -32,79 +33,79 @@ def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return store.materialize(df, scratch_path(spark, name))
 
 
-def work_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+def work_order_lifecycle(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
     """The order view, stored partitioned by scenario for the reports that reuse it."""
-    return _stored(spark, "work_order_lifecycle", V.work_order_lifecycle(_wh(spark, root)))
+    return _stored(spark, "work_order_lifecycle", V.work_order_lifecycle(_wh(spark, root, scenario_id)))
 
 
-def production_step_execution(spark: SparkSession, root: str) -> DataFrame:
+def production_step_execution(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
     """The step view, stored partitioned by scenario for the reports that reuse it."""
-    return _stored(spark, "production_step_execution", V.production_step_execution(_wh(spark, root)))
+    return _stored(spark, "production_step_execution", V.production_step_execution(_wh(spark, root, scenario_id)))
 
 
-def machine_utilization(spark: SparkSession, root: str) -> DataFrame:
-    return V.machine_utilization(_wh(spark, root))
+def machine_utilization(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.machine_utilization(_wh(spark, root, scenario_id))
 
 
-def machine_utilization_pct(spark: SparkSession, root: str) -> DataFrame:
-    return V.machine_utilization_pct(_wh(spark, root))
+def machine_utilization_pct(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.machine_utilization_pct(_wh(spark, root, scenario_id))
 
 
-def machine_yield_report(spark: SparkSession, root: str) -> DataFrame:
-    return V.machine_yield_report(_wh(spark, root))
+def machine_yield_report(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.machine_yield_report(_wh(spark, root, scenario_id))
 
 
-def machine_failure_summary(spark: SparkSession, root: str) -> DataFrame:
-    return V.machine_failure_summary(_wh(spark, root))
+def machine_failure_summary(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.machine_failure_summary(_wh(spark, root, scenario_id))
 
 
-def interrupted_time_by_machine(spark: SparkSession, root: str) -> DataFrame:
-    return V.machine_interrupted_time(_wh(spark, root)).select(
+def interrupted_time_by_machine(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.machine_interrupted_time(_wh(spark, root, scenario_id)).select(
         "scenario_id", "machine_id", "total_process_f", "total_final_stretch_f", "total_downtime_f"
     )
 
 
-def route_positions_by_machine(spark: SparkSession, root: str) -> DataFrame:
-    return V.machine_route_positions(_wh(spark, root))
+def route_positions_by_machine(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.machine_route_positions(_wh(spark, root, scenario_id))
 
 
-def time_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return V.time_calendar(_wh(spark, root))
+def time_calendar(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.time_calendar(_wh(spark, root, scenario_id))
 
 
 # ----------------------------------------------------------------- KPI views
 
 
-def kpi_cycle_time_performance(spark: SparkSession, root: str) -> DataFrame:
-    return V.kpi_cycle_time_from_events(_wh(spark, root))
+def kpi_cycle_time_performance(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.kpi_cycle_time_from_events(_wh(spark, root, scenario_id))
 
 
-def kpi_work_order_lead_time(spark: SparkSession, root: str) -> DataFrame:
-    return V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root)))
+def kpi_work_order_lead_time(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root, scenario_id)))
 
 
-def kpi_work_order_ontime_delivery(spark: SparkSession, root: str) -> DataFrame:
-    return V.kpi_work_order_ontime_delivery(V.order_facts(_wh(spark, root)))
+def kpi_work_order_ontime_delivery(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.kpi_work_order_ontime_delivery(V.order_facts(_wh(spark, root, scenario_id)))
 
 
-def kpi_throughput_machine(spark: SparkSession, root: str) -> DataFrame:
-    return V.kpi_throughput_machine(V.production_step_execution(_wh(spark, root)))
+def kpi_throughput_machine(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.kpi_throughput_machine(V.production_step_execution(_wh(spark, root, scenario_id)))
 
 
-def kpi_throughput_daily(spark: SparkSession, root: str) -> DataFrame:
-    return V.kpi_throughput_daily(V.work_order_lifecycle(_wh(spark, root)))
+def kpi_throughput_daily(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.kpi_throughput_daily(V.work_order_lifecycle(_wh(spark, root, scenario_id)))
 
 
-def kpi_throughput_product(spark: SparkSession, root: str) -> DataFrame:
-    return V.kpi_throughput_product(V.work_order_lifecycle(_wh(spark, root)))
+def kpi_throughput_product(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return V.kpi_throughput_product(V.work_order_lifecycle(_wh(spark, root, scenario_id)))
 
 
 # ------------------------------------------------------------------- reports
 
 
-def scenario_comparison(spark: SparkSession, root: str) -> DataFrame:
+def scenario_comparison(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
     """The scenario summary, stored partitioned by scenario so a lookup reads one folder."""
-    return _stored(spark, "scenario_comparison", S.scenario_comparison(_wh(spark, root)))
+    return _stored(spark, "scenario_comparison", S.scenario_comparison(_wh(spark, root, scenario_id)))
 
 
 def scenario_kpis(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
@@ -126,84 +127,84 @@ def scenario_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     return S.scenario_sensitivity(S.scenario_comparison(wh), wh)
 
 
-def arrival_rate(spark: SparkSession, root: str) -> DataFrame:
-    return R.arrival_rate(_wh(spark, root).orders())
+def arrival_rate(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.arrival_rate(_wh(spark, root, scenario_id).orders())
 
 
-def completion_rate(spark: SparkSession, root: str) -> DataFrame:
-    return R.completion_rate(_wh(spark, root).orders())
+def completion_rate(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.completion_rate(_wh(spark, root, scenario_id).orders())
 
 
-def order_starts_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return R.order_starts_by_day(_wh(spark, root).orders())
+def order_starts_by_day(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.order_starts_by_day(_wh(spark, root, scenario_id).orders())
 
 
-def machine_cycle_time(spark: SparkSession, root: str) -> DataFrame:
-    return R.machine_cycle_time(V.kpi_cycle_time_from_events(_wh(spark, root)))
+def machine_cycle_time(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.machine_cycle_time(V.kpi_cycle_time_from_events(_wh(spark, root, scenario_id)))
 
 
-def family_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
-    return R.family_on_time_rate(V.kpi_work_order_ontime_delivery(V.order_facts(_wh(spark, root))))
+def family_on_time_rate(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.family_on_time_rate(V.kpi_work_order_ontime_delivery(V.order_facts(_wh(spark, root, scenario_id))))
 
 
-def daily_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return R.daily_throughput(V.kpi_throughput_daily(V.work_order_lifecycle(_wh(spark, root))))
+def daily_throughput(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.daily_throughput(V.kpi_throughput_daily(V.work_order_lifecycle(_wh(spark, root, scenario_id))))
 
 
-def family_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return R.family_throughput(V.kpi_throughput_product(V.work_order_lifecycle(_wh(spark, root))))
+def family_throughput(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.family_throughput(V.kpi_throughput_product(V.work_order_lifecycle(_wh(spark, root, scenario_id))))
 
 
-def machine_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return R.machine_throughput(_wh(spark, root))
+def machine_throughput(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.machine_throughput(_wh(spark, root, scenario_id))
 
 
-def longest_work_orders(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return R.longest_work_orders(V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root))), k)
+def longest_work_orders(spark: SparkSession, root: str, k: int = 20, scenario_id: str | None = None) -> DataFrame:
+    return R.longest_work_orders(V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root, scenario_id))), k)
 
 
-def lead_time_by_family_priority(spark: SparkSession, root: str) -> DataFrame:
-    return R.lead_time_by_family_priority(V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root))))
+def lead_time_by_family_priority(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.lead_time_by_family_priority(V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root, scenario_id))))
 
 
-def lead_time_by_completion_date(spark: SparkSession, root: str) -> DataFrame:
-    return R.lead_time_by_completion_date(V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root))))
+def lead_time_by_completion_date(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.lead_time_by_completion_date(V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root, scenario_id))))
 
 
-def lead_time_percentiles_by_family(spark: SparkSession, root: str) -> DataFrame:
-    return R.lead_time_percentiles_by_family(V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root))))
+def lead_time_percentiles_by_family(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.lead_time_percentiles_by_family(V.kpi_work_order_lead_time(V.order_facts(_wh(spark, root, scenario_id))))
 
 
-def mean_time_between_failures(spark: SparkSession, root: str) -> DataFrame:
-    return R.mean_time_between_failures(_wh(spark, root))
+def mean_time_between_failures(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.mean_time_between_failures(_wh(spark, root, scenario_id))
 
 
-def machine_downtime_ratio(spark: SparkSession, root: str) -> DataFrame:
-    return R.machine_downtime_ratio(_wh(spark, root))
+def machine_downtime_ratio(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.machine_downtime_ratio(_wh(spark, root, scenario_id))
 
 
-def flow_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return R.flow_efficiency(V.order_facts(_wh(spark, root)))
+def flow_efficiency(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.flow_efficiency(V.order_facts(_wh(spark, root, scenario_id)))
 
 
-def machine_capacity_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return R.machine_capacity_efficiency(_wh(spark, root))
+def machine_capacity_efficiency(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.machine_capacity_efficiency(_wh(spark, root, scenario_id))
 
 
-def machine_type_capacity_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return R.machine_type_capacity_efficiency(V.machine_utilization_pct(_wh(spark, root)))
+def machine_type_capacity_efficiency(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.machine_type_capacity_efficiency(V.machine_utilization_pct(_wh(spark, root, scenario_id)))
 
 
-def bottleneck_machines(spark: SparkSession, root: str, threshold: float = 0.85) -> DataFrame:
-    return R.bottleneck_machines(_wh(spark, root), threshold)
+def bottleneck_machines(spark: SparkSession, root: str, threshold: float = 0.85, scenario_id: str | None = None) -> DataFrame:
+    return R.bottleneck_machines(_wh(spark, root, scenario_id), threshold)
 
 
-def machine_oee(spark: SparkSession, root: str) -> DataFrame:
-    return R.machine_oee(_wh(spark, root))
+def machine_oee(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.machine_oee(_wh(spark, root, scenario_id))
 
 
-def scrap_by_route_step(spark: SparkSession, root: str) -> DataFrame:
-    return R.scrap_by_route_step(_wh(spark, root))
+def scrap_by_route_step(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
+    return R.scrap_by_route_step(_wh(spark, root, scenario_id))
 
 
 # -------------------------------------------------------------------- checks
@@ -415,4 +416,5 @@ def refresh_materialized_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scenario_summary_lookup(spark: SparkSession, root: str, scenario_id: str = BASELINE_SCENARIO) -> DataFrame:
-    return S.scenario_summary_lookup(scenario_comparison(spark, root), scenario_id)
+    """One scenario's summary row; only that scenario's rows are read."""
+    return S.scenario_summary_lookup(scenario_comparison(spark, root, scenario_id), scenario_id)

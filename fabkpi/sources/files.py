@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fabkpi.sources.tables import SCENARIO, SCHEMAS, TABLES, Warehouse, partition_dir
+from fabkpi.sources.tables import CSV_TEXT, SCENARIO, SCHEMAS, TABLES, Warehouse, partition_dir
 
 PART_ROWS = 100_000
 _PART = "_scenario_part"
@@ -42,22 +42,15 @@ def csv_writer(df: DataFrame, compress: bool = False, max_rows: int = PART_ROWS,
     return w
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType, null_text: str | None = None) -> DataFrame:
-    """Read a CSV folder written by ``csv_writer`` back with a declared schema."""
-    r = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    if null_text is not None:
-        r = r.option("nullValue", null_text)
-    return r.csv(path)
-
-
 def export_table(df: DataFrame, path: str, compress: bool = False) -> None:
     """Write one table as header CSV part files of at most 100,000 rows each."""
-    csv_writer(df, compress).csv(path)
+    table_writer(df, compress).csv(path)
+
+
+def table_writer(df: DataFrame, compress: bool = False):
+    """A CSV writer whose files read back as the same rows with the options ``CSV_TEXT``."""
+    # Written in quotes, empty text differs from a missing value.
+    return csv_writer(df, compress).options(**CSV_TEXT).option("emptyValue", '""')
 
 
 def run_manifest(wh: Warehouse, compress: bool = False) -> DataFrame:
@@ -135,7 +128,7 @@ def export_run(
     staging = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
     for name in TABLES:
         (
-            csv_writer(wh.table(name).where(F.col(SCENARIO).isNotNull()).withColumn(_PART, F.col(SCENARIO)), compress)
+            table_writer(wh.table(name).where(F.col(SCENARIO).isNotNull()).withColumn(_PART, F.col(SCENARIO)), compress)
             .partitionBy(_PART)
             .csv(f"{staging}/_tables/{name}")
         )
@@ -287,4 +280,4 @@ def report_pack(wh: Warehouse, folder: str) -> DataFrame:
 
 def read_exported_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read back a table written by ``export_run`` with its declared schema."""
-    return read_csv_table(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).options(**CSV_TEXT).csv(path)

@@ -2,7 +2,7 @@
 
 Layout: ``<warehouse>/<table>/scenario_id=<id>/part-*.parquet`` for the nine
 tables, ``<warehouse>/_quarantine`` for rejected rows and
-``<warehouse>/_loads`` for the scenarios whose load finished. Every write
+``<warehouse>/_loads`` for when each scenario's loads began and finished. Every write
 replaces whole scenario partitions, so re-running a job after a stop
 rewrites the same partitions instead of adding duplicates.
 """
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
 from fabkpi.operators.checks import any_null
 from fabkpi.sources.tables import (
@@ -31,7 +31,14 @@ from fabkpi.sources.tables import (
 
 LOADS = "_loads"
 QUARANTINE = "_quarantine"
-_LOADS_SCHEMA = StructType([StructField(SCENARIO, StringType()), StructField("loaded_at", TimestampNTZType())])
+COUNTS = "_counts"
+_LOADS_SCHEMA = StructType(
+    [
+        StructField(SCENARIO, StringType()),
+        StructField("loaded_at", TimestampNTZType()),
+        StructField("finished", BooleanType()),
+    ]
+)
 
 
 def _partition_files(spark: SparkSession, folder: str) -> frozenset | None:
@@ -44,7 +51,7 @@ def _partition_files(spark: SparkSession, folder: str) -> frozenset | None:
     return frozenset(st.getPath().getName() for st in fs.listStatus(path))
 
 
-def write_scenarios(df: DataFrame, table_dir: str, scenarios: list[str] | None = None) -> None:
+def write_scenarios(df: DataFrame, table_dir: str, scenarios: list[str | None] | None = None) -> None:
     """Replace the given scenarios' partitions of a table with the rows of ``df``.
 
     Partitions of other scenarios are untouched. A listed scenario without
@@ -117,22 +124,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _mark(spark: SparkSession, warehouse: str, scenarios: list[str | None], finished: bool, mode: str = "append") -> None:
+    """Note that the loads of these scenarios begin or are finished."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    marks = spark.createDataFrame([(s, now, finished) for s in scenarios], _LOADS_SCHEMA)
+    marks.write.mode(mode).parquet(f"{warehouse}/{LOADS}")
+
+
 def committed_scenarios(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Scenarios whose load finished (one row each)."""
+    """Scenarios whose latest load finished (one row each, rows without a scenario under NULL)."""
     path = f"{warehouse}/{LOADS}"
     if not _exists(spark, path):
         return spark.createDataFrame([], _LOADS_SCHEMA).select(SCENARIO)
-    return spark.read.schema(_LOADS_SCHEMA).parquet(path).select(SCENARIO).distinct()
+    marks = spark.read.schema(_LOADS_SCHEMA).parquet(path)
+    latest = marks.groupBy(SCENARIO).agg(F.max_by("finished", "loaded_at").alias("_finished"))
+    return latest.where("_finished").select(SCENARIO)
 
 
 def read_loaded(spark: SparkSession, warehouse: str) -> Warehouse:
     """The warehouse's tables restricted to finished loads; already deduplicated."""
-    done = committed_scenarios(spark, warehouse)
+    done = committed_scenarios(spark, warehouse).withColumnRenamed(SCENARIO, "_done")
     tables = {}
     for name in TABLES:
         path = f"{warehouse}/{name}"
         if _exists(spark, path):
-            tables[name] = read_stored(spark, path, SCHEMAS[name]).join(done, SCENARIO, "left_semi")
+            tables[name] = read_stored(spark, path, SCHEMAS[name]).join(
+                done, F.col(SCENARIO).eqNullSafe(F.col("_done")), "left_semi"
+            )
         else:
             tables[name] = spark.createDataFrame([], SCHEMAS[name])
     return Warehouse(tables, clean=True)
@@ -190,6 +208,8 @@ def ingest(raw: Warehouse, warehouse: str) -> DataFrame:
     scenario) the rows read, loaded, quarantined and dropped.
     """
     spark = raw.table("dim_scenario").sparkSession
+    _mark(spark, warehouse, [], False, "overwrite")  # nothing counts as loaded while tables are rewritten
+    staging = f"{warehouse}/_staging-{uuid.uuid4().hex[:12]}"
     stats = []
     for name in TABLES:
         src = raw.table(name)
@@ -217,7 +237,7 @@ def ingest(raw: Warehouse, warehouse: str) -> DataFrame:
             lambda x: x.isNotNull(),
         )
         cols = SCHEMAS[name].fieldNames()
-        staged_path = f"{warehouse}/_staging/{name}"
+        staged_path = f"{staging}/{name}"
         tagged.select(*cols, rules.alias("_rules")).write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         clean = staged.where(F.size("_rules") == 0).select(*cols)
@@ -247,14 +267,14 @@ def ingest(raw: Warehouse, warehouse: str) -> DataFrame:
             )
             .withColumn("rows_dropped", F.col("rows_read") - F.col("rows_loaded") - F.col("rows_quarantined"))
         )
-    scenarios = read_stored(spark, f"{warehouse}/dim_scenario", SCHEMAS["dim_scenario"]).select(SCENARIO).distinct()
-    scenarios.withColumn("loaded_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))).write.mode(
-        "overwrite"
-    ).parquet(f"{warehouse}/{LOADS}")
     out = stats[0]
     for s in stats[1:]:
         out = out.unionByName(s)
-    return out
+    out.write.mode("overwrite").parquet(f"{warehouse}/{COUNTS}")
+    stored = read_stored(spark, f"{warehouse}/dim_scenario", SCHEMAS["dim_scenario"])
+    _mark(spark, warehouse, [r[0] for r in stored.select(SCENARIO).distinct().collect()], True)
+    remove_staged(spark, staging)
+    return spark.read.parquet(f"{warehouse}/{COUNTS}")
 
 
 # ------------------------------------------------------------------------ load
@@ -264,28 +284,24 @@ def load_run(run: Warehouse, warehouse: str, replace: bool = False) -> DataFrame
     """Append one run's nine tables to the warehouse, parents first.
 
     A scenario whose earlier load finished is refused unless ``replace`` is
-    set; then its partitions in all nine tables are replaced. The scenario is
-    recorded in ``_loads`` only after all nine tables are written, so a load
-    stopped midway is not visible and is simply redone on restart. Rows are
-    appended as given. Returns (scenario_id, status) with status 'loaded',
+    set; then its partitions in all nine tables are replaced. A scenario is visible
+    only while ``_loads`` says that its latest load finished, so a load or
+    replacement stopped midway is not visible and is simply redone on restart.
+    Rows are appended as given; those without a scenario are a load of their own. Returns (scenario_id, status) with status 'loaded',
     'replaced' or 'refused'.
     """
     spark = run.table("dim_scenario").sparkSession
     present = {r[0] for r in committed_scenarios(spark, warehouse).collect()}
-    ids = run.table("dim_scenario").select(SCENARIO)
-    for name in TABLES[1:]:
-        ids = ids.unionByName(run.table(name).select(SCENARIO))
-    scenarios = sorted(r[0] for r in ids.where(F.col(SCENARIO).isNotNull()).distinct().collect())
+    scenarios = run.scenarios()
     todo = [s for s in scenarios if replace or s not in present]
     status = [(s, "refused" if s not in todo else ("replaced" if s in present else "loaded")) for s in scenarios]
     if todo:
+        _mark(spark, warehouse, todo, False)
+        part = run.restrict(todo)
         for name in TABLES:
-            rows = run.table(name).where(F.col(SCENARIO).isin(todo))
-            write_scenarios(rows, f"{warehouse}/{name}", todo if replace else None)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        spark.createDataFrame([(s, now) for s in todo], _LOADS_SCHEMA).write.mode("append").parquet(
-            f"{warehouse}/{LOADS}"
-        )
+            # Also clears what an earlier load that was stopped midway left of these scenarios.
+            write_scenarios(part.table(name), f"{warehouse}/{name}", todo)
+        _mark(spark, warehouse, todo, True)
     return spark.createDataFrame(status, f"{SCENARIO} string, status string")
 
 
@@ -296,25 +312,23 @@ def merge_work_orders(spark: SparkSession, table_dir: str, delivery: DataFrame,
     """Merge a corrected delivery of work orders into a stored order table.
 
     Per (scenario, order) the latest delivery wins (created_at, NULL oldest;
-    then later release; then larger end time, NULL smallest); rows equal in
-    every column are one row. Only scenarios named in the delivery are
-    rewritten: they are merged into ``staging_dir`` first and then replace
+    then later release; then larger end time, NULL smallest). The first delivery
+    creates the table, so it never holds a key twice. Only scenarios named in the delivery are
+    rewritten (rows without a scenario count as one): they are merged into ``staging_dir`` first and then replace
     their partitions, so the table is never read and written at once.
     Applying the same delivery again changes nothing. Returns the stored table.
     """
     schema = SCHEMAS["fact_work_order"]
     delivery = delivery.select(*schema.fieldNames())
-    touched = delivery.select(SCENARIO).distinct()
+    touched = delivery.select(F.col(SCENARIO).alias("_touched")).distinct()
     if _exists(spark, table_dir):
-        current = read_stored(spark, table_dir, schema).join(touched, SCENARIO, "left_semi")
+        current = read_stored(spark, table_dir, schema).join(
+            touched, F.col(SCENARIO).eqNullSafe(F.col("_touched")), "left_semi"
+        )
         both = current.unionByName(delivery)
     else:
         both = delivery
-    merged = latest_per_key(
-        both.distinct(),
-        [SCENARIO, "work_order_id"],
-        order_winner_columns() + [F.col("created_at").asc_nulls_last()],
-    )
+    merged = latest_per_key(both, [SCENARIO, "work_order_id"], order_winner_columns())
     merged.write.mode("overwrite").partitionBy(SCENARIO).parquet(staging_dir)
     read_stored(spark, staging_dir, schema).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
@@ -325,22 +339,20 @@ def merge_work_orders(spark: SparkSession, table_dir: str, delivery: DataFrame,
 # --------------------------------------------------------- materialized views
 
 
-def refresh_views(wh: Warehouse, views_dir: str, scenarios: list[str] | None = None) -> DataFrame:
+def refresh_views(wh: Warehouse, views_dir: str, scenarios: list[str | None] | None = None) -> DataFrame:
     """Recompute and store the base views and the scenario summary for the given scenarios.
 
     Each view is stored partitioned by scenario; only the refreshed
     scenarios' partitions are replaced, so other scenarios keep their rows and
     a refresh stopped midway is completed by running it again. ``scenarios``
-    defaults to every scenario of dim_scenario. Returns (view_name,
+    defaults to every scenario that any table has rows of. Returns (view_name,
     scenario_id, row_count) of the stored views.
     """
     from fabkpi.plans import summary, views
 
     spark = wh.table("dim_scenario").sparkSession
     if scenarios is None:
-        scenarios = sorted(
-            r[0] for r in wh.table("dim_scenario").select(SCENARIO).where(F.col(SCENARIO).isNotNull()).distinct().collect()
-        )
+        scenarios = wh.scenarios()
     staged = f"{views_dir}/_rows-{uuid.uuid4().hex[:12]}"
     part = stage_rows(wh.restrict(scenarios), staged)
     built = {

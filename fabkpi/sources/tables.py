@@ -132,15 +132,33 @@ LINKS: tuple[tuple[str, str, str], ...] = (
 _PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
 
 
-def partition_dir(table_dir: str, value: str, column: str = SCENARIO) -> str:
+# How exported tables are written and read as CSV, so that every value comes back as it was:
+# times to the microsecond, NULL apart from empty text, and line breaks, quotes and spaces kept.
+# Only a text that is itself the NULL marker reads back as NULL.
+CSV_TEXT = {
+    "header": "true",
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def partition_dir(table_dir: str, value: str | None, column: str = SCENARIO) -> str:
     """Directory of one partition value, escaped the way Spark names it."""
+    if value is None:
+        return f"{table_dir.rstrip('/')}/{column}=__HIVE_DEFAULT_PARTITION__"
     escaped = "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPES else ch for ch in value)
     return f"{table_dir.rstrip('/')}/{column}={escaped}"
 
 
-def table_path(root: str, name: str, layout: str = "files") -> str:
-    """Where a table lives: ``root/name.parquet`` as delivered, ``root/name`` in a warehouse."""
-    return f"{root.rstrip('/')}/{name}.parquet" if layout == "files" else f"{root.rstrip('/')}/{name}"
+def table_path(root: str, name: str, layout: str = "files", fmt: str = "parquet") -> str:
+    """Where a table lives: ``root/name.<fmt>`` as delivered or exported, ``root/name`` in a warehouse."""
+    return f"{root.rstrip('/')}/{name}.{fmt}" if layout == "files" else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(
@@ -152,11 +170,10 @@ def read_table(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Typed scan of one table; a scenario filter reaches the scan (or prunes partitions)."""
-    reader = spark.read.schema(SCHEMAS[name])
+    reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
-        df = reader.option("header", True).option("nullValue", "NULL").csv(table_path(root, name, layout))
-    else:
-        df = reader.format(fmt).load(table_path(root, name, layout))
+        reader = reader.options(**CSV_TEXT)
+    df = reader.load(table_path(root, name, layout, fmt))
     df = df.select(*SCHEMAS[name].fieldNames())
     if scenario_id is not None:
         df = df.where(F.col(SCENARIO) == F.lit(scenario_id))
@@ -167,20 +184,20 @@ def order_winner_columns() -> list[Column]:
     """Sort order that puts the winning delivery of a work order first.
 
     Latest created_at wins (NULL oldest); ties go to the later release, then to
-    the larger end time (NULL smallest); the remaining columns only make the
-    choice total, so equal rows are interchangeable.
+    the larger end time and then the larger other values, in the order below
+    (NULL smallest), so that rows left tied are equal.
     """
     return [
         F.col("created_at").desc_nulls_last(),
         F.col("work_order_start_time").desc_nulls_last(),
         F.col("work_order_end_time").desc_nulls_last(),
-        F.col("priority").desc_nulls_last(),
         F.col("product_id").desc_nulls_last(),
         F.col("planned_quantity").desc_nulls_last(),
+        F.col("target_yield_rate").desc_nulls_last(),
         F.col("batch_size").desc_nulls_last(),
         F.col("start_date").desc_nulls_last(),
         F.col("due_date").desc_nulls_last(),
-        F.col("target_yield_rate").desc_nulls_last(),
+        F.col("priority").desc_nulls_last(),
     ]
 
 
@@ -237,6 +254,13 @@ class Warehouse:
             )
         return self._cache["orders"]
 
+    def scenarios(self) -> list[str | None]:
+        """Every scenario that any of the tables has rows of, None (rows without one) first."""
+        ids = self.raw[TABLES[0]].select(SCENARIO).distinct()
+        for name in TABLES[1:]:
+            ids = ids.unionByName(self.raw[name].select(SCENARIO).distinct())
+        return sorted((r[0] for r in ids.distinct().collect()), key=lambda s: (s is not None, s or ""))
+
     def only(self, scenario_id: str) -> "Warehouse":
         """The same bundle restricted to one scenario."""
         return Warehouse(
@@ -244,10 +268,12 @@ class Warehouse:
             clean=self.clean,
         )
 
-    def restrict(self, scenarios: list[str]) -> "Warehouse":
-        """The same bundle restricted to a list of scenarios."""
+    def restrict(self, scenarios: list[str | None]) -> "Warehouse":
+        """The same bundle restricted to a list of scenarios; None stands for rows without one."""
+        named = F.col(SCENARIO).isin([s for s in scenarios if s is not None])
+        wanted = named | F.col(SCENARIO).isNull() if None in scenarios else named
         return Warehouse(
-            {n: df.where(F.col(SCENARIO).isin(list(scenarios))) for n, df in self.raw.items()},
+            {n: df.where(wanted) for n, df in self.raw.items()},
             clean=self.clean,
         )
 

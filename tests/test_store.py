@@ -9,7 +9,7 @@ from plant_example import LOADED, replace, warehouse
 from pyspark.sql import functions as F
 
 from fabkpi.sources import files, store
-from fabkpi.sources.tables import SCHEMAS, TABLES, Warehouse
+from fabkpi.sources.tables import SCHEMAS, TABLES, Warehouse, read_table
 
 
 def counts(df):
@@ -30,6 +30,31 @@ def test_export_round_trip(spark, scratch):
     assert '"random_seed": 7' in "\n".join(r[0] for r in text)
 
 
+def test_exported_text_and_times_come_back_unchanged(spark, scratch):
+    # Made-up names with everything that CSV tends to change.
+    names = ["a\nb", 'say "x"', "back\\slash", "", None, " both ", "\u00a0", "c,d", "NULL", "e\r\nf", '"', "\\"]
+    time = dt.datetime(2026, 1, 2, 3, 4, 5, 678901)
+    rows = [("S1", name, i + 0.1, i, 0, None, time) for i, name in enumerate(names)]
+    table = spark.createDataFrame(rows, SCHEMAS["dim_scenario"])
+    files.export_table(table, os.path.join(scratch, "dim_scenario.csv"))
+    back = read_table(spark, scratch, "dim_scenario", fmt="csv")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))
+
+
+def test_rows_without_or_with_unlisted_scenario_are_loaded_and_refreshed(spark, scratch):
+    wh = warehouse(spark)
+    orders = wh.table("fact_work_order")
+    strays = [orders.where("work_order_id = 'W1'").withColumn("scenario_id", F.lit(s).cast("string")) for s in (None, "S9")]
+    wh.raw["fact_work_order"] = orders.unionByName(strays[0]).unionByName(strays[1])
+    loaded = os.path.join(scratch, "loaded")
+    status = {r[0]: r[1] for r in store.load_run(wh, loaded).collect()}
+    assert status[None] == "loaded" and status["S9"] == "loaded"
+    assert counts(store.table_counts(store.read_loaded(spark, loaded))) == counts(store.table_counts(wh))
+    assert set(r[1] for r in store.load_run(wh, loaded).collect()) == {"refused"}
+    views = {(r[0], r[1]): r[2] for r in store.refresh_views(wh, os.path.join(scratch, "views")).collect()}
+    assert views[("work_order_lifecycle", None)] == 1 and views[("work_order_lifecycle", "S9")] == 1
+
+
 def test_safe_run_id():
     assert files.safe_run_id("  my run: 2025/01/01.. ") == "my-run--2025-01-01"
 
@@ -76,7 +101,9 @@ def test_merge_is_idempotent(spark, scratch):
     wh = warehouse(spark)
     orders = wh.table("fact_work_order")
     table = os.path.join(scratch, "orders")
-    store.write_scenarios(orders.where("work_order_id <> 'W3'"), table)
+    earlier = orders.where("work_order_id <> 'W3'")
+    older = earlier.withColumn("created_at", F.lit(None).cast("timestamp_ntz")).withColumn("priority", F.lit(0))
+    store.merge_work_orders(spark, table, earlier.unionByName(older), os.path.join(scratch, "st0"))
     newer = orders.where("work_order_id in ('W1', 'W3')").withColumn("priority", F.lit(3)).withColumn(
         "created_at", F.lit(LOADED + dt.timedelta(days=1))
     )
