@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fabkpi.functions.columns import normalized_text, ratio
 from fabkpi.functions.quantiles import approx_nearest_rank, exact_percentiles
+from fabkpi.functions.running import running_sum
 from fabkpi.plans import views as V
 from fabkpi.sources.tables import SCENARIO, Warehouse
 
@@ -223,3 +224,47 @@ def approx_distinct_orders_per_machine(wh: Warehouse, rsd: float = 0.02) -> Data
 def approx_lead_time_quantiles(lead: DataFrame) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile lead time in days per scenario, from one sketch pass."""
     return approx_nearest_rank(lead, [SCENARIO], "lead_time_days", {"q50": 0.5, "q90": 0.9, "q99": 0.99})
+
+
+def failure_survival_curve(wh: Warehouse, bucket_seconds: int = 60) -> DataFrame:
+    """Kaplan-Meier estimate, per machine type, that a machine runs a given time without failing.
+
+    Each failure ends a run of ``usage_duration`` seconds. A finished step also ends a run, without
+    failure, which began with the step or with its last repair. Equal run times are counted first;
+    sums along the run times are then carried per bucket, so no task holds a whole machine type.
+    """
+    types = wh.dim("dim_machine").select(SCENARIO, "machine_id", "machine_type")
+    failures = wh.rows("fact_downtime_event")
+    step = [SCENARIO, "work_order_id", "process_route_id", "machine_id"]
+    spans = (
+        wh.rows("fact_production_event")
+        .where("process_start < process_end")
+        .groupBy(*step, "process_start", "process_end")
+        .agg(F.count("*").alias("runs"))
+    )
+    repairs = failures.select(*step, "failure_end")
+    inside = F.when(F.col("failure_end").between(F.col("process_start"), F.col("process_end")), F.col("failure_end"))
+    survived = (
+        spans.join(repairs, step, "left")
+        .groupBy(*step, "process_start", "process_end", "runs")
+        .agg((F.col("process_end") - F.coalesce(F.max(inside), "process_start")).alias("run_time"))
+        .select(SCENARIO, "machine_id", "run_time", F.lit(0).cast("bigint").alias("failures"), "runs")
+    )
+    one = F.lit(1).cast("bigint")
+    failed = failures.select(SCENARIO, "machine_id", F.col("usage_duration").alias("run_time"), one.alias("failures"), one.alias("runs"))
+    key = [SCENARIO, "machine_type"]
+    lengths = (
+        failed.unionByName(survived)
+        .where("run_time > 0")
+        .join(types, [SCENARIO, "machine_id"])
+        .groupBy(*key, "run_time")
+        .agg(F.sum("failures").alias("failures"), F.sum("runs").alias("runs"))
+    )
+    # Longest first, so that the running sum is the number of runs at least this long.
+    from_longest = lengths.withColumn("_before", -F.col("run_time"))
+    at_risk = running_sum(from_longest, key, ["_before"], "runs", "at_risk", F.floor(F.col("_before") / bucket_seconds))
+    # Where all runs at risk fail, the survival is zero, whose logarithm SQL leaves NULL.
+    kept = F.when(F.col("failures") == F.col("at_risk"), F.lit(float("-inf"))).otherwise(F.log1p(-F.col("failures") / F.col("at_risk")))
+    ended = at_risk.where("failures > 0").withColumn("_log", kept)
+    curve = running_sum(ended, key, ["run_time"], "_log", "_total", F.floor(F.col("run_time") / bucket_seconds))
+    return curve.select(*key, "run_time", "failures", "at_risk", F.exp("_total").alias("survival"))

@@ -351,3 +351,50 @@ def order_route_delay(wh: Warehouse) -> DataFrame:
             positive_ratio("queue_seconds", "lead_time_seconds").alias("queue_share"),
         )
     )
+
+
+# -------------------------------------------------------------------- event log
+
+#: Activities in the order in which they follow each other at equal times.
+ACTIVITIES = ("released", "repaired", "step_ended", "inspected", "step_started", "failed", "finished")
+
+
+def work_order_event_log(wh: Warehouse) -> DataFrame:
+    """Everything that happened to each work order, numbered in order of time.
+
+    Orders give their release and end, production rows their start and end, failures their start
+    and repair, and inspections their time. Events without a time are left out; those of orders
+    that the order table lacks stay.
+    """
+
+    def events(rows: DataFrame, source: str | None, times: dict[str, str]) -> DataFrame:
+        found = [F.struct(F.lit(a).alias("activity"), F.lit(ACTIVITIES.index(a)).alias("turn"), F.col(t).alias("event_time")) for a, t in times.items()]
+        machine, step, row = (F.col(c) if source else F.lit(None) for c in ("machine_id", "process_route_id", source or ""))
+        return rows.select(
+            SCENARIO,
+            "work_order_id",
+            machine.cast("bigint").alias("machine_id"),
+            step.cast("bigint").alias("process_route_id"),
+            row.cast("bigint").alias("source_id"),
+            F.inline(F.array(*found)),
+        )
+
+    log = (
+        events(wh.orders(), None, {"released": "work_order_start_time", "finished": "work_order_end_time"})
+        .unionByName(events(V.rows_by_order(wh, "fact_production_event"), "event_id", {"step_started": "process_start", "step_ended": "process_end"}))
+        .unionByName(events(V.rows_by_order(wh, "fact_downtime_event"), "downtime_id", {"failed": "failure_start", "repaired": "failure_end"}))
+        .unionByName(events(V.rows_by_order(wh, "fact_quality_event"), "quality_id", {"inspected": "event_time"}))
+        .where(F.col("event_time").isNotNull())
+    )
+    w = Window.partitionBy(SCENARIO, "work_order_id").orderBy("event_time", "turn", "source_id", "machine_id", "process_route_id")
+    return log.select(
+        SCENARIO,
+        "work_order_id",
+        F.row_number().over(w).cast("bigint").alias("position"),
+        "event_time",
+        "activity",
+        "machine_id",
+        "process_route_id",
+        "source_id",
+        (F.col("event_time") - F.lag("event_time").over(w)).alias("seconds_since_previous"),
+    )

@@ -237,3 +237,81 @@ FROM order_facts o
 JOIN w ON o.scenario_id = w.scenario_id AND o.work_order_id = w.work_order_id
 JOIN s ON o.scenario_id = s.scenario_id AND o.work_order_id = s.work_order_id"""
 
+
+
+WORK_ORDER_EVENT_LOG_SQL = """
+WITH o AS (
+  SELECT * FROM fact_work_order
+  QUALIFY row_number() OVER (PARTITION BY scenario_id, work_order_id ORDER BY created_at DESC NULLS LAST,
+    work_order_start_time DESC NULLS LAST, work_order_end_time DESC NULLS LAST) = 1),
+p AS (SELECT DISTINCT * FROM fact_production_event),
+d AS (SELECT DISTINCT * FROM fact_downtime_event),
+q AS (SELECT DISTINCT * FROM fact_quality_event),
+e(scenario_id, work_order_id, event_time, activity, turn, machine_id, process_route_id, source_id) AS (
+  SELECT scenario_id, work_order_id, work_order_start_time, 'released', 1, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT FROM o
+  UNION ALL SELECT scenario_id, work_order_id, work_order_end_time, 'finished', 7, NULL, NULL, NULL FROM o
+  UNION ALL SELECT scenario_id, work_order_id, process_start, 'step_started', 5, machine_id, process_route_id, event_id FROM p
+  UNION ALL SELECT scenario_id, work_order_id, process_end, 'step_ended', 3, machine_id, process_route_id, event_id FROM p
+  UNION ALL SELECT scenario_id, work_order_id, failure_start, 'failed', 6, machine_id, process_route_id, downtime_id FROM d
+  UNION ALL SELECT scenario_id, work_order_id, failure_end, 'repaired', 2, machine_id, process_route_id, downtime_id FROM d
+  UNION ALL SELECT scenario_id, work_order_id, event_time, 'inspected', 4, machine_id, process_route_id, quality_id FROM q)
+SELECT scenario_id, work_order_id, row_number() OVER w AS position, event_time, activity, machine_id, process_route_id,
+  source_id, event_time - lag(event_time) OVER w AS seconds_since_previous
+FROM e WHERE event_time IS NOT NULL
+WINDOW w AS (PARTITION BY scenario_id, work_order_id ORDER BY event_time, turn, source_id NULLS FIRST,
+  machine_id NULLS FIRST, process_route_id NULLS FIRST)"""
+
+SCRAP_CONTROL_CHART_SQL = """
+WITH r AS (
+  SELECT scenario_id, machine_id, DATE '2025-01-01' + CAST(floor(event_time / 86400) AS INTEGER) AS sim_date,
+    sum(units_scrapped) / sum(initial_quantity) AS scrap_rate
+  FROM (SELECT DISTINCT * FROM fact_quality_event)
+  WHERE event_time IS NOT NULL AND initial_quantity > 0 AND units_scrapped BETWEEN 0 AND initial_quantity
+  GROUP BY ALL),
+m AS (SELECT *, abs(scrap_rate - lag(scrap_rate) OVER (PARTITION BY scenario_id, machine_id ORDER BY sim_date)) AS step FROM r),
+c AS (SELECT scenario_id, machine_id, avg(scrap_rate) AS center, 2.66 * avg(step) AS margin FROM m GROUP BY ALL)
+SELECT scenario_id, machine_id, sim_date, scrap_rate, center,
+  CASE WHEN margin IS NOT NULL THEN greatest(0, center - margin) END AS lower_limit, center + margin AS upper_limit,
+  CASE WHEN scrap_rate > center + margin + 1e-9 THEN 'high'
+    WHEN margin IS NOT NULL AND scrap_rate < greatest(0, center - margin) - 1e-9 THEN 'low' ELSE 'none' END AS signal
+FROM r JOIN c USING (scenario_id, machine_id)"""
+
+CAPACITY_VS_DEMAND_SQL = """
+WITH o AS (
+  SELECT * FROM fact_work_order
+  QUALIFY row_number() OVER (PARTITION BY scenario_id, work_order_id ORDER BY created_at DESC NULLS LAST,
+    work_order_start_time DESC NULLS LAST, product_id DESC NULLS LAST) = 1),
+proc AS (SELECT DISTINCT scenario_id, process_id, product_id FROM dim_process),
+route AS (SELECT DISTINCT scenario_id, process_route_id, process_id, machine_type, step_cycle_time FROM dim_process_route),
+need AS (
+  SELECT o.scenario_id, machine_type, sum(step_cycle_time) AS work FROM o
+  JOIN proc USING (scenario_id, product_id) JOIN route USING (scenario_id, process_id) GROUP BY ALL),
+have AS (SELECT scenario_id, machine_type, count(DISTINCT machine_id) AS machines FROM dim_machine GROUP BY ALL),
+n AS (SELECT scenario_id, count(*) AS orders, max(work_order_start_time) AS last_release FROM o GROUP BY ALL),
+t AS (
+  SELECT scenario_id, machine_type, coalesce(machines, 0) AS machines, CAST(coalesce(work, 0) AS BIGINT) AS work_seconds,
+    86400.0::DOUBLE * coalesce(machines, 0) * coalesce(orders, 0) / nullif(coalesce(work, 0), 0) AS capacity_per_day,
+    86400.0::DOUBLE * orders / nullif(last_release, 0) AS demand_per_day
+  FROM have FULL JOIN need USING (scenario_id, machine_type) LEFT JOIN n USING (scenario_id))
+SELECT *, demand_per_day / nullif(capacity_per_day, 0) AS load,
+  coalesce(capacity_per_day = min(capacity_per_day) OVER (PARTITION BY scenario_id), false) AS is_ceiling
+FROM t"""
+
+FAILURE_SURVIVAL_CURVE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fact_downtime_event),
+p AS (SELECT row_number() OVER () AS n, * FROM (SELECT DISTINCT * FROM fact_production_event) WHERE process_start < process_end),
+m AS (SELECT scenario_id, machine_id, min(machine_type) AS machine_type FROM dim_machine GROUP BY ALL),
+done AS (
+  SELECT p.scenario_id, p.machine_id, any_value(p.process_end) - coalesce(max(d.failure_end), any_value(p.process_start)) AS run_time
+  FROM p LEFT JOIN d ON d.scenario_id = p.scenario_id AND d.work_order_id = p.work_order_id
+    AND d.process_route_id = p.process_route_id AND d.machine_id = p.machine_id
+    AND d.failure_end BETWEEN p.process_start AND p.process_end
+  GROUP BY p.n, p.scenario_id, p.machine_id),
+r AS (SELECT scenario_id, machine_id, run_time, 0 AS failed FROM done
+  UNION ALL SELECT scenario_id, machine_id, usage_duration, 1 FROM d),
+l AS (SELECT scenario_id, machine_type, run_time, sum(failed) AS failures, count(*) AS runs
+  FROM r JOIN m USING (scenario_id, machine_id) WHERE run_time > 0 GROUP BY ALL),
+a AS (SELECT *, sum(runs) OVER (PARTITION BY scenario_id, machine_type ORDER BY run_time DESC) AS at_risk FROM l)
+SELECT scenario_id, machine_type, run_time, CAST(failures AS BIGINT) AS failures, CAST(at_risk AS BIGINT) AS at_risk,
+  product(1 - failures / at_risk) OVER (PARTITION BY scenario_id, machine_type ORDER BY run_time) AS survival
+FROM a WHERE failures > 0"""

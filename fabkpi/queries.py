@@ -326,6 +326,36 @@ def machine_daily_utilization(spark: SparkSession, root: str) -> DataFrame:
     return flow.machine_daily_utilization(_wh(spark, root))
 
 
+def work_order_event_log(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import flow
+
+    return flow.work_order_event_log(_wh(spark, root))
+
+
+def capacity_vs_demand(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import machines
+
+    return machines.capacity_vs_demand(_wh(spark, root))
+
+
+def machine_oee_by_shift(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import machines
+
+    return machines.machine_oee_by_shift(_wh(spark, root))
+
+
+def scrap_control_chart(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import machines
+
+    return machines.scrap_control_chart(_wh(spark, root))
+
+
+def shifting_bottleneck(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import machines
+
+    return machines.shifting_bottleneck(_wh(spark, root))
+
+
 def generate_work_orders(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
     from fabkpi.operators.generate import generate_work_orders as generate
 
@@ -342,6 +372,12 @@ def weibull_failure_fit(spark: SparkSession, root: str) -> DataFrame:
     return fits.weibull_failure_fit(_wh(spark, root))
 
 
+def failure_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import fits
+
+    return fits.failure_survival_curve(_wh(spark, root))
+
+
 def repair_time_fit(spark: SparkSession, root: str) -> DataFrame:
     from fabkpi.operators import fits
 

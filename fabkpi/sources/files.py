@@ -76,7 +76,13 @@ def run_manifest(wh: Warehouse, compress: bool = False) -> DataFrame:
 
 
 def manifest_text(
-    rows: list, run_id: str, scenario_id: str, created: str, random_seed=None, run_specs: dict | None = None
+    rows: list,
+    run_id: str,
+    scenario_id: str,
+    created: str,
+    random_seed=None,
+    run_specs: dict | None = None,
+    scenario_name: str | None = None,
 ) -> str:
     """The manifest JSON of one scenario run from its manifest rows."""
     tables = {r["table_name"]: {"rows": int(r["row_count"]), "file": r["file_name"]} for r in rows}
@@ -84,6 +90,7 @@ def manifest_text(
         {
             "run_id": run_id,
             "scenario_id": scenario_id,
+            "scenario_name": scenario_name,
             "created_at": created,
             "run_specs": run_specs or {},
             "random_seed": random_seed,
@@ -113,7 +120,7 @@ def export_run(
     folder below ``folder``, so a table is scanned once however many
     scenarios it holds. Each scenario's run folder is then assembled in the
     staging folder (its tables, header-only files for tables without rows,
-    and ``manifest.json`` with the run ids, the UTC time, run specs, the seed
+    and ``manifest.json`` with the run id, the scenario's id and name, the UTC time, run specs, the seed
     under the key ``random_seed`` and, per table, its file name and row
     count) and moved into place with one rename, so a run folder is either
     absent or complete. A run folder that already exists is left as it is,
@@ -125,6 +132,7 @@ def export_run(
     suffix = ".csv.gz" if compress else ".csv"
     rows = run_manifest(wh, compress).collect()
     scenarios = sorted({r[SCENARIO] for r in rows})
+    names = dict(wh.dim("dim_scenario").select(SCENARIO, "scenario_name").collect())
     staging = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
     for name in TABLES:
         (
@@ -141,7 +149,7 @@ def export_run(
                 _move(spark, partition_dir(f"{staging}/_tables/{name}", s, _PART), f"{run_dir}/{name}{suffix}")
             else:
                 export_table(spark.createDataFrame([], SCHEMAS[name]), f"{run_dir}/{name}{suffix}", compress)
-        text = manifest_text([r for r in rows if r[SCENARIO] == s], run_id, s, created, random_seed, run_specs)
+        text = manifest_text([r for r in rows if r[SCENARIO] == s], run_id, s, created, random_seed, run_specs, names.get(s))
         fs, p = _fs(spark, f"{run_dir}/manifest.json")
         out = fs.create(p, False)
         out.write(bytearray(text.encode("utf-8")))

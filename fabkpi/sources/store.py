@@ -117,7 +117,8 @@ def remove_staged(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at the path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -134,7 +135,7 @@ def _mark(spark: SparkSession, warehouse: str, scenarios: list[str | None], fini
 def committed_scenarios(spark: SparkSession, warehouse: str) -> DataFrame:
     """Scenarios whose latest load finished (one row each, rows without a scenario under NULL)."""
     path = f"{warehouse}/{LOADS}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], _LOADS_SCHEMA).select(SCENARIO)
     marks = spark.read.schema(_LOADS_SCHEMA).parquet(path)
     latest = marks.groupBy(SCENARIO).agg(F.max_by("finished", "loaded_at").alias("_finished"))
@@ -147,7 +148,7 @@ def read_loaded(spark: SparkSession, warehouse: str) -> Warehouse:
     tables = {}
     for name in TABLES:
         path = f"{warehouse}/{name}"
-        if _exists(spark, path):
+        if path_exists(spark, path):
             tables[name] = read_stored(spark, path, SCHEMAS[name]).join(
                 done, F.col(SCENARIO).eqNullSafe(F.col("_done")), "left_semi"
             )
@@ -321,7 +322,7 @@ def merge_work_orders(spark: SparkSession, table_dir: str, delivery: DataFrame,
     schema = SCHEMAS["fact_work_order"]
     delivery = delivery.select(*schema.fieldNames())
     touched = delivery.select(F.col(SCENARIO).alias("_touched")).distinct()
-    if _exists(spark, table_dir):
+    if path_exists(spark, table_dir):
         current = read_stored(spark, table_dir, schema).join(
             touched, F.col(SCENARIO).eqNullSafe(F.col("_touched")), "left_semi"
         )
