@@ -2,13 +2,15 @@
 
 Each paragraph passes points for its length and commas to the containers above it. A container's
 points count less the more of its text lies in links. The best container and the siblings that
-belong to it are kept, and boilerplate inside them is left out.
+belong to it are kept, and boilerplate inside them is left out. Class names and ids that hint at
+boilerplate are weighed against the points below them, as wrappers of the main text have such names too.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +29,9 @@ VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embe
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split()
 )
-BOILERPLATE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head", "figcaption"}
+BOILERPLATE = {"nav", "footer", "aside", "button", "menu", "dialog", "figcaption"}
+#: Boilerplate unless most of the page lies inside.
+WRAPPERS = {"form"}
 WHOLE = {"article", "main"}
 #: Words in a class, id or role that mark boilerplate.
 MARKS = set(
@@ -35,23 +39,58 @@ MARKS = set(
     "sidebar menu navigation nav navbar breadcrumb breadcrumbs footer header masthead share sharing social related recommended "
     "newsletter subscribe comment comments disqus reply replies pagination pager widget".split()
 )
+#: Marks of text by readers, which can be longer than the text that it is about.
+REPLIES = {"comment", "comments", "disqus", "reply", "replies"}
 #: Open elements that a start tag ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BOUNDS = {"ul", "ol", "dl", "table", "article", "section", "div", "body"}
 
 
-def _boilerplate(tag: str, attributes: str, inside_whole: bool) -> bool:
-    if tag in BOILERPLATE or tag == "header" and not inside_whole:
-        return True
+def _mark(tag: str, attributes: str) -> str:
+    """The first name of an element that hints at boilerplate, or an empty text."""
+    if tag in WRAPPERS:
+        return tag
     if not attributes or tag in WHOLE or tag in ("body", "html"):
-        return False
-    return any(not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in NAMED.findall(attributes))
+        return ""
+    names = (name for value in NAMED.findall(attributes) for name in value.strip("\"'").lower().split())
+    return next((name for name in names if not MARKS.isdisjoint(re.split(r"[^a-z]+", name))), "")
+
+
+def _left_out(tags: list[str], parents: list[int], marks: list[str], worth: list[float]) -> list[bool]:
+    """Whether each element lies in marked boilerplate, from the points of the text directly in it.
+
+    A mark doesn't count where the elements of its name hold most of the points, or where an
+    article with a good part of them lies inside. Replies don't weigh against the text they are
+    about, and are kept only where there is hardly anything else.
+    """
+    held, depth, by_name = list(worth), [0] * len(tags), Counter()
+    for element in range(len(tags) - 1, 0, -1):  # children come after their parents
+        held[parents[element]] += held[element]
+    for element in range(1, len(tags)):
+        depth[element] = depth[parents[element]] + bool(marks[element])
+        if marks[element]:
+            by_name[marks[element], depth[element]] += held[element]
+    replies = {key for key, points in by_name.items() if points < 0.9 * held[0] and not REPLIES.isdisjoint(re.split(r"[^a-z]+", key[0]))}
+    in_replies, total = [False] * len(tags), held[0]
+    for element in range(1, len(tags)):
+        starts = bool(marks[element]) and (marks[element], depth[element]) in replies
+        in_replies[element] = in_replies[parents[element]] or starts
+        if starts and not in_replies[parents[element]]:
+            total -= held[element]
+    holds_article = [tag in WHOLE and points > 0 and points >= total / 4 for tag, points in zip(tags, held, strict=True)]
+    for element in range(len(tags) - 1, 0, -1):
+        holds_article[parents[element]] |= holds_article[element]
+    out = list(in_replies)
+    for element in range(1, len(tags)):
+        wraps = holds_article[element] or by_name[marks[element], depth[element]] > total / 2
+        out[element] |= out[parents[element]] or bool(marks[element]) and not wraps
+    return out
 
 
 def main_text(page: str) -> str:
     """The main text of one page, its blocks joined by a space. Empty where there is none."""
-    # Per element: tag, parent, whether it is boilerplate, and whether it lies in an article.
-    tags, parents, dropped, whole = ["html"], [-1], [False], [-1]
+    # Per element: tag, parent, whether it is boilerplate, its mark, and the article it lies in.
+    tags, parents, dropped, marks, whole = ["html"], [-1], [False], [""], [-1]
     open_elements, blocks = [0], []  # blocks: element, text, characters in links
     pieces: list[str] = []
     linked = links = 0
@@ -112,18 +151,26 @@ def main_text(page: str) -> str:
         tags.append(tag)
         parents.append(parent)
         whole.append(element if tag in WHOLE and whole[parent] < 0 else whole[parent])
-        dropped.append(dropped[parent] or _boilerplate(tag, attributes, whole[parent] >= 0))
+        dropped.append(dropped[parent] or tag in BOILERPLATE or tag == "header" and whole[parent] < 0)
+        marks.append(_mark(tag, attributes))
         open_elements.append(element)
     flush()
+    worths = [(1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link / len(text)) for _, text, link in blocks]
+    if any(marks):
+        own = [0.0] * len(tags)
+        for (element, _, _), worth in zip(blocks, worths, strict=True):
+            own[element] += worth
+        out = _left_out(tags, parents, marks, own)
+        worths = [worth for (element, _, _), worth in zip(blocks, worths, strict=True) if not out[element]]
+        blocks = [block for block in blocks if not out[block[0]]]
     if not blocks:
         return ""
 
     points, chars, in_links = [0.0] * len(tags), [0] * len(tags), [0] * len(tags)
-    for element, text, link in blocks:
+    for (element, text, link), worth in zip(blocks, worths, strict=True):
         chars[element] += len(text)
         in_links[element] += link
         container = parents[element] if tags[element] in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6") else element
-        worth = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link / len(text))
         share = 1.0
         while container >= 0 and share > 0.2:
             points[container] += worth * share

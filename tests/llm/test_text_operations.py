@@ -211,3 +211,18 @@ def test_page_text_is_the_article(spark):
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (None, "u", "<p"), (3, "u", "")], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
     assert got[1] == "Title & more First, with boldwords, and a line. Second one." and got[2] == got[3] == ""
+
+
+def test_marked_wrappers_keep_the_article():
+    story = "<p>First, a long story, told slowly.</p><p>Second, it goes on, and on.</p>"
+    text, aside = "First, a long story, told slowly. Second, it goes on, and on.", "<div class='sidebar'><p>Read more, here.</p></div>"
+    replies = "<div id='comments'>" + "<p>Great, great, great, really, great.</p>" * 4 + "</div>"
+    widgets = "".join(f"<div class='page-widget w{i}'><p>{part}" for i, part in enumerate(story.split("<p>")[1:])).replace("</p>", "</p></div>")
+    for page in (
+        f"<div class='content has-sidebar'><article>{story}</article>{aside}</div>{replies}",
+        f"<div class='content has-sidebar'><div>{story}</div>{aside}</div>{replies}",
+        f"<form id='page'><div>{story}</div>{aside}</form>",
+        f"<div>{widgets}</div>{aside}",
+        f"<div>{story}</div>{replies}",
+    ):
+        assert main_text.main_text(f"<html><head><title>T</title><body>{page}</body></html>") == text
