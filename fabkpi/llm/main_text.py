@@ -29,10 +29,12 @@ VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embe
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split()
 )
-BOILERPLATE = {"nav", "footer", "aside", "button", "menu", "dialog", "figcaption"}
+BOILERPLATE = {"nav", "footer", "aside", "button", "menu", "dialog"}
 #: Boilerplate unless most of the page lies inside.
 WRAPPERS = {"form"}
 WHOLE = {"article", "main"}
+#: Elements that belong to the text beside them, however short they are.
+TEXTUAL = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "figure", "ul", "ol", "dl", "table"}
 #: Words in a class, id or role that mark boilerplate.
 MARKS = set(
     "ad ads advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice popup modal "
@@ -189,7 +191,7 @@ def main_text(page: str) -> str:
         if parents[element] == parents[best] and chars[element]:
             density = in_links[element] / chars[element]
             alike = points[element] >= max(3.0, 0.2 * points[best])
-            if alike or tags[element] == "p" and chars[element] > 80 and density < 0.25:
+            if alike or tags[element] in TEXTUAL and density < 0.25:
                 kept.add(element)
     inside = [False] * len(tags)
     for element in range(len(tags)):

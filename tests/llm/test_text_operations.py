@@ -226,3 +226,10 @@ def test_marked_wrappers_keep_the_article():
         f"<div>{story}</div>{replies}",
     ):
         assert main_text.main_text(f"<html><head><title>T</title><body>{page}</body></html>") == text
+
+
+def test_short_parts_beside_the_best_container_stay():
+    story = "".join(f"<p>Part {n}, told slowly, and at length, with commas.</p>" for n in range(9))
+    page = f"<body><div><h1>Title</h1><p>Short intro.</p><p><a href=/>Home</a></p><div>{story}<figure><img><figcaption>A hill.</figcaption></figure></div></div></body>"
+    text = main_text.main_text(page)
+    assert text.startswith("Title Short intro. Part 0") and text.endswith("A hill.")
