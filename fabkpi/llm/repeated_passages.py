@@ -21,7 +21,8 @@ from fabkpi.session import scratch_path
 #: White space that ends a sentence: after closing punctuation, at a line break, or before a
 #: capitalised word, as where pasted text begins in mid-sentence.
 BORDER = re.compile(r"\s+(?:(?<=\n)|(?<=[.!?…。！？]\s)|(?<=[.!?…。！？]\s\s)|(?<=[^A-Z]\s)(?=[A-ZÀ-Þ][a-zß-ÿ]))")
-MIN_SENTENCES, MIN_WORDS, LONG_SENTENCE = 2, 25, 25
+#: With fewer words, passages pasted in mid-sentence are found hardly more often, and common lines fall.
+MIN_SENTENCES, MIN_WORDS, LONG_SENTENCE = 2, 15, 15
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -33,24 +34,32 @@ def sentence_bounds(text: str) -> list[int]:
 def runs(text: str, sentences: int, words: int, long_sentence: int) -> list[tuple[int, int, int]]:
     """(hash, first sentence, number of sentences) of each run.
 
-    At each sentence starts the shortest run that has `sentences` sentences and `words` words.
+    At each sentence starts the shortest run that has `sentences` sentences and `words` words, and
+    at each one ends the shortest such run, so the runs inside a passage reach both of its ends.
     A sentence of `long_sentence` words is also a run of its own. Case and spacing don't count.
     """
     bounds = sentence_bounds(text)
     parts = [text[a:b].lower().split() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     lines = [" ".join(part).encode("utf-8") for part in parts]
-    sizes, found, digest = [len(part) for part in parts], [], xxhash.xxh64_intdigest
+    sizes, digest = [len(part) for part in parts], xxhash.xxh64_intdigest
+    spans = {(start, start + 1) for start, size in enumerate(sizes) if size >= long_sentence}
     end = total = 0
     for start, size in enumerate(sizes):
         while end < len(sizes) and (end - start < sentences or total < words):
             total += sizes[end]
             end += 1
         if size and end - start >= sentences and total >= words:
-            found.append((digest(b"\n".join(lines[start:end])), start, end - start))
-        if size >= long_sentence:
-            found.append((digest(lines[start]), start, 1))
+            spans.add((start, end))
         total -= size
-    return found
+    start = total = 0
+    for end, size in enumerate(sizes, 1):
+        total += size
+        while end - start > sentences and total - sizes[start] >= words:
+            total -= sizes[start]
+            start += 1
+        if size and end - start >= sentences and total >= words:
+            spans.add((start, end))
+    return [(digest(b"\n".join(lines[start:end])), start, end - start) for start, end in sorted(spans)]
 
 
 def remove_repeats(

@@ -233,3 +233,11 @@ def test_short_parts_beside_the_best_container_stay():
     page = f"<body><div><h1>Title</h1><p>Short intro.</p><p><a href=/>Home</a></p><div>{story}<figure><img><figcaption>A hill.</figcaption></figure></div></div></body>"
     text = main_text.main_text(page)
     assert text.startswith("Title Short intro. Part 0") and text.endswith("A hill.")
+
+
+def test_repeated_passages_go_up_to_their_ends(spark):
+    long, short = (" ".join(f"{kind}{i}" for i in range(n)) + "." for kind, n in (("a", 30), ("b", 24)))
+    passage = " ".join(f"Part {n} has {WORDS[n]} and {WORDS[n + 4]}." for n in range(9))
+    rows = [(1, f"{long} {short} {passage}"), (2, f"Before it came {long} {short} Other words follow."), (3, f"Quite new. {passage} And it goes on. With more.")]
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: f"Before it came {long} Other words follow.", 3: "Quite new. And it goes on. With more."}
