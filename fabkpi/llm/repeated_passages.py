@@ -21,16 +21,36 @@ from fabkpi.session import scratch_path
 #: White space that ends a sentence: after closing punctuation, at a line break, or before a
 #: capitalised word, as where pasted text begins in mid-sentence.
 BORDER = re.compile(r"\s+(?:(?<=\n)|(?<=[.!?…。！？]\s)|(?<=[.!?…。！？]\s\s)|(?<=[^A-Z]\s)(?=[A-ZÀ-Þ][a-zß-ÿ]))")
+#: Marks that end a sentence without white space, but for closing quotes and brackets after them.
+FULL_STOPS = "。！？｡．"
+_NEXT = rf"(?![\s{FULL_STOPS}」』”’）】]|\Z)"
+#: Thai, Lao, Tibetan, Burmese and Khmer put white space between phrases, not words.
+_PHRASED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff"
+PHRASE_BORDER = rf"(?<=[{_PHRASED}])\s+"
+FULL_STOP_BORDER = rf"(?<=[{FULL_STOPS}]){_NEXT}|(?<=[{FULL_STOPS}][」』”’）】]){_NEXT}"
+UNSPACED_BORDER = re.compile(f"{PHRASE_BORDER}|{FULL_STOP_BORDER}|{BORDER.pattern}")
+#: Characters of scripts without spaces between words, and how many of them count as a word.
+UNSPACED = [(re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"), 2), (re.compile(f"[{_PHRASED}]"), 4)]
+ANY_UNSPACED = re.compile("|".join(script.pattern for script, _ in UNSPACED))
 #: With fewer words, passages pasted in mid-sentence are found hardly more often, and common lines fall.
 MIN_SENTENCES, MIN_WORDS, LONG_SENTENCE = 2, 15, 15
 
 
 def sentence_bounds(text: str) -> list[int]:
     """Where sentences begin, and the end of the text. White space belongs to the sentence before it."""
-    bounds = [0, *(border.end() for border in BORDER.finditer(text))]
+    borders = BORDER if text.isascii() or not ANY_UNSPACED.search(text) else UNSPACED_BORDER
+    bounds = [0, *(border.end() for border in borders.finditer(text))]
     return bounds if bounds[-1] == len(text) and len(bounds) > 1 else [*bounds, len(text)]
 
 
+def _size(part: list[str]) -> int:
+    """Words of a sentence. Where a script has no spaces between words, its characters are counted."""
+    line = "".join(part)
+    if line.isascii():
+        return len(part)
+    return max(len(part), sum(len(script.findall(line)) // chars for script, chars in UNSPACED))
+
+
 def runs(text: str, sentences: int, words: int, long_sentence: int) -> list[tuple[int, int, int]]:
     """(hash, first sentence, number of sentences) of each run.
 
@@ -41,7 +61,7 @@ def runs(text: str, sentences: int, words: int, long_sentence: int) -> list[tupl
     bounds = sentence_bounds(text)
     parts = [text[a:b].lower().split() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     lines = [" ".join(part).encode("utf-8") for part in parts]
-    sizes, digest = [len(part) for part in parts], xxhash.xxh64_intdigest
+    sizes, digest = [_size(part) for part in parts], xxhash.xxh64_intdigest
     spans = {(start, start + 1) for start, size in enumerate(sizes) if size >= long_sentence}
     end = total = 0
     for start, size in enumerate(sizes):

@@ -241,3 +241,14 @@ def test_repeated_passages_go_up_to_their_ends(spark):
     rows = [(1, f"{long} {short} {passage}"), (2, f"Before it came {long} {short} Other words follow."), (3, f"Quite new. {passage} And it goes on. With more.")]
     got = {r.doc_id: r.text for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: rows[0][1], 2: f"Before it came {long} Other words follow.", 3: "Quite new. And it goes on. With more."}
+
+
+def test_repeated_passages_in_scripts_without_spaces(spark):
+    # Made-up strings of letters, not real sentences.
+    r = np.random.default_rng(6)
+    word = lambda first, n: "".join(chr(first + i) for i in r.integers(0, 40, n))
+    chinese = "".join(word(0x4E00, 20) + "。" for _ in range(8))
+    thai = " ".join(word(0x0E01, 40) for _ in range(8))
+    rows = [(1, f"{chinese}{word(0x4E00, 9)}。"), (2, f"{word(0x5E00, 9)}。{chinese}{word(0x5E00, 9)}。"), (3, thai), (4, f"{word(0x0E01, 30)} {thai} {word(0x0E01, 30)}")]
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: rows[1][1].replace(chinese, ""), 3: thai, 4: rows[3][1].replace(thai + " ", "")}
