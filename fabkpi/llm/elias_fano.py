@@ -7,7 +7,7 @@ import tempfile
 import numpy as np
 
 #: Bits of a key that name the successor; those above name its context.
-SUCCESSOR_BITS = 32
+SUCCESSOR_BITS = 28
 #: Steps of a stored code per doubling of a count.
 CODE_STEPS = 1024
 

@@ -83,7 +83,7 @@ class Grams:
                 before[back:] = np.where(place[back:] >= back, word[:-back], before[back:])
                 context = _mix(context + before)
             bits = np.uint64(SUCCESSOR_BITS)
-            keys, self.number = np.unique(((context >> np.uint64(40)) << bits) | (word >> (np.uint64(64) - bits)), return_inverse=True)
+            keys, self.number = np.unique(((context >> bits) << bits) | (word >> (np.uint64(64) - bits)), return_inverse=True)
         context = keys >> np.uint64(SUCCESSOR_BITS)
         shard = (_mix(context * np.uint64(SPREAD) + keys % np.uint64(SPREAD)) >> np.uint64(32)) % np.uint64(shards)
         by_shard = np.argsort(shard, kind="stable")

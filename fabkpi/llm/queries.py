@@ -33,9 +33,9 @@ def tokenizer_path() -> str:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Log-probability of every document under an n-gram model that leaves out each seventh id bucket."""
+    """Log-probability of every document under a trigram model that leaves out each seventh id bucket."""
     held_out = id_bucket("doc_id", 7) == 2
-    return ngram_model.score_documents(_table(spark, root, "documents"), held_out)
+    return ngram_model.score_documents(_table(spark, root, "documents"), held_out, order=3)
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fabkpi.llm import benchmark_overlap, chat_format, main_text, near_copies, ngram_model, quality_rules, repeated_passages, toxicity, url_filter, word_pieces
+from fabkpi.llm import benchmark_overlap, chat_format, main_text, near_copies, ngram_model, quality_rules, queries, repeated_passages, toxicity, url_filter, word_pieces
 from fabkpi.llm.components import connected_components
 from fabkpi.llm.elias_fano import EliasFano
 from fabkpi.llm.text import id_bucket
@@ -252,3 +252,23 @@ def test_repeated_passages_in_scripts_without_spaces(spark):
     rows = [(1, f"{chinese}{word(0x4E00, 9)}。"), (2, f"{word(0x5E00, 9)}。{chinese}{word(0x5E00, 9)}。"), (3, thai), (4, f"{word(0x0E01, 30)} {thai} {word(0x0E01, 30)}")]
     got = {r.doc_id: r.text for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: rows[0][1], 2: rows[1][1].replace(chinese, ""), 3: thai, 4: rows[3][1].replace(thai + " ", "")}
+
+
+def test_language_model_sees_two_previous_words(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    held = lambda i: zlib.crc32(("" if i is None else str(i)).encode()) % 7 == 2
+    texts = [(i, [b"", b"", *(text or "").encode().lower().split(), b""]) for i, text, _ in ROWS]
+    grams = [Counter(tuple(w[k - n : k + 1]) for i, w in texts if not held(i) for k in range(2, len(w))) for n in range(3)]
+    n, prior, starts = grams[0].total(), ngram_model.PRIOR_TOKENS, sum(not held(i) for i, _ in texts)
+    expected = {}
+    for i, w in texts:
+        score = 0.0
+        for k in range(2, len(w)):
+            chance = (grams[0][(w[k],)] + 1) / (n + len(grams[0]) + 1)
+            for m in (1, 2):
+                context = starts if k == 2 else grams[m - 1][tuple(w[k - m : k])]
+                chance = (grams[m][tuple(w[k - m : k + 1])] + prior * chance) / (context + prior)
+            score += math.log10(chance)
+        expected[i] = score
+    got = queries.language_model_scores(spark, scratch).collect()
+    assert len(got) == len(ROWS) and {r.doc_id: r.score for r in got} == pytest.approx(expected, rel=1e-3)
