@@ -32,9 +32,10 @@ class Settings:
 
     positives: int = 4_000
     unlabelled: int = 8_000
-    terms: int = 2_000
+    terms: int = 20_000
     least_count: int = 4
-    least_share: float = 0.03
+    #: Least likelihood ratio statistic, exceeded by chance once in 10,000 terms.
+    least_evidence: float = 15.1
     least_lift: float = 5.0
     steps: int = 400
     rate: float = 0.05
@@ -136,8 +137,11 @@ def train(
         F.sum(F.col("n") * F.col("positive")).alias("p"), F.sum(F.col("n") * (1 - F.col("positive"))).alias("u")
     )
     share, lift = F.col("p") / n_positive, (F.col("p") / n_positive) / ((F.col("u") + 1) / (n_others + 1))
-    least = max(settings.least_count, settings.least_share * n_positive)
-    useful = seen.where((F.col("p") >= least) & (lift >= min(settings.least_lift, 0.5 / prior)))
+    # Against the same rate on both sides. A rare term counts too, as in a language with few examples.
+    rate = (F.col("p") + F.col("u")) / (n_positive + n_others)
+    gain = lambda n, size: F.when(n > 0, n * F.log(n / (size * rate))).otherwise(0.0)
+    evidence = 2 * (gain(F.col("p"), n_positive) + gain(F.col("u"), n_others))
+    useful = seen.where((F.col("p") >= settings.least_count) & (evidence >= settings.least_evidence) & (lift >= min(settings.least_lift, 0.5 / prior)))
     names = [row["term"] for row in useful.orderBy((share * F.log(lift)).desc(), "term").limit(settings.terms).collect()]
     numbers = {name: i for i, name in enumerate(names)}
 

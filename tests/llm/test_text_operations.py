@@ -272,3 +272,12 @@ def test_language_model_sees_two_previous_words(spark, docs, scratch):
         expected[i] = score
     got = queries.language_model_scores(spark, scratch).collect()
     assert len(got) == len(ROWS) and {r.doc_id: r.score for r in got} == pytest.approx(expected, rel=1e-3)
+
+
+def test_rare_toxic_words_are_learnt(spark):
+    # Made-up insults: one kind stands in 2.5 percent of the toxic examples.
+    insult = lambda i: " grobian grobian" if i % 400 == 0 else " vile fool" if i % 10 == 0 else ""
+    docs = spark.createDataFrame([(i, _text(i, 30) + insult(i)) for i in range(4000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(4000)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, F.lit(True))
+    assert any(term.startswith("grobian") and weight > 0 for term, weight in model.items())
