@@ -154,9 +154,22 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     )
 
 
+def turns_of_rows(rows: DataFrame) -> DataFrame:
+    """`canonical_turns` of the records that `gather_turns` makes, for conversations of any length.
+
+    The fingerprint comes from the field names alone and the turns from the columns, as JSON
+    readers refuse long texts and large records.
+    """
+    shape = F.struct(F.array(F.struct(F.lit("").alias("role"), F.lit("").alias("content"))).alias("messages"))
+    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    grouped = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    fits = F.xxhash64(field_paths(F.to_json(shape))) == F.xxhash64(F.lit(LAYOUTS["messages"][0]))
+    return grouped.select("conv_id", F.when(fits, F.lit("messages")).alias("layout"), F.transform("turns", lambda t: t.dropFields("turn")).alias("turns"))
+
+
 def conversation_digests(rows: DataFrame) -> DataFrame:
     """Format every conversation and describe what reads back from the output, per conv_id."""
-    out = render(canonical_turns(gather_turns(rows))).select(
+    out = render(turns_of_rows(rows)).select(
         "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), masked_text(F.col("segments")).alias("loss")
     )
     said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))

@@ -281,3 +281,11 @@ def test_rare_toxic_words_are_learnt(spark):
     labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(4000)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels, F.lit(True))
     assert any(term.startswith("grobian") and weight > 0 for term, weight in model.items())
+
+
+def test_long_conversations_keep_their_turns(spark):
+    # Made-up chat turns; one text is longer than JSON readers take.
+    rows = spark.createDataFrame([(1, 0, "user", "q"), (1, 1, "assistant", "a"), (2, 0, "user", "q")], "conv_id long, turn long, role string, text string")
+    rows = rows.withColumn("text", F.when(F.col("role") == "assistant", F.repeat("text", F.lit(21_000_000))).otherwise(F.col("text")))
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat_format.conversation_digests(rows).collect()}
+    assert got == {1: (2, 21_000_000), 2: (1, 0)}
