@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabkpi.llm import benchmark_overlap, main_text, near_copies, ngram_model, quality_rules, repeated_passages, toxicity, url_filter, word_pieces
+from fabkpi.llm import benchmark_overlap, main_text, near_copies, neighbour_graph, ngram_model, quality_rules, repeated_passages, toxicity, url_filter, whitening, word_pieces
 from fabkpi.llm.text import id_bucket
 
 #: Host, path and verdict of the URL rules.
@@ -105,3 +105,13 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def passage_removals(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that an earlier document, or an earlier place in it, already has."""
     return repeated_passages.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    return neighbour_graph.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding."""
+    return whitening.whiten(_table(spark, root, "embeddings"), components=16)
