@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabkpi.llm import benchmark_overlap, main_text, near_copies, neighbour_graph, ngram_model, quality_rules, repeated_passages, toxicity, url_filter, whitening, word_pieces
+from fabkpi.llm import benchmark_overlap, main_text, near_copies, neighbour_graph, ngram_model, prefix_trie, quality_rules, repeated_passages, toxicity, url_filter, whitening, word_pieces
 from fabkpi.llm.text import id_bucket
 
 #: Host, path and verdict of the URL rules.
@@ -115,3 +115,11 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The first sixteen whitened components of every embedding."""
     return whitening.whiten(_table(spark, root, "embeddings"), components=16)
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Shared beginnings of all conversations, each begun with up to eight turns of the first one of its block of five."""
+    rows = _table(spark, root, "conversations")
+    skip = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9
+    plans = rows.select("conv_id").distinct().select("conv_id", (F.col("conv_id") - F.col("conv_id") % 5).alias("base_id"), skip.alias("skip"))
+    return prefix_trie.shared_prefixes(rows, plans).withColumnRenamed("saved_bytes", "saved_tokens")
