@@ -67,8 +67,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how many tokens it has, and digests of its token ids and of the decoded text."""
-    encoded = word_pieces.encode_documents(_table(spark, root, "documents"), tokenizer_path())
-    return word_pieces.decode_documents(encoded, tokenizer_path()).select(
+    return word_pieces.encode_documents(_table(spark, root, "documents"), tokenizer_path()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fabkpi.llm.text import text_or_empty
 
 END = "</w>"
-#: Encoded chunks of text that a task remembers, characters it encodes together, and rows it decodes together.
-CACHED_CHUNKS = 200_000
-SLICE_CHARS = 1_000_000
+#: Chunks of text that a task remembers, characters it encodes together, and rows it decodes together.
+KEPT_CHUNKS = 400_000
+SLICE_CHARS = 3_000_000
 SLICE_ROWS = 500
 NEVER = 1 << 60
 
@@ -128,44 +130,43 @@ class WordEncoder:
             if met and met[0] < x_until and met[0] <= y_until:
                 return False
 
-    def _last(self, text: bytes, end: int, last: list[int], tokens: dict[bytes, int]) -> int:
-        """The last token of the encoding of text[:end], given those of all shorter prefixes.
-
-        Exactly one token fits. Short ones come first, as they fit most often.
-        """
-        pairs, alone = self.pairs, self.alone
-        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-            token = tokens.get(text[start:end])
-            if token is None:
-                continue
-            if start:
-                before = last[start]
-                fits = pairs.get((before, token))
-                if fits is None:
-                    fits = self.stays_apart(before, token)
-                if not fits:
-                    continue
-            if alone.get(token) or self.stands(token):
-                return token
-        raise ValueError(f"no token of the vocabulary ends {text[:end]!r}")
-
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Token ids of each distinct word.
 
-        Sorted words visit their trie depth-first, and `last` holds the tokens along the current path.
+        Sorted words visit their trie depth-first, and `last` holds the last token of each prefix along
+        the current path. Exactly one token fits the tokens before it. Short ones come first, as they fit most often.
         """
         found, last, before = {}, [0], b""
+        pairs, alone, longest, size = self.pairs, self.alone, self.longest, self.size
         for raw, word in sorted((word.encode(), word) for word in set(words)):
-            shared, most = 0, min(len(raw) - 1, len(before), len(last) - 1)
+            length = len(raw)
+            shared, most = 0, min(length - 1, len(before), len(last) - 1)
             while shared < most and raw[shared] == before[shared]:
                 shared += 1
             del last[shared + 1 :]
-            for end in range(shared + 1, len(raw)):
-                last.append(self._last(raw, end, last, self.inner))
-            token, at, ids = self._last(raw, len(raw), last, self.final), len(raw), []
+            tokens = self.inner
+            for end in range(shared + 1, length + 1):
+                if end == length:
+                    tokens = self.final
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
+                    token = tokens.get(raw[start:end])
+                    if token is None:
+                        continue
+                    if start:
+                        fits = pairs.get((last[start], token))
+                        if fits is None:
+                            fits = self.stays_apart(last[start], token)
+                        if not fits:
+                            continue
+                    if alone.get(token) or self.stands(token):
+                        break
+                else:
+                    raise ValueError(f"no token of the vocabulary ends {raw[:end]!r}")
+                last.append(token)
+            token, at, ids = last.pop(), length, []
             while True:
                 ids.append(token)
-                at -= self.size[token]
+                at -= size[token]
                 if not at:
                     break
                 token = last[at]
@@ -187,24 +188,43 @@ class WordEncoder:
             return [c for c in regex.split(r"\p{White_Space}+", text) if c]
         return text.split()
 
-    def encode_texts(self, texts: list[str], known: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, and where each text begins. `known`: chunks encoded before."""
-        split = [self.chunks(text) for text in texts]
-        new = set().union(*split).difference(known)
-        if len(known) + len(new) > CACHED_CHUNKS:
-            known.clear()
-            new = set().union(*split)
-        marks = {text.upper(): [token] for text, token in self.special.items()}
-        pieces = {chunk: self.pieces.findall(chunk) for chunk in new if chunk not in marks}
-        words = self.encode_words(word for found in pieces.values() for word in found)
-        known.update({chunk: [i for word in found for i in words[word]] for chunk, found in pieces.items()})
-        known.update(marks)
-        ids, begins = [], [0]
-        for chunks in split:
-            for chunk in chunks:
-                ids += known[chunk]
-            begins.append(len(ids))
-        return np.array(ids, dtype=np.int32), np.array(begins, dtype=np.int32)
+
+class ChunkStore:
+    """The distinct chunks of the texts met so far, each encoded and decoded once."""
+
+    def __init__(self, encoder: WordEncoder):
+        self.encoder, self.strings = encoder, pa.array(encoder.strings, pa.string())
+        self.marks = {text.upper(): [token] for text, token in encoder.special.items()}
+        self.clear()
+
+    def clear(self) -> None:
+        self.number = defaultdict(count().__next__)
+        self.ids, self.decoded = pa.array([], pa.list_(pa.int32())), pa.array([], pa.string())
+
+    def _add(self, chunks: list[str]) -> None:
+        pieces = [self.marks.get(chunk) or self.encoder.pieces.findall(chunk) for chunk in chunks]
+        words = self.encoder.encode_words(word for found in pieces for word in found if isinstance(word, str))
+        ids = pa.array([[i for x in found for i in (words[x] if isinstance(x, str) else (x,))] for found in pieces], pa.list_(pa.int32()))
+        self.ids = pa.concat_arrays([self.ids, ids])
+        self.decoded = pa.concat_arrays([self.decoded, joined(ids.offsets, self.strings.take(ids.flatten()))])
+
+    def encode(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
+        """The ids of each text, and the text that they decode to."""
+        if len(self.number) > KEPT_CHUNKS:
+            self.clear()
+        known, numbers, begins = len(self.number), [], [0]
+        for text in texts:
+            numbers += map(self.number.__getitem__, self.encoder.chunks(text))
+            begins.append(len(numbers))
+        self._add(list(islice(self.number, known, None)))
+        at = pa.array(numbers, pa.int32())
+        ids = self.ids.take(at)
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(begins)), ids.values), joined(pa.array(begins), self.decoded.take(at))
+
+
+def joined(begins: pa.Array, strings: pa.Array) -> pa.Array:
+    """The strings of each list, joined by spaces, as the tokenizer file has no decoder."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(begins.cast(pa.int64()), strings), " ").cast(pa.string())
 
 
 def _shipped(docs: DataFrame, path: str) -> str:
@@ -214,7 +234,7 @@ def _shipped(docs: DataFrame, path: str) -> str:
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of `docs`: its id and `ids`, the token ids of the whole text.
+    """One row per row of `docs`: its id, `ids`, the token ids of the whole text, and `decoded`, the text that these stand for.
 
     `tokenizer` is the path of a tokenizer file on the driver. Null and empty texts have no ids.
     Rows repeat as they do in `docs`, null ids stay, and other columns are left out.
@@ -222,7 +242,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     name = _shipped(docs, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = WordEncoder(SparkFiles.get(name)), {}
+        store = ChunkStore(WordEncoder(SparkFiles.get(name)))
         for batch in batches:
             start, sizes = 0, pc.utf8_length(batch.column(1)).to_pylist()
             while start < len(sizes):
@@ -230,19 +250,19 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
                 while end < len(sizes) and (end == start or chars + sizes[end] <= SLICE_CHARS):
                     chars += sizes[end]
                     end += 1
-                ids, begins = encoder.encode_texts(batch.column(1).slice(start, end - start).to_pylist(), known)
-                column = pa.ListArray.from_arrays(pa.array(begins), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), column], names=["id", "ids"])
+                ids, decoded = store.encode(batch.column(1).slice(start, end - start).to_pylist())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), ids, decoded], names=["id", "ids", "decoded"])
                 start = end
 
     source = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
+    return source.mapInArrow(encode, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_column)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """`encoded` with `decoded`: its tokens' texts joined by spaces, as the tokenizer file has no decoder."""
-    name, schema = _shipped(encoded, tokenizer), encoded.schema
+    """`encoded` with `decoded`, the text of its `ids`. Null ids decode to null."""
+    name = _shipped(encoded, tokenizer)
+    fields = [field for field in encoded.schema.fields if field.name != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(name), encoding="utf-8") as file:
@@ -251,9 +271,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
             for start in range(0, whole.num_rows, SLICE_ROWS):
                 batch = whole.slice(start, SLICE_ROWS)
                 ids = batch.column("ids")
-                begins = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
-                pieces = pa.LargeListArray.from_arrays(pa.array(begins, pa.int64()), strings.take(ids.flatten()))
-                text = pc.binary_join(pieces, " ").cast(pa.string())
+                begins = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+                text = joined(pa.array(begins), strings.take(ids.flatten()))
+                text = pc.if_else(ids.is_valid(), text, pa.scalar(None, pa.string()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, text], names=[*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decode, StructType([*schema.fields, StructField("decoded", StringType())]))
+    return encoded.select(*(field.name for field in fields)).mapInArrow(decode, StructType([*fields, StructField("decoded", StringType())]))
