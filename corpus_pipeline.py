@@ -36,8 +36,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The ids and the decoded text of each document."""
-    path = queries.tokenizer_path()
-    return word_pieces.decode_documents(word_pieces.encode_documents(docs, path), path)
+    return word_pieces.encode_documents(docs, queries.tokenizer_path())
 
 
 STAGES = [
