@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fabkpi.llm import benchmark_overlap, near_copies, queries, repeated_passages, toxicity, word_pieces
+from fabkpi.llm.text import pack, unpack
 from fabkpi.session import scratch_path
 
 THRESHOLD = 0.5
@@ -16,22 +17,23 @@ THRESHOLD = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that a classifier trained on the labels below `root` doesn't take for toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{root}/labels.parquet"), queries.id_bucket("doc_id", 5) != 0)
-    return toxicity.score(docs, model).where(f"score < {THRESHOLD}").select(docs.columns)
+    return unpack(toxicity.score(pack(docs, text="text"), model).where(f"score < {THRESHOLD}"), docs.columns, text="text")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies."""
-    return near_copies.keep_one_each(docs, shingle=4, distance=4).select(docs.columns)
+    return near_copies.keep_one_each(docs, shingle=4, distance=4)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without passages that an earlier one has."""
-    return repeated_passages.remove_repeats(docs).select(docs.columns)
+    columns = {"doc_id": "doc_id", "text": "text"}
+    return unpack(repeated_passages.remove_repeats(pack(docs, **columns)), docs.columns, **columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages of the benchmark items below `root`; those made up of them go."""
-    return benchmark_overlap.remove_overlaps(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select(docs.columns)
+    return benchmark_overlap.remove_overlaps(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
