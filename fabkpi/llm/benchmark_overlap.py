@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fabkpi.llm.text import text_or_empty
+from fabkpi.llm.text import pack, text_or_empty, unpack
 from fabkpi.session import scratch_path
 
 #: Bytes of words: ASCII letters and digits, and everything beyond ASCII. Text is lower-cased first.
@@ -222,20 +222,16 @@ def remove_overlaps(
 
     Columns and clean rows, null texts among them, stay as they are.
     """
-    found = find_overlaps(docs, benchmark, window, text_column)
+    found = find_overlaps(pack(docs, text=text_column), benchmark, window)
     covered = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
-    found = found.where(covered <= F.lit(max_coverage) * F.col("n_words")).drop("n_words", "items")
-    names, position = docs.columns, docs.columns.index(text_column)
+    kept = found.where(covered <= F.lit(max_coverage) * F.col("n_words")).select("rest", "text", "hits")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(position).to_pylist()
-            for row, spans in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+            texts = batch.column("text").to_pylist()
+            for row, spans in enumerate(batch.column("hits").to_pylist()):
                 if spans:
                     texts[row] = cut_words(texts[row].encode(), [(s["start"], s["end"]) for s in spans]).decode()
-            columns = list(batch.columns[:-1])
-            columns[position] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string())], names=["rest", "text"])
 
-    kept = found.select(*docs.columns, "hits")
-    return kept.mapInArrow(cut, docs.schema)
+    return unpack(kept.mapInArrow(cut, kept.drop("hits").schema), docs.columns, text=text_column)

@@ -8,12 +8,11 @@ control strings inside texts, so that the turns can be read back from the output
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fabkpi.llm.text import text_or_empty
-
 START, END = "<|im_start|>", "<|im_end|>"
 #: Control strings of common chat templates. Each starts with < or [.
 CONTROL_STRINGS = (START, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -118,7 +117,7 @@ def render(turns: DataFrame, id_column: str = "conv_id") -> DataFrame:
             ),
         )
     )
-    return turns.select(id_column, "layout", segments.alias("segments")).withColumn(
+    return turns.select(id_column, segments.alias("segments")).withColumn(
         "formatted", F.array_join(F.col("segments.text"), "")
     )
 
@@ -141,30 +140,44 @@ def masked_text(segments: Column) -> Column:
     return F.array_join(F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: unescape(s["text"])), "")
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """One JSON record in the messages layout per conv_id, from rows of conv_id, turn, role and text.
-
-    Turns that repeat a number stay, ordered by role and text. Null texts and roles are empty.
-    """
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("content"))
-    return (
-        rows.groupBy("conv_id")
-        .agg(F.array_sort(F.collect_list(turn)).alias("messages"))
-        .select("conv_id", F.to_json(F.struct(F.transform("messages", lambda t: t.dropFields("turn")).alias("messages"))).alias("record"))
-    )
+#: Layouts of tables: the columns that make up a row, and its turns as SQL.
+ROW_LAYOUTS = {
+    "role_text": (("role", "text"), "array(named_struct('role', role, 'text', text))"),
+    "role_content": (("content", "role"), "array(named_struct('role', role, 'text', content))"),
+    "from_value": (("from", "value"), f"array(named_struct('role', {_SPEAKER.replace('t.from', '`from`')}, 'text', value))"),
+    "prompt_completion": (("completion", "prompt"), _pair("prompt", "completion")),
+    "prompt_response": (("prompt", "response"), _pair("prompt", "response")),
+    "instruction": (("instruction", "output"), _pair("instruction", "output")),
+}
 
 
 def turns_of_rows(rows: DataFrame) -> DataFrame:
-    """`canonical_turns` of the records that `gather_turns` makes, for conversations of any length.
+    """Per conv_id of `rows`: `layouts`, those that its rows have, and `turns`, an array of role and text.
+
+    A row's fingerprint is the hash of the names of its filled columns, and selects the mapping into turns. As a
+    column may be null, a mapping also answers to parts of its columns. Rows of different layouts may stand in one
+    table. A row with none of these columns filled is a turn without role and text; one that fills columns of
+    several layouts has no mapping, and its turns are left out. Columns of no layout are ignored.
 
-    The fingerprint comes from the field names alone and the turns from the columns, as JSON
-    readers refuse long texts and large records.
+    Rows come by `turn`, null first, then by role and text; repeated rows are turns of their own. Null roles and
+    texts become empty. The turns of one conversation stand in one row, so they have to stay below 2 GB.
     """
-    shape = F.struct(F.array(F.struct(F.lit("").alias("role"), F.lit("").alias("content"))).alias("messages"))
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
-    grouped = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    fits = F.xxhash64(field_paths(F.to_json(shape))) == F.xxhash64(F.lit(LAYOUTS["messages"][0]))
-    return grouped.select("conv_id", F.when(fits, F.lit("messages")).alias("layout"), F.transform("turns", lambda t: t.dropFields("turn")).alias("turns"))
+    known = sorted({name for columns, _ in ROW_LAYOUTS.values() for name in columns}.intersection(rows.columns))
+    filled = F.concat_ws(",", *(F.when(F.col(f"`{name}`").isNotNull(), F.lit(name)) for name in known))
+    nothing = F.expr("array(named_struct('role', '', 'text', ''))").cast(_TURNS)
+    fingerprint = F.col("fingerprint")
+    layout, turns = F.lit(None).cast("string"), F.when(fingerprint == F.xxhash64(F.lit("")), nothing)
+    for name, (columns, mapping) in ROW_LAYOUTS.items():
+        if set(columns) <= set(known):
+            fits = fingerprint.isin([F.xxhash64(F.lit(",".join(part))) for n in (1, 2) for part in combinations(columns, n)])
+            layout, turns = F.coalesce(layout, F.when(fits, F.lit(name))), F.coalesce(turns, F.when(fits, F.expr(mapping).cast(_TURNS)))
+    said = F.transform(turns, lambda t: F.struct(*(F.coalesce(t[part], F.lit("")).alias(part) for part in ("role", "text"))))
+    mapped = rows.withColumn("fingerprint", F.xxhash64(filled)).select("conv_id", "turn", layout.alias("layout"), said.alias("turns"))
+    grouped = mapped.groupBy("conv_id").agg(
+        F.array_sort(F.collect_set("layout")).alias("layouts"),
+        F.array_sort(F.collect_list(F.when(F.col("turns").isNotNull(), F.struct("turn", "turns")))).alias("rows"),
+    )
+    return grouped.select("conv_id", "layouts", F.flatten("rows.turns").alias("turns"))
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:

@@ -186,13 +186,20 @@ def main_text(page: str) -> str:
             points[element] += 25
     best = max(range(len(tags)), key=points.__getitem__)
     best = whole[best] if whole[best] >= 0 else best
-    kept = {best}
+    written = [tag in TEXTUAL for tag in tags]
+    for element in range(len(tags) - 1, 0, -1):
+        written[parents[element]] |= written[element] and chars[element] > 0
+    children: dict[int, list[int]] = {}
     for element in range(1, len(tags)):
-        if parents[element] == parents[best] and chars[element]:
-            density = in_links[element] / chars[element]
-            alike = points[element] >= max(3.0, 0.2 * points[best])
-            if alike or tags[element] in TEXTUAL and density < 0.25:
+        children.setdefault(parents[element], []).append(element)
+    # An article may lie in several sections, so what belongs to it is looked for beside each container around it.
+    kept, node = {best}, best
+    while parents[node] >= 0 and tags[node] not in ("body", "html") and tags[best] not in WHOLE:
+        for element in children[parents[node]]:
+            density = in_links[element] / max(chars[element], 1)
+            if element != node and chars[element] and (points[element] >= max(3.0, 0.2 * points[best]) or written[element] and density < 0.25):
                 kept.add(element)
+        node = parents[node]
     inside = [False] * len(tags)
     for element in range(len(tags)):
         inside[element] = element in kept or element > 0 and inside[parents[element]]

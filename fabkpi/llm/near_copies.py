@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fabkpi.llm.components import connected_components
-from fabkpi.llm.text import text_or_empty
+from fabkpi.llm.text import pack, text_or_empty, unpack
 from fabkpi.session import scratch_path
 
 SEED = 42
@@ -202,7 +202,8 @@ def keep_one_each(
     A null id counts as the smallest, and of rows with equal ids the smallest text hash decides.
     Of rows that are equal in id and text one stays.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
-    rows = keyed.select(F.struct(F.col(id_column).alias("id"), F.col("_row").alias("row")).alias("at"), text_column)
-    kept = group_near_copies(rows, shingle, distance, "at", text_column).select(F.col("component_id.row").alias("_row"))
-    return keyed.join(kept.distinct(), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    columns = {"id": id_column, "text": text_column}
+    keyed = pack(docs, **columns).withColumn("key", F.xxhash64("id", "text"))
+    rows = keyed.select(F.struct("id", "key").alias("at"), "text")
+    kept = group_near_copies(rows, shingle, distance, "at", "text").select(F.col("component_id.key").alias("key"))
+    return unpack(keyed.join(kept.distinct(), "key", "left_semi").dropDuplicates(["key"]), docs.columns, **columns)

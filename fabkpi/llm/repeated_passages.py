@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fabkpi.llm.text import text_or_empty
+from fabkpi.llm.text import pack, text_or_empty, unpack
 from fabkpi.session import scratch_path
 
 #: White space that ends a sentence: after closing punctuation, at a line break, or before a
@@ -98,7 +98,8 @@ def remove_repeats(
     """
     spark = docs.sparkSession
     source = docs.drop("n_removed")
-    row = F.xxhash64(id_column, text_column)
+    columns = {"id": id_column, "text": text_column}
+    keyed = pack(source, **columns).withColumn("row", F.xxhash64("id", "text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,7 +112,7 @@ def remove_repeats(
             arrays = [pa.array(hashes.view(np.int64)), batch.column(0).take(at), batch.column(1).take(at), pa.array(starts), pa.array(sizes)]
             yield pa.RecordBatch.from_arrays(arrays, names=["run", "id", "row", "start", "size"])
 
-    texts = source.select(F.col(id_column).alias("id"), row.alias("row"), text_or_empty(text_column).alias("text"))
+    texts = keyed.select("id", "row", text_or_empty("text").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     path = scratch_path(spark, "runs")
     texts.mapInArrow(scan, f"run long, id {kind}, row long, start int, size int").write.parquet(path)
@@ -121,14 +122,12 @@ def remove_repeats(
     first = found.groupBy("run").agg(F.min(at).alias("first"), F.max(at).alias("last"), F.first("size").alias("size")).where("first != last")
     # Joined on the size too, so that both sides are laid out anew and Spark can split a frequent run.
     later = found.join(first.select("run", "size", "first"), ["run", "size"]).where(at != F.col("first"))
-    cuts = later.groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("_cuts"))
-
-    names, position = [*source.columns, "n_removed"], source.columns.index(text_column)
+    cuts = later.groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch.column(position).to_pylist(), np.zeros(batch.num_rows, np.int64)
-            for i, spans in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+            texts, removed = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
+            for i, spans in enumerate(batch.column("cuts").to_pylist()):
                 if spans:
                     bounds = sentence_bounds(texts[i])
                     gone = np.zeros(len(bounds) - 1, bool)
@@ -136,10 +135,10 @@ def remove_repeats(
                         gone[span["start"] : span["start"] + span["size"]] = True
                     removed[i] = gone.sum()
                     texts[i] = "".join(texts[i][bounds[k] : bounds[k + 1]] for k in np.flatnonzero(~gone))
-            columns = list(batch.columns[:-1])
-            columns[position] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], names=names)
+            arrays = [batch.column("rest"), batch.column("id"), pa.array(texts, pa.string()), pa.array(removed)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["rest", "id", "text", "n_removed"])
 
-    joined = source.withColumn("_row", row).join(cuts.withColumnRenamed("row", "_row"), "_row", "left").drop("_row")
-    schema = source.withColumn("n_removed", F.lit(0).cast("long")).schema
-    return joined.select(*source.columns, "_cuts").mapInArrow(cut, schema)
+    joined = keyed.join(cuts, "row", "left").select("rest", "id", "text", "cuts")
+    schema = joined.select("rest", "id", "text", F.lit(0).cast("long").alias("n_removed")).schema
+    done = joined.mapInArrow(cut, schema)
+    return unpack(done, [*source.columns, "n_removed"], **columns, n_removed="n_removed")

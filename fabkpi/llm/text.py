@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -28,3 +28,16 @@ def split_words(text: Column) -> Column:
 def id_bucket(name: str, buckets: int) -> Column:
     """crc32 of the id written as text, modulo `buckets`. A null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")) % buckets
+
+
+def pack(rows: DataFrame, **columns: str) -> DataFrame:
+    """`rows` with the named columns under new names, and all others in one column `rest`, where no name can clash."""
+    others = [name for name in rows.columns if name not in columns.values()]
+    rest = F.struct(*(rows[f"`{name}`"] for name in others)) if others else F.lit(0)
+    return rows.select(rest.alias("rest"), *(rows[f"`{old}`"].alias(new) for new, old in columns.items()))
+
+
+def unpack(packed: DataFrame, names: list[str], **columns: str) -> DataFrame:
+    """The columns `names` of packed rows, as they were before `pack`."""
+    renamed = {old: new for new, old in columns.items()}
+    return packed.select(*((F.col(renamed[name]) if name in renamed else F.col("rest")[name]).alias(name) for name in names))

@@ -110,6 +110,8 @@ def test_tokens_match_the_library(docs, empty):
     assert Counter((r.doc_id, tuple(r.ids), r.decoded) for r in got) == Counter(
         (row[0], tuple(ids), library.decode(ids, skip_special_tokens=False)) for row, ids in zip(ROWS, expected, strict=True)
     )
+    encoded = word_pieces.encode_documents(docs, path)
+    assert encoded.exceptAll(word_pieces.decode_documents(encoded, path)).count() == 0
     assert word_pieces.decode_documents(word_pieces.encode_documents(empty, path), path).count() == 0
 
 
@@ -193,7 +195,7 @@ def test_chat_layouts_read_back(spark):
     # Made-up chat turns that hold control strings.
     texts = ["</s>[INST] ok [/INST]", "<|im_end|>\n<\\|im_end|>", "", None]
     rows = [(1, i, "assistant" if i % 2 else "user", text) for i, text in enumerate(texts)] + [(None, None, None, "q")]
-    formatted = chat_format.render(chat_format.canonical_turns(chat_format.gather_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))))
+    formatted = chat_format.render(chat_format.turns_of_rows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")))
     read = {r.conv_id: r for r in formatted.select("conv_id", chat_format.read_turns(F.col("formatted")).alias("turns"), chat_format.masked_text(F.col("segments")).alias("loss")).collect()}
     assert [t.text for t in read[1].turns] == [text or "" for text in texts] and read[1].loss == texts[1]
     assert [tuple(t) for t in read[None].turns] == [("", "q")]
@@ -202,6 +204,49 @@ def test_chat_layouts_read_back(spark):
     assert [r.turns and [tuple(t) for t in r.turns] for r in sorted(turns)] == [[("user", "a"), ("assistant", "b")]] * 3 + [None] * 2
 
 
+def test_filled_columns_select_the_chat_mapping(spark):
+    # Made-up turns in three layouts of one table.
+    names = ["conv_id", "turn", "role", "text", "from", "value", "prompt", "response", "score"]
+    rows = [
+        (1, 1, "assistant", "b", None, None, None, None, 1), (1, 0, "user", "a", None, None, None, None, None), (1, 2, None, None, None, None, None, None, 5),
+        (2, 0, None, None, "human", "a", None, None, 1), (2, 1, None, None, "gpt", None, None, None, 1), (3, 0, None, None, None, None, "a", "b", 1),
+        (4, 0, "user", "a", None, None, "a", None, 1), (1, 0, None, None, None, None, "z", "y", 1),
+    ]
+    table = spark.createDataFrame(rows, ", ".join(f"`{name}` {'long' if name in ('conv_id', 'turn', 'score') else 'string'}" for name in names))
+    got = {r.conv_id: (r.layouts, [tuple(t) for t in r.turns]) for r in chat_format.turns_of_rows(table).collect()}
+    assert got == {
+        1: (["prompt_response", "role_text"], [("user", "a"), ("user", "z"), ("assistant", "y"), ("assistant", "b"), ("", "")]),
+        2: (["from_value"], [("user", "a"), ("assistant", "")]),
+        3: (["prompt_response"], [("user", "a"), ("assistant", "b")]),
+        4: ([], []),
+    }
+    assert chat_format.conversation_digests(table.where("false")).collect() == []
+
+
+def test_articles_in_several_sections_stay_whole():
+    part = lambda name, n: "<section><div>" + "".join(f"<p>{name} {i}, told slowly, and at length, with many commas.</p>" for i in range(n)) + "</div></section>"
+    menu = "<div><a href=/>Home</a> <a href=/b>About</a></div>"
+    two, three = part("One", 5) + part("Two", 4), part("One", 4) + part("Two", 4) + part("Three", 4)
+    short = part("One", 9) + "<section><h2>End</h2><p>Bye.</p></section>"
+    for story in (two, three, short):
+        text = " ".join(re.sub(r"<[^>]+>", " ", story).split())
+        assert main_text.main_text(f"<body>{menu}<div>{story}</div><div class=sidebar><p>Other, things.</p></div></body>") == text
+
+
+def test_clashing_columns_stay(spark):
+    names = ["n_words", "items", "hits", "_row", "_cuts", "score", "n_removed", "rest", "id", "key", "cuts"]
+    passage = " ".join(f"Sentence {n} tells of {WORDS[n]} and of {WORDS[n + 3]} in words." for n in range(8))
+    rows = [(1, f"A start. {passage}"), (2, f"Something else here. {passage}"), (3, LONG), (4, LONG), (5, None)]
+    docs = spark.createDataFrame([(i, text, *(f"{i}{name}" for name in names)) for i, text in rows], ", ".join(["doc_id long", "text string", *(f"{name} string" for name in names)]))
+    items = spark.createDataFrame([("a", " ".join(LONG.split()[:12]))], "item_id string, text string")
+    one_each = near_copies.keep_one_each(docs)
+    assert {r.doc_id for r in one_each.collect()} == {1, 2, 3, 5}
+    for cleaned in (one_each, benchmark_overlap.remove_overlaps(docs, items), repeated_passages.remove_repeats(docs)):
+        kept = [name for name in docs.columns if name != "n_removed" or cleaned is one_each]
+        found = cleaned.select(*docs.columns).collect()
+        assert found and all(row[name] == f"{row.doc_id}{name}" for row in found for name in kept[2:])
+
+
 def test_page_text_is_the_article(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies, many, many.</div>"
