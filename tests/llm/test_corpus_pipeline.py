@@ -22,11 +22,11 @@ def _tables(spark, folder):
     docs = {n: _text(n) for n in range(120)} | {n: insult(n) for n in range(200, 240)}
     labels = [(n, 1, int(n >= 200)) for n in docs if n % 2]
     passage, item = " ".join(f"Passage {n} goes on for seven whole words." for n in range(9)), _text(900, 30)
-    docs |= {300: _text(7), 301: f"{_text(301)} {passage}", 302: f"{_text(302)} {passage}", 303: f"{_text(303)} {item} {_text(304)}", 305: item, 306: None, 307: ""}
+    docs |= {300: _text(7), 301: f"{_text(301)} {passage}", 302: f"{_text(302)} {passage}", 303: f"{_text(303)} {item} {_text(304)}", 305: _text(905, 30), 306: None, 307: ""}
     clash = "score string, n_removed string, hits string, _row string"
     spark.createDataFrame([(n, text, *("x",) * 4) for n, text in docs.items()], f"doc_id long, text string, {clash}").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([("a", item), ("b", docs[305])], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
     return docs, passage, item
 
 
