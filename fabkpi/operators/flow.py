@@ -19,6 +19,9 @@ from fabkpi.functions.running import running_sum
 from fabkpi.plans import views as V
 from fabkpi.sources.tables import SCENARIO, Warehouse
 
+#: Most orders that enter the plant together.
+MAX_GROUP = 12
+
 # ------------------------------------------------------------------ dispatch
 
 
@@ -78,30 +81,64 @@ def dispatch_list(wh: Warehouse, order: list[Column] | None = None) -> DataFrame
     )
 
 
-def release_groups(wh: Warehouse, group_size: int = 5) -> DataFrame:
-    """Cut each scenario's dispatch-ordered orders into consecutive groups of ``group_size`` (1..12).
+def ranked_orders(wh: Warehouse) -> DataFrame:
+    """Per scenario, the orders that have route steps, numbered from 1 by their first dispatch row.
 
-    An order's rank is that of its first dispatch row; as dispatch order
-    starts with the order id, that is its rank by order id. All steps of an
-    order stay in its group; the last group may be short.
+    As dispatch order starts with the order id, that is their order by id.
     """
-    size = max(1, min(12, int(group_size)))
     per_order = (
         dispatch_rows(wh)
         .where(F.col("work_order_id").isNotNull())
         .groupBy(SCENARIO, "work_order_id")
         .agg(F.count("*").alias("num_steps"))
     )
-    ranked = numbered(per_order, [SCENARIO], [F.col("work_order_id").asc()], "_n")
-    return ranked.select(
+    return numbered(per_order, [SCENARIO], [F.col("work_order_id").asc()], "order_rank")
+
+
+def release_groups(wh: Warehouse, group_size: int = 5) -> DataFrame:
+    """Cut each scenario's dispatch-ordered orders into consecutive groups of ``group_size`` (1..12).
+
+    All steps of an order stay in its group; the last group may be short.
+    """
+    size = max(1, min(MAX_GROUP, int(group_size)))
+    rank = F.col("order_rank")
+    return ranked_orders(wh).select(
         SCENARIO,
         "work_order_id",
-        F.ceil(F.col("_n") / F.lit(size)).cast("bigint").alias("group_id"),
-        (((F.col("_n") - 1) % size) + 1).cast("int").alias("position_in_group"),
+        F.ceil(rank / F.lit(size)).cast("bigint").alias("group_id"),
+        (((rank - 1) % size) + 1).cast("int").alias("position_in_group"),
         "num_steps",
     )
 
 
+def release_schedule(wh: Warehouse, calls: DataFrame) -> DataFrame:
+    """Which of the plant's calls for orders takes each order, and when.
+
+    ``calls`` has scenario_id, call_id, call_time and group_size (clamped to
+    1..12; NULL counts as 1). Calls are served by time, then id, and each
+    takes the next orders in dispatch order; the last group may be short.
+    Orders left when the calls run out have NULL call_id, release_time and
+    position_in_group. Calls left when the orders run out give no row.
+
+    A call becomes one row per place, so an order finds its place by number:
+    an equi-join that spreads one large scenario over all tasks.
+    """
+    size = F.greatest(F.least(F.col("group_size"), F.lit(MAX_GROUP)), F.lit(1))
+    sized = calls.select(SCENARIO, "call_id", "call_time", size.cast("bigint").alias("size"))
+    served = running_sum(sized, [SCENARIO], ["call_time", "call_id"], "size", "upto", sim_date("call_time"))
+    places = served.select(
+        SCENARIO,
+        "call_id",
+        F.col("call_time").alias("release_time"),
+        F.posexplode(F.sequence(F.col("upto") - F.col("size") + 1, F.col("upto"))).alias("place", "order_rank"),
+    )
+    return (
+        ranked_orders(wh)
+        .join(places, [SCENARIO, "order_rank"], "left")
+        .select(SCENARIO, "work_order_id", "call_id", "release_time", (F.col("place") + 1).alias("position_in_group"))
+    )
+
+
 def split_batches(orders: DataFrame, max_batches: int = 5, qty_col: str = "planned_quantity") -> DataFrame:
     """Split each order's quantity q into n = min(max_batches, q) near-equal batches.
 

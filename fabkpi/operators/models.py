@@ -33,17 +33,17 @@ def _split(df: DataFrame, time_col: str) -> DataFrame:
     """Mark rows in the last 30% of each scenario's range of ``time_col`` as holdout.
 
     The last 20% of the remaining training window is also marked as the
-    validation slice used to choose between model variants.
+    validation slice used to choose between model variants. Rows without a
+    time belong to the training rows.
     """
     rng = df.groupBy(SCENARIO).agg(F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1"))
     span = F.col("_t1") - F.col("_t0")
     cut = F.col("_t0") + F.lit(1 - HOLDOUT_SHARE) * span
     valid_cut = F.col("_t0") + F.lit((1 - HOLDOUT_SHARE) * (1 - VALID_SHARE)) * span
     return (
-        df.where(F.col(time_col).isNotNull())
-        .join(rng, SCENARIO)
-        .withColumn("_holdout", F.col(time_col) >= cut)
-        .withColumn("_valid", ~F.col("_holdout") & (F.col(time_col) >= valid_cut))
+        df.join(rng, SCENARIO)
+        .withColumn("_holdout", F.coalesce(F.col(time_col) >= cut, F.lit(False)))
+        .withColumn("_valid", F.coalesce(~F.col("_holdout") & (F.col(time_col) >= valid_cut), F.lit(False)))
         .drop("_t0", "_t1")
     )
 

@@ -8,7 +8,6 @@ from fabkpi.plans.reference import (
     _DISTINCT,
     _NORM,
     _ORDERS,
-    PRODUCTION_STEP_EXECUTION_SQL,
     _date,
 )
 from fabkpi.sources.tables import KEY, LINKS, TABLES, required_columns
@@ -221,24 +220,6 @@ SELECT scenario_id, failure_type, count(*) AS n, avg(ln(repair)) AS mu, stddev_p
        quantile_cont(repair, 0.5) AS median_repair, max(repair) AS max_repair
 FROM r GROUP BY ALL"""
 
-ORDER_ROUTE_DELAY_SQL = f"""WITH {_ORDERS},
-w AS (SELECT scenario_id, work_order_id, count(*) AS num_steps, sum(queue_wait) AS queue_seconds
-      FROM ({STEP_QUEUE_WAIT_SQL}) GROUP BY ALL),
-s AS (SELECT scenario_id, work_order_id, CAST(sum(ideal_cycle_time) AS DOUBLE) AS ideal_seconds,
-             sum(cycle_time_difference) AS cycle_noise_seconds,
-             CAST(sum(total_failure_duration) AS DOUBLE) AS repair_seconds
-      FROM ({PRODUCTION_STEP_EXECUTION_SQL}) GROUP BY ALL)
-SELECT o.scenario_id, o.work_order_id, o.product_family, o.work_order_lead_time AS lead_time_seconds,
-       w.num_steps, w.queue_seconds, s.ideal_seconds, s.cycle_noise_seconds, s.repair_seconds,
-       o.work_order_lead_time - (w.queue_seconds + s.ideal_seconds + s.cycle_noise_seconds + s.repair_seconds)
-         AS residual_seconds,
-       CASE WHEN o.work_order_lead_time > 0 THEN w.queue_seconds / o.work_order_lead_time END AS queue_share
-FROM order_facts o
-JOIN w ON o.scenario_id = w.scenario_id AND o.work_order_id = w.work_order_id
-JOIN s ON o.scenario_id = s.scenario_id AND o.work_order_id = s.work_order_id"""
-
-
-
 WORK_ORDER_EVENT_LOG_SQL = """
 WITH o AS (
   SELECT * FROM fact_work_order

@@ -274,6 +274,13 @@ def release_groups(spark: SparkSession, root: str, group_size: int = 5) -> DataF
     return flow.release_groups(_wh(spark, root), group_size)
 
 
+def release_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """When each order enters the plant, from the calls in ``root/release_call.parquet``."""
+    from fabkpi.operators import flow
+
+    return flow.release_schedule(_wh(spark, root), spark.read.parquet(f"{root}/release_call.parquet"))
+
+
 def split_batches(spark: SparkSession, root: str, max_batches: int = 5) -> DataFrame:
     from fabkpi.operators import flow
 
