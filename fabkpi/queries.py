@@ -9,11 +9,12 @@ Views and reports take a ``scenario_id``, which then filters every scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fabkpi.plans import reports as R
 from fabkpi.plans import summary as S
 from fabkpi.plans import views as V
-from fabkpi.sources.tables import read_warehouse
+from fabkpi.sources.tables import FACTS, read_warehouse
 
 BASELINE_SCENARIO = "BASE-T365-WP080"
 
@@ -430,6 +431,16 @@ def lead_time_model(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ sources, sinks
 
 
+def publish_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the facts delivered on each date as a version, and return what each version holds and changed."""
+    from fabkpi.session import scratch_path
+    from fabkpi.sources import versions
+
+    wh, folder = _wh(spark, root), scratch_path(spark, "versions")
+    versions.publish(spark, folder, {name: wh.table(name) for name in FACTS}, F.to_date("created_at"))
+    return versions.version_history(spark, folder)
+
+
 def ingest_warehouse(spark: SparkSession, root: str) -> DataFrame:
     from fabkpi.session import scratch_path
     from fabkpi.sources import store

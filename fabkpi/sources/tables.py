@@ -41,6 +41,7 @@ TABLES = (
 )
 DIMENSIONS = TABLES[:5]
 FACTS = TABLES[5:]
+ORDER_KEY = ["scenario_id", "work_order_id"]
 
 _DDL = {
     "dim_scenario": "scenario_id string, scenario_name string, interarrival_mean_sec double, "
