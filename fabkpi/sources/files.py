@@ -6,11 +6,17 @@ and at most ``max_rows`` rows, so large facts are written by many tasks.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import gzip
+import hashlib
+import io
 import json
 import re
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,6 +25,7 @@ from fabkpi.sources.tables import CSV_TEXT, SCENARIO, SCHEMAS, TABLES, Warehouse
 
 PART_ROWS = 100_000
 _PART = "_scenario_part"
+MANIFEST = "scenario_id string, scenario_name string, tables map<string, struct<rows: bigint, file: string, sha256: string>>"
 
 
 def safe_run_id(run_id: str) -> str:
@@ -83,9 +90,13 @@ def manifest_text(
     random_seed=None,
     run_specs: dict | None = None,
     scenario_name: str | None = None,
+    digests: dict[str, str] | None = None,
 ) -> str:
-    """The manifest JSON of one scenario run from its manifest rows."""
-    tables = {r["table_name"]: {"rows": int(r["row_count"]), "file": r["file_name"]} for r in rows}
+    """The manifest JSON of one scenario run from its manifest rows and the digests of its files."""
+    digests = digests or {}
+    tables = {
+        r["table_name"]: {"rows": int(r["row_count"]), "file": r["file_name"], "sha256": digests.get(r["file_name"])} for r in rows
+    }
     return json.dumps(
         {
             "run_id": run_id,
@@ -106,6 +117,58 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _describe_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest and number of rows of each CSV part file."""
+    csv.field_size_limit(2**31 - 1)
+    for batch in batches:
+        for path, content in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            text = gzip.decompress(content) if path.endswith(".gz") else content
+            rows = sum(1 for _ in csv.reader(io.StringIO(text.decode(), newline=""))) - 1
+            columns = [[path], [hashlib.sha256(content).hexdigest()], [max(rows, 0)]]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["path", "sha256", "rows"])
+
+
+def described_files(spark: SparkSession, runs: str) -> DataFrame:
+    """What the run folders ``runs`` (a glob is allowed) hold now: folder, file_name, found_rows and sha256.
+
+    Executors read the files. A table's digest covers the names and the contents of its part files.
+    """
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*").load(runs)
+    found = parts.select("path", "content").mapInArrow(_describe_parts, "path string, sha256 string, rows long")
+    at = lambda group: F.regexp_extract("path", r"^(.*)/([^/]+)/([^/]+)$", group)
+    named = F.concat(at(3), F.lit(" "), F.col("sha256"))
+    return found.groupBy(at(1).alias("folder"), at(2).alias("file_name")).agg(
+        F.sum("rows").alias("found_rows"), F.sha2(F.array_join(F.array_sort(F.collect_list(named)), "\n"), 256).alias("sha256")
+    )
+
+
+def audit_runs(spark: SparkSession, folder: str, run_id: str) -> DataFrame:
+    """Compare the exported run ``run_id`` of every scenario with its manifest, one row per scenario and table.
+
+    status is 'missing' where a table has no files, 'changed' where they aren't those that were exported, else
+    'ok'. A missing table's file_name is 'file_not_found_' and its name. Manifests without digests
+    only tell other numbers of rows.
+    """
+    runs = f"{folder}/*/{safe_run_id(run_id)}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "manifest.json").load(runs)
+    manifest = F.from_json(F.col("content").cast("string"), MANIFEST)
+    listed = files.select(F.regexp_extract("path", "^(.*)/", 1).alias("folder"), manifest.alias("m")).select(
+        "folder", F.col(f"m.{SCENARIO}").alias(SCENARIO), F.explode("m.tables").alias("table_name", "listed")
+    )
+    found = described_files(spark, runs).withColumnRenamed("file_name", "file")
+    both = listed.withColumn("file", F.col("listed.file")).join(found, ["folder", "file"], "left")
+    same = (F.col("found_rows") == F.col("listed.rows")) & (F.col("sha256") == F.coalesce("listed.sha256", "sha256"))
+    missing = F.col("found_rows").isNull()
+    return both.select(
+        SCENARIO,
+        "table_name",
+        F.when(missing, "missing").when(same, "ok").otherwise("changed").alias("status"),
+        F.when(missing, F.concat(F.lit("file_not_found_"), "table_name")).otherwise(F.col("file")).alias("file_name"),
+        F.col("listed.rows").alias("manifest_rows"),
+        "found_rows",
+    )
+
+
 def export_run(
     wh: Warehouse,
     folder: str,
@@ -121,8 +184,8 @@ def export_run(
     scenarios it holds. Each scenario's run folder is then assembled in the
     staging folder (its tables, header-only files for tables without rows,
     and ``manifest.json`` with the run id, the scenario's id and name, the UTC time, run specs, the seed
-    under the key ``random_seed`` and, per table, its file name and row
-    count) and moved into place with one rename, so a run folder is either
+    under the key ``random_seed`` and, per table, its file name, row count
+    and a digest of its files) and moved into place with one rename, so a run folder is either
     absent or complete. A run folder that already exists is left as it is,
     which makes re-running after a stop finish only the missing scenarios.
     Returns the manifest rows (see ``run_manifest``).
@@ -149,7 +212,13 @@ def export_run(
                 _move(spark, partition_dir(f"{staging}/_tables/{name}", s, _PART), f"{run_dir}/{name}{suffix}")
             else:
                 export_table(spark.createDataFrame([], SCHEMAS[name]), f"{run_dir}/{name}{suffix}", compress)
-        text = manifest_text([r for r in rows if r[SCENARIO] == s], run_id, s, created, random_seed, run_specs, names.get(s))
+    digests: dict[str, dict[str, str]] = {}
+    for r in described_files(spark, f"{staging}/runs").collect() if scenarios else []:
+        digests.setdefault(r["folder"].rpartition("/")[2], {})[r["file_name"]] = r["sha256"]
+    for i, s in enumerate(scenarios):
+        run_dir = f"{staging}/runs/{i}"
+        listed = [r for r in rows if r[SCENARIO] == s]
+        text = manifest_text(listed, run_id, s, created, random_seed, run_specs, names.get(s), digests.get(str(i)))
         fs, p = _fs(spark, f"{run_dir}/manifest.json")
         out = fs.create(p, False)
         out.write(bytearray(text.encode("utf-8")))
