@@ -38,12 +38,11 @@ def scenario_names(wh: Warehouse) -> DataFrame:
     ).select(SCENARIO, "scenario_name")
 
 
-def order_kpis(wh: Warehouse) -> DataFrame:
-    """Order-level KPIs per scenario in one pass over the orders."""
-    o = V.order_facts(wh)
+def order_kpis(orders: DataFrame, keys: list[str]) -> DataFrame:
+    """Order-level KPIs per group of ``keys`` in one pass over ``views.order_facts`` rows."""
     lead = F.col("work_order_lead_time")
     finished = F.col("work_order_end_time").isNotNull()
-    return o.groupBy(SCENARIO).agg(
+    return orders.groupBy(*keys).agg(
         F.count("*").alias("total_work_orders"),
         F.avg(lead - F.col("total_ideal_cycle_time")).alias("avg_waiting_time"),
         F.avg("total_ideal_cycle_time").alias("avg_processing_time"),
@@ -56,11 +55,11 @@ def order_kpis(wh: Warehouse) -> DataFrame:
     )
 
 
-def lead_time_quantiles(wh: Warehouse) -> DataFrame:
-    """Exact median and 90th percentile of lead time in days per scenario."""
-    o = V.order_facts(wh).select(SCENARIO, (F.col("work_order_lead_time") / SECONDS_PER_DAY).alias("d"))
+def lead_time_quantiles(orders: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact median and 90th percentile of lead time in days per group of ``keys``."""
+    days = orders.select(*keys, (F.col("work_order_lead_time") / SECONDS_PER_DAY).alias("d"))
     probs = {"median_lead_time_days": 0.5, "p90_lead_time_days": 0.9}
-    return exact_percentiles(o, [SCENARIO], "d", probs)
+    return exact_percentiles(days, keys, "d", probs)
 
 
 def machine_kpis(wh: Warehouse) -> DataFrame:
@@ -92,11 +91,12 @@ def scenario_comparison(wh: Warehouse) -> DataFrame:
     of any event instant. A scenario with no orders gets 0 orders and NULL
     KPIs; every division by zero gives NULL.
     """
+    orders = V.order_facts(wh)
     return (
         scenario_names(wh)
         .join(V.last_day_index(wh), SCENARIO, "left")
-        .join(order_kpis(wh), SCENARIO, "left")
-        .join(lead_time_quantiles(wh), SCENARIO, "left")
+        .join(order_kpis(orders, [SCENARIO]), SCENARIO, "left")
+        .join(lead_time_quantiles(orders, [SCENARIO]), SCENARIO, "left")
         .join(machine_kpis(wh), SCENARIO, "left")
         .join(failure_totals(wh), SCENARIO, "left")
         .withColumn("total_work_orders", F.coalesce("total_work_orders", F.lit(0).cast("bigint")))

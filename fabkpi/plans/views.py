@@ -74,9 +74,9 @@ def last_inspection(wh: Warehouse) -> DataFrame:
     )
 
 
-def order_facts(wh: Warehouse) -> DataFrame:
-    """Winning order rows with family and route totals: the part of the lifecycle most KPIs need."""
-    orders = wh.orders()
+def order_facts(wh: Warehouse, orders: DataFrame | None = None) -> DataFrame:
+    """Order rows, the winning ones unless given, with family and route totals: what most KPIs need of the lifecycle."""
+    orders = wh.orders() if orders is None else orders
     family = wh.dim("dim_product").select(SCENARIO, "product_id", "product_family")
     return (
         orders.join(family, [SCENARIO, "product_id"], "left")

@@ -109,6 +109,16 @@ def scenario_comparison(spark: SparkSession, root: str, scenario_id: str | None
     return _stored(spark, "scenario_comparison", S.scenario_comparison(_wh(spark, root, scenario_id)))
 
 
+def scenario_summary_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each scenario's summary after each delivery of its facts."""
+    from fabkpi.plans import history
+    from fabkpi.session import scratch_path
+
+    wh, folder = _wh(spark, root), scratch_path(spark, "summary-history")
+    history.add_deliveries(wh, folder)
+    return history.summary_history(wh, folder)
+
+
 def scenario_kpis(spark: SparkSession, root: str, scenario_id: str | None = None) -> DataFrame:
     wh = _wh(spark, root)
     if scenario_id is None:
