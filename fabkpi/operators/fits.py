@@ -6,13 +6,17 @@ All fits are aggregations: no group is ever collected into one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fabkpi.functions.columns import normalized_text, ratio
+from fabkpi.functions.columns import normalized_text, ratio, sim_day_index
 from fabkpi.functions.quantiles import approx_nearest_rank, exact_percentiles
-from fabkpi.functions.running import running_sum
+from fabkpi.functions.running import max_before, running_sum
 from fabkpi.plans import views as V
 from fabkpi.sources.tables import SCENARIO, Warehouse
 
@@ -268,3 +272,68 @@ def failure_survival_curve(wh: Warehouse, bucket_seconds: int = 60) -> DataFrame
     ended = at_risk.where("failures > 0").withColumn("_log", kept)
     curve = running_sum(ended, key, ["run_time"], "_log", "_total", F.floor(F.col("run_time") / bucket_seconds))
     return curve.select(*key, "run_time", "failures", "at_risk", F.exp("_total").alias("survival"))
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """The logarithmic derivative of the gamma function, for x > 0."""
+    shift = sum(1 / (x + i) for i in range(8))
+    z = x + 8
+    return np.log(z) - 1 / (2 * z) - 1 / (12 * z**2) + 1 / (120 * z**4) - 1 / (252 * z**6) - shift
+
+
+def gamma_shape(gap: np.ndarray) -> np.ndarray:
+    """The most likely shape of a gamma distribution, from ln(mean) - mean(ln) of its values.
+
+    ln(k) - digamma(k) falls steadily from endless to 0, so k is found by halving.
+    """
+    low, high = np.full(len(gap), -30.0), np.full(len(gap), 40.0)
+    for _ in range(80):
+        middle = (low + high) / 2
+        k = np.exp(middle)
+        # Far out the difference of two large logarithms says nothing, so its series is used.
+        value = np.where(k > 1e4, 1 / (2 * k) + 1 / (12 * k**2), np.log(k) - _digamma(np.minimum(k, 1e5)))
+        low, high = np.where(value > gap, middle, low), np.where(value > gap, high, middle)
+    return np.exp((low + high) / 2)
+
+
+def calibrate_run_config(wh: Warehouse) -> DataFrame:
+    """Per scenario, the simulation settings under which its recorded data are most likely.
+
+    Arrivals are distinct release times, whose gaps follow a gamma distribution; noise is actual over ideal cycle
+    time; repairs are log-normal. Settings without data are NULL.
+    """
+    per_order = [SCENARIO, "work_order_start_time"]
+    arrivals = wh.orders().groupBy(*per_order).agg(F.count("*").alias("orders"))
+    gaps = max_before(arrivals, [SCENARIO], ["work_order_start_time"], "work_order_start_time", "before", sim_day_index("work_order_start_time"))
+    gap = F.col("work_order_start_time") - F.col("before")
+    arrived = gaps.groupBy(SCENARIO).agg(
+        (F.sum("orders") / F.count("work_order_start_time")).alias("mean_group_size"),
+        F.avg(gap).alias("mean_gap"),
+        F.when(F.min(gap) < F.max(gap), F.log(F.avg(gap)) - F.avg(F.log(gap))).alias("spread"),
+    )
+
+    def shaped(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            frame["arrival_shape"] = gamma_shape(frame["spread"].to_numpy(float))
+            yield frame
+
+    # One row per scenario.
+    known = arrived.where("spread is not null").select(SCENARIO, "spread", "mean_gap")
+    shapes = known.mapInPandas(shaped, StructType([*known.schema.fields, StructField("arrival_shape", DoubleType())]))
+
+    noise = F.col("actual_cycle_time") / F.col("ideal_cycle_time")
+    steps = wh.rows("fact_production_event").where("actual_cycle_time > 0 and ideal_cycle_time > 0").groupBy(SCENARIO).agg(
+        F.avg(noise).alias("noise_mean"), F.stddev_samp(noise).alias("noise_sd"), F.min(noise).alias("noise_min"), F.max(noise).alias("noise_max")
+    )
+    length = F.log((F.col("failure_end") - F.col("failure_start")) / 60)
+    repairs = wh.rows("fact_downtime_event").where("failure_end > failure_start").groupBy(SCENARIO).agg(
+        F.exp(F.avg(length)).alias("repair_minutes"), F.stddev_samp(length).alias("repair_sigma")
+    )
+    routes = V.route_totals(wh).groupBy(SCENARIO).agg(F.min("num_steps").alias("min_steps"), F.max("num_steps").alias("max_steps"))
+    out = wh.dim("dim_scenario").where(F.col(SCENARIO).isNotNull()).select(SCENARIO)
+    for part in (arrived.select(SCENARIO, "mean_group_size"), shapes.select(SCENARIO, "arrival_shape", "mean_gap"), steps, repairs, routes):
+        out = out.join(part, SCENARIO, "left")
+    return out.select(
+        SCENARIO, "arrival_shape", (F.col("mean_gap") / F.col("arrival_shape")).alias("arrival_scale"), "mean_group_size",
+        "noise_mean", "noise_sd", "noise_min", "noise_max", "repair_minutes", "repair_sigma", "min_steps", "max_steps",
+    )

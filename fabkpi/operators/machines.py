@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fabkpi.functions.columns import SECONDS_PER_DAY, ratio, sim_date
 from fabkpi.functions.running import max_before, running_sum
+from fabkpi.plans import views as V
 from fabkpi.sources.tables import SCENARIO, Warehouse, latest_per_key
 
 SECONDS_PER_SHIFT = 8 * 3600
@@ -249,3 +250,52 @@ def shifting_bottleneck(wh: Warehouse, stretch_seconds: int = SECONDS_PER_DAY) -
         )
         .withColumn("bottleneck_share", share)
     )
+
+
+def yield_commonality(wh: Warehouse) -> DataFrame:
+    """Per route step and machine: the mean final yield of the orders that passed it there, and of those that didn't.
+
+    An order's final yield is its ``effective_yield_rate``; only finished orders with one count. The other
+    orders did the same route step on other machines alone. ``score`` is the gap of the means in standard errors,
+    NULL where a group has fewer than two orders or no yield varies.
+
+    Orders are first summed up per set of machines that they passed at the step, as the sets of one step are few.
+    """
+    step = [SCENARIO, "process_route_id"]
+    orders = V.work_order_lifecycle(wh).where("work_order_end_time is not null and effective_yield_rate is not null")
+    passed = wh.table("fact_production_event").where("machine_id is not null").groupBy(SCENARIO, "work_order_id", "process_route_id")
+    rows = passed.agg(F.array_sort(F.collect_set("machine_id")).alias("machines")).join(
+        orders.select(SCENARIO, "work_order_id", F.col("effective_yield_rate").alias("y")), [SCENARIO, "work_order_id"]
+    )
+    sets = rows.groupBy(*step, "machines").agg(
+        F.count("*").alias("n"), F.avg("y").alias("mean"), F.var_pop("y").alias("variance"), F.min("y").alias("low"), F.max("y").alias("high")
+    )
+    pairs = sets.select(*step, F.explode("machines").alias("machine_id")).distinct().join(sets, step)
+    here = F.array_contains("machines", F.col("machine_id"))
+
+    def merged(side: Column, name: str) -> list[Column]:
+        of = lambda value: F.when(side, value)
+        total = F.sum(of(F.col("n")))
+        mean = F.sum(of(F.col("n") * F.col("mean"))) / total
+        return [total.alias(f"n{name}"), mean.alias(f"mean{name}"), F.min(of(F.col("low"))).alias(f"low{name}"), F.max(of(F.col("high"))).alias(f"high{name}")]
+
+    key = [*step, "machine_id"]
+    means = pairs.groupBy(*key).agg(*merged(here, "1"), *merged(~here, "2"))
+    # Squares are taken around the merged means, so that close yields keep their small variance.
+    mean = F.when(here, F.col("mean1")).otherwise(F.col("mean2"))
+    square = F.col("n") * (F.col("variance") + (F.col("mean") - mean) ** 2)
+    squares = pairs.join(means.select(*key, "mean1", "mean2"), key).groupBy(*key).agg(
+        F.sum(F.when(here, square)).alias("square1"), F.sum(F.when(~here, square)).alias("square2")
+    )
+    variance = lambda i: F.when(F.col(f"low{i}") == F.col(f"high{i}"), 0.0).otherwise(F.col(f"square{i}") / (F.col(f"n{i}") - 1))
+    error = F.sqrt(variance(1) / F.col("n1") + variance(2) / F.col("n2"))
+    gap = F.col("mean1") - F.col("mean2")
+    return means.join(squares, key).select(
+        *key,
+        F.col("n1").alias("orders"),
+        F.col("mean1").alias("mean_yield"),
+        F.coalesce("n2", F.lit(0).cast("bigint")).alias("other_orders"),
+        F.col("mean2").alias("other_mean_yield"),
+        gap.alias("yield_gap"),
+        F.when((F.col("n1") > 1) & (F.col("n2") > 1) & (error > 0), gap / error).alias("score"),
+    )

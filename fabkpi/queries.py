@@ -384,6 +384,18 @@ def generate_work_orders(spark: SparkSession, root: str, n: int = 1000, seed: in
 # ---------------------------------------------------------------------- fits
 
 
+def yield_commonality(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import machines
+
+    return machines.yield_commonality(_wh(spark, root))
+
+
+def calibrate_run_config(spark: SparkSession, root: str) -> DataFrame:
+    from fabkpi.operators import fits
+
+    return fits.calibrate_run_config(_wh(spark, root))
+
+
 def weibull_failure_fit(spark: SparkSession, root: str) -> DataFrame:
     from fabkpi.operators import fits
 
