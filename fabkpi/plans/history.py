@@ -15,51 +15,96 @@ from pyspark.sql import functions as F
 from fabkpi.functions.columns import SECONDS_PER_DAY, ratio
 from fabkpi.plans import summary as S
 from fabkpi.plans import views as V
-from fabkpi.sources.tables import FACTS, ORDER_KEY, SCENARIO, Warehouse, order_winner_columns
+from fabkpi.sources.tables import FACTS, ORDER_KEY, SCENARIO, SCHEMAS, Warehouse, latest_per_key, order_winner_columns
 
 DATE = "load_date"
 #: Stands for rows without a load date, which are there from the start.
 START = "0001-01-01"
 HISTORY_COLUMNS = [SCENARIO, DATE, *S.METRIC_COLUMNS]
 _MACHINE = [SCENARIO, "machine_id"]
+_SUMS = {"busy": "double", "last_end": "double", "approved": "bigint", "input": "bigint"}
+#: Columns of each state, as in its files.
+STATES = {
+    "machines": f"{SCENARIO} string, machine_id bigint, " + ", ".join(f"{name} {kind}" for name, kind in _SUMS.items()),
+    "scenarios": f"{SCENARIO} string, last_time double, failures bigint",
+    "orders": SCHEMAS["fact_work_order"],
+}
 
 
-def add_deliveries(wh: Warehouse, folder: str) -> None:
-    """Store the state of the facts in ``wh``, which holds all rows of its load dates.
+def fold(facts: dict[str, DataFrame], by: list[str]) -> dict[str, DataFrame]:
+    """The state of distinct fact rows, kept apart by the columns ``by``.
 
-    Adding a load date again replaces its state, so a repeated or restarted run changes nothing.
+    Takes any of the fact tables. Returns the states ``machines``, ``scenarios`` and ``orders``, as far as these tables tell.
     """
-    facts = {name: wh.rows(name).withColumn(DATE, F.coalesce(F.to_date("created_at"), F.lit(START).cast("date"))) for name in FACTS}
-    by_machine, by_scenario = [DATE, *_MACHINE], [DATE, SCENARIO]
-    busy = facts["fact_production_event"].groupBy(*by_machine).agg(
-        F.sum(F.col("process_end") - F.col("process_start")).alias("busy"), F.max("process_end").alias("last_end")
-    )
-    units = facts["fact_quality_event"].groupBy(*by_machine).agg(
-        F.sum("units_approved").alias("approved"), F.sum("initial_quantity").alias("input")
-    )
+    sums = {
+        "fact_production_event": {"busy": F.sum(F.col("process_end") - F.col("process_start")), "last_end": F.max("process_end")},
+        "fact_quality_event": {"approved": F.sum("units_approved"), "input": F.sum("initial_quantity")},
+    }
     times = {
         "fact_work_order": [],
         "fact_production_event": ["process_start", "process_end"],
         "fact_downtime_event": ["failure_start", "failure_end"],
         "fact_quality_event": ["event_time"],
     }
+    machines = [
+        facts[name].groupBy(*by, *_MACHINE).agg(*(found.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in _SUMS.items()))
+        for name, found in sums.items()
+        if name in facts
+    ]
     seen = [
-        facts[name].groupBy(*by_scenario).agg(
+        facts[name].groupBy(*by, SCENARIO).agg(
             reduce(F.greatest, [F.max(c) for c in columns], F.lit(float("-inf"))).alias("last_time"),
             (F.count("*") if name == "fact_downtime_event" else F.lit(None).cast("long")).alias("failures"),
         )
         for name, columns in times.items()
+        if name in facts
     ]
-    states = {
-        "machines": busy.unionByName(units, allowMissingColumns=True),
-        "scenarios": reduce(DataFrame.unionByName, seen),
-        "orders": facts["fact_work_order"],
-    }
-    for name, state in states.items():
+    states = {"scenarios": reduce(DataFrame.unionByName, seen)}
+    if machines:
+        states["machines"] = reduce(DataFrame.unionByName, machines)
+    if "fact_work_order" in facts:
+        states["orders"] = facts["fact_work_order"]
+    return states
+
+
+def add_deliveries(wh: Warehouse, folder: str) -> None:
+    """Store the state of the facts in ``wh``, which holds all rows of its load dates.
+
+    Adding a load date again replaces its state, so a repeated or restarted run changes nothing.
+    """
+    dated = F.coalesce(F.to_date("created_at"), F.lit(START).cast("date"))
+    for name, state in fold({name: wh.rows(name).withColumn(DATE, dated) for name in FACTS}, [DATE]).items():
         writer = state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(DATE).parquet(f"{folder}/{name}")
 
 
+def merged_summary(wh: Warehouse, states: dict[str, DataFrame]) -> DataFrame:
+    """The scenario summary from the dimensions of ``wh`` and the states of all facts so far, merged."""
+    totals = states["scenarios"].groupBy(SCENARIO).agg(F.max("last_time").alias("last"), F.sum("failures").alias("total_failures"))
+    days = F.when(F.col("last") > float("-inf"), F.floor(F.col("last") / SECONDS_PER_DAY)).cast("bigint")
+    machines = (
+        states["machines"]
+        .groupBy(*_MACHINE)
+        .agg(
+            ratio(F.sum("busy"), F.max("last_end")).alias("utilization"),
+            ratio(F.sum("approved"), F.sum("input")).alias("yield"),
+        )
+        .join(V.machines(wh).select(*_MACHINE), _MACHINE)
+        .groupBy(SCENARIO)
+        .agg(F.avg("utilization").alias("avg_utilization_pct"), F.avg("yield").alias("avg_plant_yield"))
+    )
+    orders = V.order_facts(wh, latest_per_key(states["orders"], ORDER_KEY, order_winner_columns()))
+    return (
+        S.scenario_names(wh)
+        .join(totals.withColumn("total_days", days), SCENARIO, "left")
+        .join(S.order_kpis(orders, [SCENARIO]), SCENARIO, "left")
+        .join(S.lead_time_quantiles(orders, [SCENARIO]), SCENARIO, "left")
+        .join(machines, SCENARIO, "left")
+        .withColumn("total_work_orders", F.coalesce("total_work_orders", F.lit(0).cast("bigint")))
+        .select(*S.SUMMARY_COLUMNS)
+    )
+
+
 def _winning_spans(orders: DataFrame) -> DataFrame:
     """Order rows that ever win, with the first date on which they do and that on which another row takes over."""
     key = Window.partitionBy(*ORDER_KEY)
@@ -93,7 +138,7 @@ def summary_history(wh: Warehouse, folder: str) -> DataFrame:
     )
     dates = totals.select(*keys)
 
-    state = read("machines").select(DATE, *_MACHINE, "busy", "last_end", "approved", "input")
+    state = read("machines").select(DATE, *_MACHINE, *_SUMS)
     every = V.machines(wh).select(*_MACHINE).join(dates, SCENARIO)
     so_far = Window.partitionBy(*_MACHINE).orderBy(DATE)
     merged = state.unionByName(every.withColumn("listed", F.lit(True)), allowMissingColumns=True).select(
