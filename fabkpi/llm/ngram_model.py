@@ -172,7 +172,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     keys, counts = keys[by_key], counts[by_key].astype(np.int64)
     first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
     keys, counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
-    level = TrieLevel(keys, counts.astype(np.uint32) if n == 1 else quantise(counts))
+    level = TrieLevel(keys, counts.astype(np.uint64) if n == 1 else quantise(counts))
     return pa.table(
         {
             "chunk": questions["chunk"], "n": questions["n"], "shard": questions["shard"], "size": questions["size"],
@@ -191,7 +191,7 @@ def _scorer(order: int, shards: int, total: int, distinct: int, texts: int, prio
         for n in range(1, order + 1):
             grams = Grams(hashes, tokens, sizes, n, shards)
             found = sorted((a for a in answers.to_pylist() if a["n"] == n), key=lambda a: a["shard"])
-            codes = np.concatenate([unpack(a["codes"], a["size"], np.uint32 if n == 1 else np.uint16) for a in found])
+            codes = np.concatenate([unpack(a["codes"], a["size"], np.uint64 if n == 1 else np.uint16) for a in found])
             if n == 1:
                 count = codes[grams.number].astype(float)
                 known = np.add.reduceat((count > 0).astype(np.int64), starts)
