@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fabkpi.plans import reports as R
 from fabkpi.plans import summary as S
 from fabkpi.plans import views as V
-from fabkpi.sources.tables import FACTS, read_warehouse
+from fabkpi.sources.tables import FACTS, TABLES, read_warehouse, table_path
 
 BASELINE_SCENARIO = "BASE-T365-WP080"
 
@@ -491,6 +491,15 @@ def refresh_materialized_views(spark: SparkSession, root: str) -> DataFrame:
     return store.refresh_views(_wh(spark, root), scratch_path(spark, "views"))
 
 
+def stored_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The scenario summary of the tables below ``root``, computed anew only after one of them has changed."""
+    from fabkpi.session import checkpoint_root
+    from fabkpi.sources import store
+
+    state = store.files_state(spark, [table_path(root, name) for name in TABLES])
+    return store.stored_once(S.scenario_comparison(_wh(spark, root)), f"{checkpoint_root(spark)}/fabkpi-summary-{state}")
+
+
 def scenario_summary_lookup(spark: SparkSession, root: str, scenario_id: str = BASELINE_SCENARIO) -> DataFrame:
-    """One scenario's summary row; only that scenario's rows are read."""
-    return S.scenario_summary_lookup(scenario_comparison(spark, root, scenario_id), scenario_id)
+    """One scenario's row of the stored summary."""
+    return S.scenario_summary_lookup(stored_summary(spark, root), scenario_id)

@@ -10,6 +10,7 @@ rewrites the same partitions instead of adding duplicates.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -97,6 +98,44 @@ def materialize(df: DataFrame, table_dir: str) -> DataFrame:
     return read_stored(df.sparkSession, table_dir, df.schema)
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of the files at these paths, which changes when they do."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    seen = []
+    for path in map(hadoop.Path, paths):
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:24]
+
+
+def publish_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole, with one rename."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    place, part = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex[:12]}.part")
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(part)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(part, place):
+        fs.delete(part, False)
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """The stored copy of ``df``, written only where the file ``name`` doesn't point to one yet.
+
+    That file appears after the copy is whole. Of two jobs that write a copy at once, both are whole.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, name):
+        copy = f"{name}-{uuid.uuid4().hex[:12]}"
+        write_scenarios(df, copy)
+        publish_file(spark, name, copy)
+    return read_stored(spark, spark.read.text(name, wholetext=True).first()[0], df.schema)
+
+
 def stage_rows(wh: Warehouse, folder: str) -> Warehouse:
     """Store the distinct rows of the nine tables once below ``folder`` and return them as a clean bundle.
 

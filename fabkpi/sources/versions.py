@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from fabkpi.sources.store import publish_file
 from fabkpi.sources.tables import (
     FACTS,
     ORDER_KEY,
@@ -31,25 +32,10 @@ VERSION = "version_date"
 ORDERS = "fact_work_order"
 
 
-def _file_system(spark: SparkSession, path: str):
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    place = hadoop.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place, hadoop.Path
-
-
-def _publish_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file that appears whole."""
-    fs, place, path_of = _file_system(spark, path)
-    part = path_of(f"{path}.{uuid.uuid4().hex[:12]}.part")
-    out = fs.create(part)
-    out.write(bytearray(text.encode()))
-    out.close()
-    fs.rename(part, place)
-
-
 def versions(spark: SparkSession, store: str) -> dict[dt.date, dict[str, str]]:
     """The published versions, oldest first: per batch of rows, the last date that counts."""
-    fs, place, _ = _file_system(spark, f"{store}/versions")
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/versions")
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(place) or not any(status.getPath().getName().endswith(".json") for status in fs.listStatus(place)):
         return {}
     found = [json.loads(row["value"]) for row in spark.read.text(f"{store}/versions/*.json", wholetext=True).collect()]
@@ -95,7 +81,7 @@ def publish(spark: SparkSession, store: str, facts: dict[str, DataFrame], arrive
         raise ValueError(f"rows dated {brought[0]} arrived after version {last}")
     for date in brought:
         text = json.dumps({"version": str(date), "batches": {**batches, batch: str(date)}})
-        _publish_file(spark, f"{store}/versions/{date}.json", text)
+        publish_file(spark, f"{store}/versions/{date}.json", text)
     return brought
 
 

@@ -194,3 +194,19 @@ def test_stage_rows_holds_distinct_rows(spark, scratch):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
     store.remove_staged(spark, os.path.join(scratch, "rows"))
     assert not os.path.exists(os.path.join(scratch, "rows"))
+
+
+def test_lookups_read_the_stored_summary(spark, scratch, monkeypatch):
+    from fabkpi import queries as Q
+
+    wh = warehouse(spark)
+    for name in TABLES:
+        wh.table(name).write.parquet(f"{scratch}/{name}.parquet")
+    first = Q.scenario_summary_lookup(spark, scratch, "S1").collect()
+    assert [r.total_work_orders for r in first] == [3]
+    writes, write = [], store.write_scenarios
+    monkeypatch.setattr(store, "write_scenarios", lambda df, path, *rest: (writes.append(path), write(df, path, *rest)))
+    assert Q.scenario_summary_lookup(spark, scratch, "S1").collect() == first and not writes
+    assert Q.scenario_summary_lookup(spark, scratch, "S2").first().total_work_orders == 1 and not writes
+    wh.table("fact_work_order").where("work_order_id != 'W3'").write.mode("overwrite").parquet(f"{scratch}/fact_work_order.parquet")
+    assert Q.scenario_summary_lookup(spark, scratch, "S1").first().total_work_orders == 2 and len(writes) == 1

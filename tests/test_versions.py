@@ -69,7 +69,7 @@ def test_readers_see_whole_versions(spark, scratch, monkeypatch):
     days = [LOADED + dt.timedelta(days=n) for n in (1, 2, 3)]
     later = spark.createDataFrame([_redelivered(orders, day, priority=n) for n, day in enumerate(days, 1)], SCHEMAS["fact_work_order"])
     delivery = {"fact_work_order": later, "fact_quality_event": wh.table("fact_quality_event")}
-    write, written = versions._publish_file, []
+    write, written = versions.publish_file, []
 
     def stops_after_one(spark, path, text):
         if written:
@@ -81,11 +81,11 @@ def test_readers_see_whole_versions(spark, scratch, monkeypatch):
         rows = versions.read_version(spark, scratch, "fact_work_order", version)
         return Counter(row.priority for row in rows.where("scenario_id = 'S1' and work_order_id = 'W1'").collect())
 
-    monkeypatch.setattr(versions, "_publish_file", stops_after_one)
+    monkeypatch.setattr(versions, "publish_file", stops_after_one)
     with pytest.raises(InterruptedError):
         versions.publish(spark, scratch, delivery, arrived())
     assert list(versions.versions(spark, scratch)) == [first, days[0].date()] and priorities() == {1: 1}
-    monkeypatch.setattr(versions, "_publish_file", write)
+    monkeypatch.setattr(versions, "publish_file", write)
     assert versions.publish(spark, scratch, delivery, arrived()) == [day.date() for day in days[1:]]
     assert [priorities(day.date()) for day in days] == [{1: 1}, {2: 1}, {3: 1}] and priorities(first) == {orders.priority: 1}
     assert versions.read_version(spark, scratch, "fact_quality_event").count() == wh.table("fact_quality_event").count()
