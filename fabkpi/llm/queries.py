@@ -1,6 +1,6 @@
 """Jobs on the text tables below one folder. Each takes (spark, root) and returns a DataFrame.
 
-`root` holds documents, labels, benchmark and pages as <table>.parquet. Every job reads its whole table.
+`root` holds documents, labels, benchmark, pages, conversations and embeddings as <table>.parquet. Every job reads its whole table.
 """
 
 from __future__ import annotations
