@@ -1,7 +1,8 @@
 """Fact tables published in versions that readers see whole or not at all.
 
 Layout: ``<store>/rows/<batch>/<table>/version=<date>/scenario_id=<id>/part-*.parquet`` for the rows
-that a version brought, and ``<store>/versions/<date>.json`` naming the batches that it is made of.
+that a version brought, and ``<store>/versions/<date>.<generation>.json`` naming the batches that it is made of.
+The latest generation counts; compaction makes new ones.
 Rows are only ever added. A version file is written last and appears with one rename, so a publication that
 stopped midway leaves files that no version names. Readers merge: of an order's rows up to a
 version, the winning delivery counts.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
 from functools import reduce
 
@@ -39,7 +41,13 @@ def versions(spark: SparkSession, store: str) -> dict[dt.date, dict[str, str]]:
     if not fs.exists(place) or not any(status.getPath().getName().endswith(".json") for status in fs.listStatus(place)):
         return {}
     found = [json.loads(row["value"]) for row in spark.read.text(f"{store}/versions/*.json", wholetext=True).collect()]
-    return {dt.date.fromisoformat(v["version"]): v["batches"] for v in sorted(found, key=lambda v: v["version"])}
+    found.sort(key=lambda v: (v["version"], v["generation"]))
+    return {dt.date.fromisoformat(v["version"]): v["batches"] for v in found}
+
+
+def _name_version(spark: SparkSession, store: str, date: dt.date, batches: dict[str, str], generation: int) -> None:
+    text = json.dumps({"version": str(date), "generation": generation, "batches": batches})
+    publish_file(spark, f"{store}/versions/{date}.{generation}.json", text)
 
 
 def _rows(spark: SparkSession, store: str, name: str, batches: dict[str, str]) -> DataFrame:
@@ -55,7 +63,7 @@ def _rows(spark: SparkSession, store: str, name: str, batches: dict[str, str]) -
 def publish(spark: SparkSession, store: str, facts: dict[str, DataFrame], arrived: Column) -> list[dt.date]:
     """Publish one version for each date on which rows arrive; returns the new versions.
 
-    ``arrived`` gives a row's date. Rows without one arrive with the first. A row that the store
+    ``facts`` holds any of the fact tables, and ``arrived`` gives a row's date. Rows without one arrive with the first. A row that the store
     holds already is left out, so applying a delivery again, or going on after a stop, changes
     nothing that was published. A new row dated no later than the last version is an error, as
     published versions don't change.
@@ -63,7 +71,8 @@ def publish(spark: SparkSession, store: str, facts: dict[str, DataFrame], arrive
     published = versions(spark, store)
     last = max(published, default=None)
     batches = published[last] if last else {}
-    dated = {name: rows.select(*SCHEMAS[name].fieldNames(), arrived.cast("date").alias(VERSION)) for name, rows in facts.items()}
+    given = {name: facts.get(name, spark.createDataFrame([], SCHEMAS[name])) for name in FACTS}
+    dated = {name: rows.select(*SCHEMAS[name].fieldNames(), arrived.cast("date").alias(VERSION)) for name, rows in given.items()}
     days = reduce(DataFrame.union, [rows.select(VERSION).distinct() for rows in dated.values()]).distinct()
     found = {row[0] for row in days.collect()}
     dates = sorted(found - {None}) or ([dt.date.today()] if found else [])
@@ -80,11 +89,27 @@ def publish(spark: SparkSession, store: str, facts: dict[str, DataFrame], arrive
     if last and brought and brought[0] <= last:
         raise ValueError(f"rows dated {brought[0]} arrived after version {last}")
     for date in brought:
-        text = json.dumps({"version": str(date), "batches": {**batches, batch: str(date)}})
-        publish_file(spark, f"{store}/versions/{date}.json", text)
+        _name_version(spark, store, date, {**batches, batch: str(date)}, 0)
     return brought
 
 
+def compact(spark: SparkSession, store: str) -> None:
+    """Gather the rows of all versions in one batch, so that readers open fewer files.
+
+    Every version keeps its content, and readers find the old files until its new ones are named. Old
+    batches stay for readers that have begun on them.
+    """
+    published = versions(spark, store)
+    if not published:
+        return
+    batch, generation = uuid.uuid4().hex[:12], time.time_ns()
+    for name in FACTS:
+        rows = _rows(spark, store, name, published[max(published)])
+        rows.hint("rebalance", VERSION, SCENARIO).write.partitionBy(VERSION, SCENARIO).parquet(f"{store}/rows/{batch}/{name}")
+    for date in published:
+        _name_version(spark, store, date, {batch: str(date)}, generation)
+
+
 def read_version(spark: SparkSession, store: str, name: str, version: dt.date | None = None) -> DataFrame:
     """A fact table as of a version, the last one unless given: distinct rows, and one row per work order."""
     published = versions(spark, store)

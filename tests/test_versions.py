@@ -90,6 +90,12 @@ def test_readers_see_whole_versions(spark, scratch, monkeypatch):
     assert [priorities(day.date()) for day in days] == [{1: 1}, {2: 1}, {3: 1}] and priorities(first) == {orders.priority: 1}
     assert versions.read_version(spark, scratch, "fact_quality_event").count() == wh.table("fact_quality_event").count()
 
+    history = versions.version_history(spark, scratch).collect()
+    versions.compact(spark, scratch)
+    assert all(len(batches) == 1 for batches in versions.versions(spark, scratch).values())
+    assert [priorities(day.date()) for day in days] == [{1: 1}, {2: 1}, {3: 1}] and priorities(first) == {orders.priority: 1}
+    assert set(versions.version_history(spark, scratch).collect()) == set(history)
+
     with pytest.raises(ValueError, match="after version"):
         versions.publish(spark, scratch, {"fact_work_order": spark.createDataFrame([_redelivered(orders, days[0], priority=9)], later.schema)}, arrived())
     assert priorities() == {3: 1}
