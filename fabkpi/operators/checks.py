@@ -247,11 +247,11 @@ def balance_broken() -> Column:
     )
 
 
-def check_unit_balance(wh: Warehouse) -> DataFrame:
-    """Inspections whose units do not balance, or whose input differs from what the previous step passed on."""
+def unbalanced_inspections(wh: Warehouse) -> DataFrame:
+    """One row per distinct inspection and unit rule that it breaks."""
     rows = carried_input(wh)
     carry = F.coalesce(F.col("initial_quantity") != F.col("expected_input"), F.lit(False))
-    found = rows.select(
+    return rows.select(
         SCENARIO,
         "quality_id",
         "work_order_id",
@@ -263,7 +263,11 @@ def check_unit_balance(wh: Warehouse) -> DataFrame:
             )
         ).alias("rule"),
     )
-    return found.groupBy("rule", SCENARIO, "quality_id").agg(
+
+
+def check_unit_balance(wh: Warehouse) -> DataFrame:
+    """Inspections whose units do not balance, or whose input differs from what the previous step passed on."""
+    return unbalanced_inspections(wh).groupBy("rule", SCENARIO, "quality_id").agg(
         F.min("work_order_id").alias("work_order_id"), F.min("step_number").alias("step_number")
     )
 

@@ -263,6 +263,16 @@ def check_route_conformance(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_route_conformance(_wh(spark, root))
 
 
+def check_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """List the faults that each delivery brought or repaired, and return their numbers per check."""
+    from fabkpi.operators import deliveries
+    from fabkpi.session import scratch_path
+
+    wh, folder = _wh(spark, root), scratch_path(spark, "delivery-faults")
+    deliveries.delivery_changes(deliveries.fault_spans(wh)).write.parquet(folder)
+    return deliveries.check_deliveries(wh, spark.read.parquet(folder))
+
+
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     from fabkpi.operators import checks
     from fabkpi.session import scratch_path
