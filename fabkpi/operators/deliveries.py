@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from fabkpi.functions.running import max_before
 from fabkpi.operators import checks as C
+from fabkpi.plans import views as V
+from fabkpi.session import scratch_path
 from fabkpi.sources.tables import DIMENSIONS, FACTS, KEY, LINKS, ORDER_KEY, SCENARIO, TABLES, Warehouse
 
 #: The arrival date of what is there from the start, and the end of faults that stay open.
@@ -125,23 +127,28 @@ def _overlaps(wh: Warehouse) -> DataFrame:
     return _faults(found, "check_machine_overlap", "fact_production_event", F.lit("overlap"), "event_id", ["machine_id", "process_start"], since)
 
 
-def _order_states(wh: Warehouse, fact: str) -> tuple[Warehouse, DataFrame]:
-    """Every order as it was after each date on which it, or rows of ``fact`` for it, arrived.
+def _order_states(wh: Warehouse) -> tuple[Warehouse, DataFrame]:
+    """Every order as it was after each date on which it, or steps or inspections of it, arrived.
 
     In the returned tables an order's state on a date has a scenario of its own, named by date and scenario.
-    The second result tells for each state from when until when it holds.
+    The second result tells for each state from when until when it holds. Both are written to the shared
+    checkpoint folder, as several checks read them more than once.
     """
-    tables = {name: wh.rows(name).withColumn("arrived", _arrived(name)) for name in ("fact_work_order", fact)}
-    seen = reduce(DataFrame.unionByName, [rows.select(*ORDER_KEY, "arrived") for rows in tables.values()])
-    dates = seen.groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_set("arrived")).alias("dates"))
+    spark, folder = wh.table("fact_work_order").sparkSession, scratch_path(wh.table("fact_work_order").sparkSession, "order-states")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    facts = ("fact_work_order", "fact_production_event", "fact_quality_event")
+    seen = reduce(DataFrame.unionByName, [wh.table(name).select(*ORDER_KEY, _arrived(name).alias("arrived")) for name in facts])
+    dates = stored("dates", seen.groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_set("arrived")).alias("dates")))
     state = F.concat_ws(" ", F.date_format("since", "yyyy-MM-dd"), SCENARIO)
-    raw = {
-        name: rows.join(dates, ORDER_KEY)
-        .withColumn("since", F.explode(F.filter("dates", lambda day: day >= F.col("arrived"))))
-        .withColumn(SCENARIO, state)
-        .select(*wh.table(name).columns)
-        for name, rows in tables.items()
-    }
+    raw = {}
+    for name in facts:
+        rows = V.rows_by_order(wh, name).withColumn("arrived", _arrived(name)).join(dates, ORDER_KEY)
+        rows = rows.withColumn("since", F.explode(F.filter("dates", lambda day: day >= F.col("arrived"))))
+        raw[name] = stored(name, rows.withColumn(SCENARIO, state).select(*wh.table(name).columns))
     spans = dates.select(*ORDER_KEY, "dates", F.posexplode("dates").alias("place", "since")).select(
         state.alias("state"), *ORDER_KEY, "since", F.coalesce(F.get("dates", F.col("place") + 1), F.lit(OPEN)).alias("until")
     )
@@ -155,9 +162,8 @@ def _during(found: DataFrame, spans: DataFrame) -> DataFrame:
     return found.withColumnRenamed(SCENARIO, "state").join(spans, ["state", "work_order_id"])
 
 
-def _unbalanced(wh: Warehouse) -> DataFrame:
+def _unbalanced(states: Warehouse, spans: DataFrame) -> DataFrame:
     """Inspections whose units don't fit. An id that several of them share is one fault, with the least order and step."""
-    states, spans = _order_states(wh, "fact_quality_event")
     rows = _during(C.unbalanced_inspections(states), spans).select("rule", SCENARIO, "quality_id", "work_order_id", "step_number", "since", "until")
     key = ["rule", SCENARIO, "quality_id"]
     changes = rows.select(*key, F.explode(F.array("since", "until")).alias("day")).distinct()
@@ -172,8 +178,7 @@ def _unbalanced(wh: Warehouse) -> DataFrame:
     return _faults(found, "check_unit_balance", "fact_quality_event", F.col("rule"), "quality_id", details, F.col("day"), F.col("next"))
 
 
-def _off_route(wh: Warehouse) -> DataFrame:
-    states, spans = _order_states(wh, "fact_production_event")
+def _off_route(states: Warehouse, spans: DataFrame) -> DataFrame:
     found = _during(C.check_route_conformance(states), spans)
     return _faults(
         found, "check_route_conformance", "fact_production_event", F.col("rule"), "work_order_id", ["process_route_id"], F.col("since"), F.col("until")
@@ -192,7 +197,8 @@ def fault_spans(wh: Warehouse) -> DataFrame:
     A fault that comes back has several rows, apart from each other. Faults there from the start count
     from the scenario's first load date; those gone by then are left out.
     """
-    found = [*_repeated_keys(wh), *_missing_parents(wh), *_faulty_rows(wh), _unbalanced(wh), _overlaps(wh), _off_route(wh)]
+    states = _order_states(wh)
+    found = [*_repeated_keys(wh), *_missing_parents(wh), *_faulty_rows(wh), _overlaps(wh), _unbalanced(*states), _off_route(*states)]
     first = load_dates(wh).groupBy(SCENARIO).agg(F.min("load_date").alias("first"))
     spans = (
         reduce(DataFrame.unionByName, found)
