@@ -78,8 +78,14 @@ def add_deliveries(wh: Warehouse, folder: str) -> None:
         writer.partitionBy(DATE).parquet(f"{folder}/{name}")
 
 
-def merged_summary(wh: Warehouse, states: dict[str, DataFrame]) -> DataFrame:
-    """The scenario summary from the dimensions of ``wh`` and the states of all facts so far, merged."""
+def order_figures(wh: Warehouse, orders: DataFrame) -> DataFrame:
+    """The part of each scenario's summary that its orders alone decide, from the order rows so far."""
+    facts = V.order_facts(wh, latest_per_key(orders, ORDER_KEY, order_winner_columns()))
+    return S.order_kpis(facts, [SCENARIO]).join(S.lead_time_quantiles(facts, [SCENARIO]), SCENARIO, "left")
+
+
+def merged_summary(wh: Warehouse, states: dict[str, DataFrame], figures: DataFrame) -> DataFrame:
+    """The scenario summary from the dimensions of ``wh``, the merged states of all facts so far and their ``order_figures``."""
     totals = states["scenarios"].groupBy(SCENARIO).agg(F.max("last_time").alias("last"), F.sum("failures").alias("total_failures"))
     days = F.when(F.col("last") > float("-inf"), F.floor(F.col("last") / SECONDS_PER_DAY)).cast("bigint")
     machines = (
@@ -93,12 +99,10 @@ def merged_summary(wh: Warehouse, states: dict[str, DataFrame]) -> DataFrame:
         .groupBy(SCENARIO)
         .agg(F.avg("utilization").alias("avg_utilization_pct"), F.avg("yield").alias("avg_plant_yield"))
     )
-    orders = V.order_facts(wh, latest_per_key(states["orders"], ORDER_KEY, order_winner_columns()))
     return (
         S.scenario_names(wh)
         .join(totals.withColumn("total_days", days), SCENARIO, "left")
-        .join(S.order_kpis(orders, [SCENARIO]), SCENARIO, "left")
-        .join(S.lead_time_quantiles(orders, [SCENARIO]), SCENARIO, "left")
+        .join(figures, SCENARIO, "left")
         .join(machines, SCENARIO, "left")
         .withColumn("total_work_orders", F.coalesce("total_work_orders", F.lit(0).cast("bigint")))
         .select(*S.SUMMARY_COLUMNS)
