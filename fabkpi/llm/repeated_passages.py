@@ -34,6 +34,8 @@ UNSPACED = [(re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U00
 ANY_UNSPACED = re.compile("|".join(script.pattern for script, _ in UNSPACED))
 #: With fewer words, passages pasted in mid-sentence are found hardly more often, and common lines fall.
 MIN_SENTENCES, MIN_WORDS, LONG_SENTENCE = 2, 15, 15
+#: Documents that a task takes apart at once, as their runs need many times the memory of the text.
+SLICE_ROWS = 500
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -82,6 +84,13 @@ def runs(text: str, sentences: int, words: int, long_sentence: int) -> list[tupl
     return [(digest(b"\n".join(lines[start:end])), start, end - start) for start, end in sorted(spans)]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most SLICE_ROWS."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def remove_repeats(
     docs: DataFrame,
     sentences: int = MIN_SENTENCES,
@@ -102,7 +111,7 @@ def remove_repeats(
     keyed = pack(source, **columns).withColumn("row", F.xxhash64("id", "text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = [runs(text.as_py(), sentences, words, long_sentence) for text in batch.column(2)]
             counts = np.fromiter(map(len, found), np.int64, len(found))
             at = pa.array(np.repeat(np.arange(len(found)), counts))
@@ -125,7 +134,7 @@ def remove_repeats(
     cuts = later.groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             texts, removed = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
             for i, spans in enumerate(batch.column("cuts").to_pylist()):
                 if spans:
