@@ -25,8 +25,9 @@ from fabkpi.session import scratch_path
 CHUNK_TOKENS = 1_500_000
 #: Tokens of the corpus per shard.
 SHARD_TOKENS = 1_500_000
-#: A frequent context's successors are dealt out over this many shards.
-SPREAD = 16
+#: A frequent context's successors are dealt out over this many shards, by the length of the n-gram. Longer contexts are rarer.
+SPREAD = {1: 1, 2: 16}
+LONG_SPREAD = 4
 #: Weight of the next shorter context, in tokens.
 PRIOR_TOKENS = 500.0
 #: Hash of the end of a text, which also stands before its first word.
@@ -49,6 +50,16 @@ def unpack(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, codec="zstd"), kind)
 
 
+def pack_planes(array: np.ndarray) -> bytes:
+    """Packed with the first bytes of all numbers first, then the second ones and so on, which takes less room."""
+    return pack(array.view(np.uint8).reshape(len(array), array.itemsize).T.copy())
+
+
+def unpack_planes(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return unpack(data, width * size, np.uint8).reshape(width, size).T.copy().view(kind).ravel()
+
+
 def encode_chunk(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct token hashes in rising order, the number of each token, and tokens per text.
 
@@ -84,8 +95,10 @@ class Grams:
                 context = _mix(context + before)
             bits = np.uint64(SUCCESSOR_BITS)
             keys, self.number = np.unique(((context >> bits) << bits) | (word >> (np.uint64(64) - bits)), return_inverse=True)
-        context = keys >> np.uint64(SUCCESSOR_BITS)
-        shard = (_mix(context * np.uint64(SPREAD) + keys % np.uint64(SPREAD)) >> np.uint64(32)) % np.uint64(shards)
+        # Neighbouring contexts share a shard, so keys within one differ by little however many shards there are.
+        near = ((keys >> np.uint64(SUCCESSOR_BITS)) * np.uint64(shards)) >> np.uint64(64 - SUCCESSOR_BITS)
+        spread = np.uint64(SPREAD.get(order, LONG_SPREAD))
+        shard = (near + keys % spread * np.uint64(shards) // spread) % np.uint64(shards)
         by_shard = np.argsort(shard, kind="stable")
         place = np.empty_like(by_shard)
         place[by_shard] = np.arange(len(by_shard))
@@ -104,9 +117,13 @@ def _chunks(docs: DataFrame, kind: str) -> DataFrame:
 
         def chunk() -> pa.RecordBatch:
             hashes, tokens, sizes = encode_chunk(texts)
+            # Frequent words get small numbers here, which pack well, as do the rising hashes of equally frequent ones.
+            by_count = np.argsort(-np.bincount(tokens, minlength=len(hashes)), kind="stable")
+            rank = np.empty(len(hashes), np.uint32)
+            rank[by_count] = np.arange(len(hashes), dtype=np.uint32)
             row = {
                 "chunk": [uuid.uuid4().int >> 65], "ids": pa.array([ids], pa.list_(id_kind)), "held_out": [held], "sizes": [sizes],
-                "n_hashes": [len(hashes)], "hashes": [pack(hashes)], "tokens": [pack(tokens)],
+                "n_hashes": [len(hashes)], "hashes": [pack_planes(np.diff(hashes[by_count], prepend=np.uint64(0)))], "tokens": [pack_planes(rank[tokens])],
             }
             return pa.RecordBatch.from_arrays([v if isinstance(v, pa.Array) else pa.array(v) for v in row.values()], names=list(row))
 
@@ -129,7 +146,8 @@ def _chunks(docs: DataFrame, kind: str) -> DataFrame:
 
 def _read_chunk(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     sizes, held = np.array(row["sizes"], np.int64), np.array(row["held_out"], bool)
-    return unpack(row["hashes"], row["n_hashes"], np.uint64), unpack(row["tokens"], int(sizes.sum()), np.uint32), sizes, held
+    hashes, place = np.unique(np.cumsum(unpack_planes(row["hashes"], row["n_hashes"], np.uint64), dtype=np.uint64), return_inverse=True)
+    return hashes, place.astype(np.uint32)[unpack_planes(row["tokens"], int(sizes.sum()), np.uint32)], sizes, held
 
 
 def _questions(chunks: DataFrame, order: int, shards: int) -> DataFrame:
@@ -148,7 +166,7 @@ def _questions(chunks: DataFrame, order: int, shards: int) -> DataFrame:
                     # Keys rise within a shard, so their differences are short numbers.
                     columns = {
                         "chunk": [row["chunk"]] * len(parts), "n": [n] * len(parts), "shard": [s for s, _ in parts], "size": [p.stop - p.start for _, p in parts],
-                        "keys": [pack(np.diff(grams.keys[p], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.copy()) for _, p in parts],
+                        "keys": [pack_planes(np.diff(grams.keys[p], prepend=np.uint64(0))) for _, p in parts],
                         "counts": [pack(counts[p]) for _, p in parts],
                     }
                     yield pa.RecordBatch.from_arrays(
@@ -162,7 +180,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     """Answers of one shard for one order: exact counts of words, quantised ones of longer n-grams."""
     n, sizes = questions["n"][0].as_py(), questions["size"].to_pylist()
     asked = [
-        np.cumsum(unpack(data, 8 * size, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+        np.cumsum(unpack_planes(data, size, np.uint64), dtype=np.uint64)
         for data, size in zip(questions["keys"].to_pylist(), sizes, strict=True)
     ]
     counts = np.concatenate([unpack(data, size, np.uint32) for data, size in zip(questions["counts"].to_pylist(), sizes, strict=True)])
@@ -176,7 +194,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     return pa.table(
         {
             "chunk": questions["chunk"], "n": questions["n"], "shard": questions["shard"], "size": questions["size"],
-            "codes": pa.array([pack(level.lookup(part)) for part in asked], pa.binary()),
+            "codes": pa.array([pack_planes(level.lookup(part)) for part in asked], pa.binary()),
             "n_distinct": pa.array([len(keys)] + [0] * (len(asked) - 1), pa.int64()),
         }
     )
@@ -191,7 +209,7 @@ def _scorer(order: int, shards: int, total: int, distinct: int, texts: int, prio
         for n in range(1, order + 1):
             grams = Grams(hashes, tokens, sizes, n, shards)
             found = sorted((a for a in answers.to_pylist() if a["n"] == n), key=lambda a: a["shard"])
-            codes = np.concatenate([unpack(a["codes"], a["size"], np.uint64 if n == 1 else np.uint16) for a in found])
+            codes = np.concatenate([unpack_planes(a["codes"], a["size"], np.uint64 if n == 1 else np.uint16) for a in found])
             if n == 1:
                 count = codes[grams.number].astype(float)
                 known = np.add.reduceat((count > 0).astype(np.int64), starts)

@@ -334,3 +334,15 @@ def test_long_conversations_keep_their_turns(spark):
     rows = rows.withColumn("text", F.when(F.col("role") == "assistant", F.repeat("text", F.lit(21_000_000))).otherwise(F.col("text")))
     got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat_format.conversation_digests(rows).collect()}
     assert got == {1: (2, 21_000_000), 2: (1, 0)}
+
+
+def test_keys_of_ngrams_pack_as_well_over_many_shards():
+    # Made-up words, so that the n-grams differ as in real text.
+    rng = np.random.default_rng(0)
+    hashes, tokens, sizes = ngram_model.encode_chunk([b" ".join(b"w%d" % i for i in rng.zipf(1.3, 200_000) % 50_000)])
+
+    def packed(shards):
+        grams = ngram_model.Grams(hashes, tokens, sizes, 3, shards)
+        return sum(len(ngram_model.pack_planes(np.diff(grams.keys[part], prepend=np.uint64(0)))) for _, part in grams.parts)
+
+    assert packed(50) < 1.12 * packed(1)
