@@ -41,19 +41,34 @@ def check_unique_keys(wh: Warehouse) -> DataFrame:
     """Keys held by more than one distinct row: the nine primary keys and the production batch id."""
     frames = []
     for name in TABLES:
-        rows = wh.rows(name)
+        rows = _told_apart(wh, name)
         if name == "dim_scenario":
             cols, text = [SCENARIO], F.col(SCENARIO)
         else:
             cols, text = [SCENARIO, KEY[name]], _key_text(name)
         frames.append(_repeats(rows, name, "primary_key", cols, text))
-    prod = wh.rows("fact_production_event")
+    prod = _told_apart(wh, "fact_production_event", "batch_id")
     frames.append(
         _repeats(prod, "fact_production_event", "unique_batch", [SCENARIO, "batch_id"], F.col("batch_id").cast("string"))
     )
     return _union(frames)
 
 
+def _told_apart(wh: Warehouse, name: str, key: str | None = None) -> DataFrame:
+    """Scenario and key of each distinct row of a table.
+
+    Rows are told apart by 128 bits of hashes of their values, which take far less memory than
+    the values. Which values are NULL is hashed too, as a hash passes over a NULL.
+    """
+    keys = dict.fromkeys([SCENARIO, key or KEY[name]])
+    if wh.clean:
+        return wh.table(name).select(*keys)
+    values = [F.col(c) for c in wh.table(name).columns]
+    nulls = [value.isNull() for value in values]
+    prints = [F.xxhash64(F.lit(seed), *nulls, *values).alias(f"_print{seed}") for seed in (1, 2)]
+    return wh.table(name).select(*keys, *prints).distinct()
+
+
 def _repeats(rows: DataFrame, name: str, rule: str, cols: list[str], text: Column) -> DataFrame:
     present = F.lit(True)
     for c in cols:

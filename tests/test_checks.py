@@ -102,3 +102,17 @@ def test_coerce_numeric(spark):
     converted, rejects = prepare.coerce_numeric(df, {"v": IntegerType()}, ["k"])
     assert {r["k"]: r["v"] for r in converted.collect()} == {"a": 12, "b": None, "c": None, "d": None}
     assert rows(rejects) == {("c", "v", ""), ("d", "v", "abc")}
+
+
+def test_unique_keys_tell_rows_apart_by_where_a_value_is_missing(spark):
+    def edit(rs):
+        (row,) = (r for r in rs if r[0] == 2 and r[12] == "S1")
+        return [r for r in rs if r is not row] + [row[:7] + times + row[9:] for times in ((5.0, None), (None, 5.0), (None, 5.0))]
+
+    found = checks.check_unique_keys(warehouse(spark, {"fact_production_event": edit}))
+    assert {r[:2] + r[3:] for r in rows(found)} == {
+        ("fact_production_event", "primary_key", "2", 2),
+        ("fact_production_event", "unique_batch", "2", 2),
+    }
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any("actual_cycle_time" in line for line in plan.splitlines() if "hashpartitioning" in line)
