@@ -171,19 +171,25 @@ def find_overlaps(
     The benchmark is matched in blocks of bounded size. Between two blocks the documents found so
     far are written to the shared checkpoint folder, so a task only ever holds one automaton.
     """
+    return DataFrame.mapInArrow(*_last_block(docs, benchmark, window, text_column, item_column, item_text))
+
+
+def _last_block(docs: DataFrame, benchmark: DataFrame, window: int, text_column: str, item_column: str = "item_id", item_text: str = "text"):
+    """The documents with the matches of all blocks of items but the last, the function that adds those of the last, and the schema it gives."""
     source = docs.drop("n_words", "hits", "items")
     names = source.columns
     schema = StructType([*source.schema.fields, *StructType.fromDDL(f"n_words long, {MATCHES}").fields])
     found = source.select("*", F.lit(0).cast("long").alias("n_words"), F.expr("array()").cast("array<struct<start:int,end:int>>").alias("hits"), F.expr("array()").cast("array<string>").alias("items"))
     items = benchmark.select(text_or_empty(item_column), text_or_empty(item_text).cast("binary"))
     position = names.index(text_column)
-    for number, automaton in enumerate(item_blocks(items, window)):
-        if number:
+    match = None
+    for automaton in item_blocks(items, window):
+        if match:
             path = scratch_path(docs.sparkSession, "overlaps")
-            found.write.parquet(path)
+            found.mapInArrow(match, schema).write.parquet(path)
             found = docs.sparkSession.read.parquet(path)
-        found = found.mapInArrow(_matcher(automaton, position), schema)
-    return found
+        match = _matcher(automaton, position)
+    return found, match, schema
 
 
 def _matcher(automaton: SuffixAutomaton, position: int):
@@ -222,16 +228,17 @@ def remove_overlaps(
 
     Columns and clean rows, null texts among them, stay as they are.
     """
-    found = find_overlaps(pack(docs, text=text_column), benchmark, window)
-    covered = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
-    kept = found.where(covered <= F.lit(max_coverage) * F.col("n_words")).select("rest", "text", "hits")
+    found, match, _ = _last_block(pack(docs, text=text_column), benchmark, window, "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for row, spans in enumerate(batch.column("hits").to_pylist()):
-                if spans:
+        # Matching and cutting share a Python process, as two steps would keep one each.
+        for batch in match(batches):
+            texts, kept = batch.column("text").to_pylist(), []
+            for row, (spans, n_words) in enumerate(zip(batch.column("hits").to_pylist(), batch.column("n_words").to_pylist(), strict=True)):
+                kept.append(sum(s["end"] - s["start"] for s in spans) <= max_coverage * n_words)
+                if spans and kept[row]:
                     texts[row] = cut_words(texts[row].encode(), [(s["start"], s["end"]) for s in spans]).decode()
-            yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string())], names=["rest", "text"])
+            rows = pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string())], names=["rest", "text"])
+            yield rows.filter(pa.array(kept, pa.bool_()))
 
-    return unpack(kept.mapInArrow(cut, kept.drop("hits").schema), docs.columns, text=text_column)
+    return unpack(found.mapInArrow(cut, found.select("rest", "text").schema), docs.columns, text=text_column)

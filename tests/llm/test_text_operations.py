@@ -98,6 +98,8 @@ def test_benchmark_overlap_matches_window_search(spark, docs, empty, monkeypatch
     cleaned = benchmark_overlap.remove_overlaps(docs, bench)
     assert cleaned.columns == docs.columns
     assert {r.doc_id for r in cleaned.collect()} == {1, 2, 3, 4, 5, 7, 8, None}
+    # One Python step, as each keeps a process with memory of its own.
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     assert benchmark_overlap.find_overlaps(cleaned, bench).where("size(hits) > 0").count() == 0
     assert benchmark_overlap.find_overlaps(empty, bench.where("false")).count() == 0
 
