@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabkpi.functions.columns import row_prints
 from fabkpi.functions.running import max_before
 from fabkpi.sources.tables import (
     FACTS,
@@ -55,18 +56,11 @@ def check_unique_keys(wh: Warehouse) -> DataFrame:
 
 
 def _told_apart(wh: Warehouse, name: str, key: str | None = None) -> DataFrame:
-    """Scenario and key of each distinct row of a table.
-
-    Rows are told apart by 128 bits of hashes of their values, which take far less memory than
-    the values. Which values are NULL is hashed too, as a hash passes over a NULL.
-    """
+    """Scenario and key of each distinct row of a table."""
     keys = dict.fromkeys([SCENARIO, key or KEY[name]])
     if wh.clean:
         return wh.table(name).select(*keys)
-    values = [F.col(c) for c in wh.table(name).columns]
-    nulls = [value.isNull() for value in values]
-    prints = [F.xxhash64(F.lit(seed), *nulls, *values).alias(f"_print{seed}") for seed in (1, 2)]
-    return wh.table(name).select(*keys, *prints).distinct()
+    return wh.table(name).select(*keys, *row_prints(wh.table(name).columns)).distinct()
 
 
 def _repeats(rows: DataFrame, name: str, rule: str, cols: list[str], text: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -13,6 +14,8 @@ from fabkpi.functions.columns import normalized_text, sim_date
 from fabkpi.functions.quantiles import approx_nearest_rank, exact_percentiles
 from fabkpi.functions.ranking import numbered
 from fabkpi.functions.running import max_before, running_sum
+from fabkpi.sources.tables import SCHEMAS
+from fabkpi.streaming.jobs import without_copies
 
 
 def _values(seed: int = 3):
@@ -89,3 +92,12 @@ def test_rows_without_a_group_value_are_kept(spark):
     assert {(r.scenario_id, r.t): r.total for r in summed.collect()} == {("a", 1): 5, ("a", 2): 11, (None, 1): 7, (None, 90000): 15}
     counted = numbered(df, ["scenario_id"], [F.col("t").asc()])
     assert {(r.scenario_id, r.t): r.row_number for r in counted.collect()} == {("a", 1): 1, ("a", 2): 2, (None, 1): 1, (None, 90000): 2}
+
+
+def test_first_copies_are_told_apart_by_hashes(spark):
+    names = SCHEMAS["fact_quality_event"].fieldNames()
+    row = lambda **values: tuple(values.get(name) for name in names)
+    # Rows made up for the test: a late copy, and two rows that differ in where their NULL stands.
+    rows = [row(quality_id=1, units_approved=5), row(quality_id=1, units_approved=5, created_at=datetime(2026, 1, 2)), row(quality_id=1, units_scrapped=5)]
+    found = without_copies(spark.createDataFrame(rows, SCHEMAS["fact_quality_event"]), "fact_quality_event", ["units_approved", "units_scrapped"])
+    assert {tuple(r) for r in found.collect()} == {(5, None), (None, 5)} and found.count() == 2
