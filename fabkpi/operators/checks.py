@@ -1,18 +1,21 @@
 """Data-quality checks over the nine tables.
 
 Parquet tables enforce no constraints, so each check scans the tables and
-returns one row per violation instead of stopping at the first one. Each
-table is scanned once per check; parent links to small dimensions become
-broadcast joins, and only links to the work-order fact shuffle.
+returns one row per violation instead of stopping at the first one. Parent links
+are looked up per distinct id; the few ids without a parent are then
+joined back to the rows, which are not shuffled for it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fabkpi.functions.columns import row_prints
 from fabkpi.functions.running import max_before
+from fabkpi.session import written_once
 from fabkpi.sources.tables import (
     FACTS,
     KEY,
@@ -85,37 +88,52 @@ def _repeats(rows: DataFrame, name: str, rule: str, cols: list[str], text: Colum
 # ----------------------------------------------------------------- parent links
 
 
-def _parent_keys(wh: Warehouse, parent: str, child_col: str) -> DataFrame:
-    src = wh.table(parent)
-    if parent == "dim_scenario":
-        return src.select(SCENARIO).where(F.col(SCENARIO).isNotNull()).distinct()
-    return (
-        src.select(SCENARIO, F.col(KEY[parent]).alias(child_col))
-        .where(F.col(SCENARIO).isNotNull() & F.col(child_col).isNotNull())
-        .distinct()
-    )
+def _parent_ids(wh: Warehouse, parent: str) -> DataFrame:
+    return wh.table(parent).select(*dict.fromkeys([SCENARIO, KEY[parent]]))
 
 
-def with_link_flags(wh: Warehouse, name: str, rows: DataFrame) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """Add one flag column per parent link of ``name``: true when the parent id is missing.
+def missing_ids(rows: DataFrame, name: str, parent_ids: Callable[[str], DataFrame]) -> DataFrame:
+    """The parent ids that rows of table ``name`` give and the parent lacks: column_name, scenario and id as text.
+
+    ``parent_ids`` gives the scenario and key of a parent table's rows. Each id is looked up once, however many
+    rows give it, and without their other columns.
+    """
+    found = []
+    for child, col, parent in LINKS:
+        if child != name:
+            continue
+        keys = list(dict.fromkeys([SCENARIO, col]))
+        ids = rows.dropna(subset=keys).select(*keys).distinct()
+        lacking = ids.join(parent_ids(parent).toDF(*keys), keys, "left_anti")
+        found.append(lacking.select(F.lit(col).alias("column_name"), SCENARIO, F.col(col).cast("string").alias("id")))
+    return _union(found)
+
+
+def flag_missing(rows: DataFrame, name: str, missing: DataFrame) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Add one flag column per parent link of ``name``: true when the parent id is among the `missing_ids`.
 
-    NULL ids are never flagged. Returns the frame and (flag column, child column) pairs.
+    NULL ids are never flagged. Returns the frame and (flag column, child column) pairs. Missing ids are mostly
+    few: where ``missing`` was written before, Spark knows its size and leaves the rows where they are.
     """
-    flags = []
-    out = rows
-    for i, (child, col, parent) in enumerate(LINKS):
+    flags, out = [], rows
+    for i, (child, col, _) in enumerate(LINKS):
         if child != name:
             continue
-        ok = f"_ok{i}"
-        keys = [SCENARIO] if col == SCENARIO else [SCENARIO, col]
-        out = out.join(_parent_keys(wh, parent, col).withColumn(ok, F.lit(True)), keys, "left")
-        present = F.col(SCENARIO).isNotNull() & F.col(col).isNotNull()
-        flag = f"_fk{i}"
-        out = out.withColumn(flag, present & F.col(ok).isNull()).drop(ok)
+        keys, flag = list(dict.fromkeys([SCENARIO, col])), f"_fk{i}"
+        ids = missing.where(F.col("column_name") == col).withColumn(col, F.col("id").cast(rows.schema[col].dataType))
+        out = out.join(ids.select(*keys, F.lit(True).alias(flag)), keys, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
         flags.append((flag, col))
     return out, flags
 
 
+def with_link_flags(wh: Warehouse, name: str, rows: DataFrame) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Rows of table ``name`` with the flags of `flag_missing`. The missing ids of all tables are written once."""
+    if "missing" not in wh._cache:
+        ids = [missing_ids(wh.table(t), t, lambda p: _parent_ids(wh, p)).withColumn("table_name", F.lit(t)) for t in TABLES[1:]]
+        wh._cache["missing"] = written_once(_union(ids).repartition("id"), "missing-parents")
+    return flag_missing(rows, name, wh._cache["missing"].where(F.col("table_name") == name))
+
+
 def check_foreign_keys(wh: Warehouse) -> DataFrame:
     """Rows whose parent id is missing from the parent table of the same scenario (23 links)."""
     frames = []

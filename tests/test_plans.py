@@ -77,3 +77,21 @@ def test_step_view_shuffles_each_fact_once_without_broadcasts(spark):
             else:
                 spark.conf.set(k, v)
     assert len(re.findall(r"Exchange hashpartitioning", text)) == 3
+
+
+def test_parent_links_are_looked_up_per_id_not_per_row(spark):
+    # With this limit the orders are too large to broadcast.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "20KB")
+        text = plan_text(Q.check_foreign_keys(spark, data_dir("sf0.01")))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" not in text
+    assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
