@@ -95,3 +95,12 @@ def test_parent_links_are_looked_up_per_id_not_per_row(spark):
                 spark.conf.set(k, v)
     assert "SortMergeJoin" not in text
     assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
+
+
+@pytest.mark.parametrize("name", ["fact_work_order", "fact_production_event"])
+def test_rows_to_load_are_shuffled_once(spark, name):
+    from fabkpi.sources import store
+
+    missing = spark.createDataFrame([], "column_name string, scenario_id string, id string").hint("broadcast")
+    rows = read_warehouse(spark, data_dir("sf0.01")).table(name)
+    assert len(re.findall(r"Exchange hashpartitioning", plan_text(store.tag_for_load(rows, name, missing)))) == 1
