@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fabkpi.functions.quantiles import exact_percentiles
 from fabkpi.operators.flow import expected_step_yield, wip_timeline
 from fabkpi.plans import views as V
+from fabkpi.session import written_once
 from fabkpi.sources.tables import SCENARIO, Warehouse
 
 HOLDOUT_SHARE = 0.3
@@ -41,7 +42,7 @@ def _split(df: DataFrame, time_col: str) -> DataFrame:
     cut = F.col("_t0") + F.lit(1 - HOLDOUT_SHARE) * span
     valid_cut = F.col("_t0") + F.lit((1 - HOLDOUT_SHARE) * (1 - VALID_SHARE)) * span
     return (
-        df.join(rng, SCENARIO)
+        df.join(F.broadcast(rng), SCENARIO)
         .withColumn("_holdout", F.coalesce(F.col(time_col) >= cut, F.lit(False)))
         .withColumn("_valid", F.coalesce(~F.col("_holdout") & (F.col(time_col) >= valid_cut), F.lit(False)))
         .drop("_t0", "_t1")
@@ -71,12 +72,13 @@ def _fit_and_score(
         F.sum(F.when(F.col("_holdout"), 1).otherwise(0)).cast("bigint").alias("n_holdout"),
     )
     keep = counts.where((F.col("n_train") >= MIN_ROWS) & (F.col("n_holdout") >= MIN_ROWS))
-    data = rows.join(keep.select(SCENARIO), SCENARIO, "left_semi").fillna(-1.0, subset=numeric)
+    # What has one row per scenario is broadcast, so that the rows stay where they are.
+    data = rows.join(F.broadcast(keep.select(SCENARIO)), SCENARIO, "left_semi").fillna(-1.0, subset=numeric)
     train = data.where(~F.col("_holdout"))
     offsets = exact_percentiles(
         train.select(SCENARIO, (F.col("label") - F.col("anchor")).alias("_r")), [SCENARIO], "_r", {"_offset": 0.5}
     )
-    data = data.join(offsets, SCENARIO).withColumn("_simple", F.col("anchor") + F.col("_offset"))
+    data = data.join(F.broadcast(offsets), SCENARIO).withColumn("_simple", F.col("anchor") + F.col("_offset"))
     # Saved once: the fit, the scoring and the choice all read these rows.
     data = data.withColumn("_resid", F.col("label") - F.col("_simple")).checkpoint()
     cats = [SCENARIO] + categorical
@@ -97,7 +99,7 @@ def _fit_and_score(
     scored = fitted.transform(data.where(F.col("_holdout") | F.col("_valid"))).withColumn(
         "_boosted", F.col("_simple") + F.col("_corr")
     )
-    scored = scored.join(baseline, SCENARIO)
+    scored = scored.join(F.broadcast(baseline), SCENARIO)
     options = [
         F.col("_base") + weight * (F.col(variant) - F.col("_base"))
         for variant in ("_simple", "_boosted")
@@ -110,7 +112,7 @@ def _fit_and_score(
     choice = (
         scored.where(F.col("_valid")).groupBy(SCENARIO).agg(best.alias("_best")).where("_best.gain > 0").select(SCENARIO, "_best.i")
     )
-    held = scored.where(F.col("_holdout")).join(choice, SCENARIO, "left")
+    held = scored.where(F.col("_holdout")).join(F.broadcast(choice), SCENARIO, "left")
     pred = F.coalesce(*[F.when(F.col("i") == i, guess) for i, guess in enumerate(options)], F.col("_base"))
     errors = held.groupBy(SCENARIO).agg(
         F.avg(F.abs(F.col("label") - F.col("_base"))).alias("mae_baseline"),
@@ -140,7 +142,8 @@ def step_yield_model(wh: Warehouse) -> DataFrame:
             F.coalesce("machine_type", F.lit("unknown")).alias("machine_type"),
         )
     )
-    rows = _split(rows, "process_end")
+    # The split, the baseline and the fit each read these rows, which join all steps to their orders.
+    rows = _split(written_once(rows, "step-yields"), "process_end")
     base = rows.where(~F.col("_holdout")).groupBy(SCENARIO).agg(F.avg("label").alias("_base"))
     return _fit_and_score(
         rows,
@@ -170,7 +173,8 @@ def lead_time_model(wh: Warehouse) -> DataFrame:
             F.coalesce(F.col("total_ideal_cycle_time") / 86400, F.lit(0.0)).alias("anchor"),
         )
     )
-    rows = _split(rows, "work_order_start_time")
+    # The split, the baseline and the fit each read these rows, which join all orders to the work in progress.
+    rows = _split(written_once(rows, "lead-times"), "work_order_start_time")
     base = exact_percentiles(rows.where(~F.col("_holdout")), [SCENARIO], "label", {"_base": 0.5})
     return _fit_and_score(
         rows,

@@ -104,3 +104,9 @@ def test_rows_to_load_are_shuffled_once(spark, name):
     missing = spark.createDataFrame([], "column_name string, scenario_id string, id string").hint("broadcast")
     rows = read_warehouse(spark, data_dir("sf0.01")).table(name)
     assert len(re.findall(r"Exchange hashpartitioning", plan_text(store.tag_for_load(rows, name, missing)))) == 1
+
+
+@pytest.mark.parametrize("name", ["step_yield_model", "lead_time_model"])
+def test_models_build_their_rows_once(spark, name):
+    text = plan_text(getattr(Q, name)(spark, data_dir("sf0.01")))
+    assert "fact_" not in text
