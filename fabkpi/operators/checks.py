@@ -229,42 +229,28 @@ def carried_input(wh: Warehouse) -> DataFrame:
 
     The expected input is the approved units of the order's next lower step
     (ties: larger event time, then larger quality_id), or the order's planned
-    quantity at its lowest step. Inspections are laid out by order once;
-    the per-step carry is folded into one small map per order (one entry
-    per step), so every join is on the order key and reuses that layout.
+    quantity at its lowest step. Inspections are laid out by order and sorted
+    once: the row before a step's first one is the last of the step below.
     """
     from fabkpi.plans.views import rows_by_order
 
-    q = rows_by_order(wh, "fact_quality_event")
-    key = [SCENARIO, "work_order_id"]
-    # An inspection without a step number has no place in the order of steps.
-    reps = q.where(F.col("step_number").isNotNull()).groupBy(*key, "step_number").agg(
-        F.max_by("units_approved", F.struct("event_time", "quality_id", "units_approved")).alias("_approved")
-    )
-    w = Window.partitionBy(*key).orderBy("step_number")
-    steps = (
-        reps.select(
-            *key,
-            "step_number",
-            F.lag("_approved").over(w).alias("_prev_approved"),
-            (F.row_number().over(w) == 1).alias("_lowest"),
-        )
-        .groupBy(*key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("step_number", F.struct("_prev_approved", "_lowest")))).alias("_steps"))
-    )
-    planned = wh.orders().select(*key, "planned_quantity")
-    step = F.when(F.col("step_number").isNotNull(), F.try_element_at("_steps", F.col("step_number")))
+    key, place = [SCENARIO, "work_order_id"], ["event_time", "quality_id", "units_approved"]
+    # An inspection without a step number has no place in the order of steps. Such rows are sorted first.
+    before = Window.partitionBy(*key).orderBy("step_number", *place)
+    step = Window.partitionBy(*key, "step_number").orderBy(*place)
+    below = F.struct(F.lag("step_number").over(before).alias("step_number"), F.lag("units_approved").over(before).alias("units_approved"))
+    planned = wh.orders().select(*key, F.col("planned_quantity").cast("bigint").alias("_planned"))
+    lowest = F.col("_below.step_number").isNull()
     return (
-        q.join(steps, key, "left")
+        rows_by_order(wh, "fact_quality_event")
+        .withColumn("_below", below)
+        .withColumn("_below", F.first("_below").over(step))
         .join(planned, key, "left")
-        .withColumn("_step", step)
         .withColumn(
             "expected_input",
-            F.when(F.col("_step._lowest"), F.col("planned_quantity").cast("bigint")).otherwise(
-                F.col("_step._prev_approved")
-            ),
+            F.when(F.col("step_number").isNotNull(), F.when(lowest, F.col("_planned")).otherwise(F.col("_below.units_approved"))),
         )
-        .drop("_steps", "_step", "planned_quantity")
+        .drop("_below", "_planned")
     )
 
 
@@ -342,29 +328,33 @@ def planned_steps(wh: Warehouse) -> DataFrame:
 
 
 def check_route_conformance(wh: Warehouse) -> DataFrame:
-    """Orders whose executed steps differ from their route, and steps on a machine of the wrong type."""
+    """Orders whose executed steps differ from their route, and steps on a machine of the wrong type.
+
+    Planned and executed steps are counted together, so both are shuffled once for all rules.
+    """
     key = [SCENARIO, "work_order_id", "process_route_id"]
-    prod = wh.rows("fact_production_event")
-    executed = prod.groupBy(*key).agg(F.count("*").alias("_n"))
-    planned = planned_steps(wh).distinct()
-    missing = planned.join(executed, key, "left_anti").withColumn("rule", F.lit("missing_step"))
-    extra = executed.join(planned, key, "left_anti").select(*key).withColumn("rule", F.lit("extra_step"))
-    repeated = executed.where(F.col("_n") > 1).select(*key).withColumn("rule", F.lit("repeated_step"))
     mtype = wh.dim("dim_machine").select(SCENARIO, "machine_id", F.col("machine_type").alias("_mt"))
     rtype = wh.dim("dim_process_route").select(SCENARIO, "process_route_id", F.col("machine_type").alias("_rt"))
-    wrong = (
-        prod.select(*key, "machine_id")
-        .join(mtype, [SCENARIO, "machine_id"])
-        .join(rtype, [SCENARIO, "process_route_id"])
-        .where(F.col("_mt") != F.col("_rt"))
-        .select(*key)
-        .withColumn("rule", F.lit("wrong_machine_type"))
-    )
-    return (
-        _union([missing, extra, repeated, wrong])
-        .select("rule", SCENARIO, "work_order_id", "process_route_id")
-        .distinct()
+    executed = (
+        wh.rows("fact_production_event")
+        .select(*key, "machine_id")
+        .join(mtype, [SCENARIO, "machine_id"], "left")
+        .join(rtype, [SCENARIO, "process_route_id"], "left")
+        .select(*key, F.lit(0).alias("_planned"), F.lit(1).alias("_ran"), F.when(F.col("_mt") != F.col("_rt"), 1).otherwise(0).alias("_wrong"))
     )
+    planned = planned_steps(wh).select(*key, F.lit(1).alias("_planned"), F.lit(0).alias("_ran"), F.lit(0).alias("_wrong"))
+    steps = planned.unionByName(executed).groupBy(*key).agg(*(F.sum(c).alias(c) for c in ("_planned", "_ran", "_wrong")))
+    is_planned, ran = F.col("_planned") > 0, F.col("_ran") > 0
+    # A step without an id is no other step.
+    unknown = F.col(SCENARIO).isNull() | F.col("work_order_id").isNull() | F.col("process_route_id").isNull()
+    broken = {
+        "missing_step": is_planned & (~ran | unknown),
+        "extra_step": ran & (~is_planned | unknown),
+        "repeated_step": F.col("_ran") > 1,
+        "wrong_machine_type": F.col("_wrong") > 0,
+    }
+    rules = F.array_compact(F.array(*[F.when(found, F.lit(rule)) for rule, found in broken.items()]))
+    return steps.select(F.explode(rules).alias("rule"), *key)
 
 
 # -------------------------------------------------------------------- quarantine

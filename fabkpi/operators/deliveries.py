@@ -13,14 +13,16 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabkpi.functions.columns import row_prints
 from fabkpi.functions.running import max_before
 from fabkpi.operators import checks as C
 from fabkpi.plans import views as V
-from fabkpi.session import scratch_path
+from fabkpi.session import written_once
 from fabkpi.sources.tables import DIMENSIONS, FACTS, KEY, LINKS, ORDER_KEY, SCENARIO, TABLES, Warehouse
 
 #: The arrival date of what is there from the start, and the end of faults that stay open.
@@ -42,7 +44,7 @@ def _arrived(name: str) -> Column:
     return F.lit(START) if name in DIMENSIONS else F.coalesce(F.to_date("created_at"), F.lit(START))
 
 
-def _faults(rows: DataFrame, check: str, table: str, rule: Column, key: str, details: list[str], since: Column, until: Column | None = None) -> DataFrame:
+def _faults(rows: DataFrame, check: str | Column, table: str, rule: Column, key: str, details: list[str], since: Column, until: Column | None = None) -> DataFrame:
     texts = F.array(*(F.col(name).cast("string") for name in details)).cast("array<string>")
     return rows.select(
         F.lit(check).alias("check_name"),
@@ -56,34 +58,49 @@ def _faults(rows: DataFrame, check: str, table: str, rule: Column, key: str, det
     )
 
 
+def _distinct_rows(wh: Warehouse, name: str, key: str, *columns: str) -> DataFrame:
+    """Scenario, key, arrival and the named columns of each distinct row that has a key, laid out by scenario and key."""
+    keys = list(dict.fromkeys([SCENARIO, key]))
+    rows = wh.table(name).dropna(subset=keys).select(*keys, *columns, _arrived(name).alias("arrived"), *row_prints(wh.table(name).columns))
+    return rows.repartition(*keys).distinct()
+
+
 def _repeated_keys(wh: Warehouse) -> list[DataFrame]:
     """A key is repeated from the arrival of its second row on."""
     keys = [(name, "primary_key", KEY[name]) for name in TABLES] + [("fact_production_event", "unique_batch", "batch_id")]
     found = []
     for name, rule, key in keys:
-        columns = list(dict.fromkeys([SCENARIO, key]))
-        rows = wh.rows(name).dropna(subset=columns).select(*columns, _arrived(name).alias("arrived"))
-        order = Window.partitionBy(*columns).orderBy("arrived")
-        second = rows.withColumn("place", F.row_number().over(order)).where("place = 2")
+        order = Window.partitionBy(*dict.fromkeys([SCENARIO, key])).orderBy("arrived")
+        second = _distinct_rows(wh, name, key).withColumn("place", F.row_number().over(order)).where("place = 2")
         found.append(_faults(second, "check_unique_keys", name, F.lit(rule), key, [], F.col("arrived")))
     return found
 
 
 def _missing_parents(wh: Warehouse) -> list[DataFrame]:
-    """A parent is missing from the arrival of the row that names it until its own."""
+    """A parent is missing from the arrival of the row that names it until its own.
+
+    Orders are looked up once per id, and only those that come late or never are joined to the rows.
+    """
     found = []
     for name in TABLES[1:]:
-        rows, missing = wh.table(name).withColumn("arrived", _arrived(name)), []
+        rows, late, missing = wh.table(name).withColumn("arrived", _arrived(name)), [], []
         for child, column, parent in LINKS:
             if child != name:
                 continue
-            keys = list(dict.fromkeys([SCENARIO, column]))
+            keys, arrival, otherwise = list(dict.fromkeys([SCENARIO, column])), f"{column}_arrived", OPEN
             parents = wh.table(parent).select(*(F.col(p).alias(c) for p, c in zip([SCENARIO, KEY[parent]], keys)), _arrived(parent).alias("day"))
-            rows = rows.join(parents.groupBy(*keys).agg(F.min("day").alias(f"{column}_arrived")), keys, "left")
-            until = F.coalesce(f"{column}_arrived", F.lit(OPEN))
+            parents = parents.groupBy(*keys).agg(F.min("day").alias(arrival))
+            if parent in FACTS:
+                named = wh.table(name).dropna(subset=keys).groupBy(*keys).agg(F.min(_arrived(name)).alias("first"))
+                parents = named.join(parents, keys, "left").withColumn(arrival, F.coalesce(arrival, F.lit(OPEN)))
+                parents = written_once(parents.where(F.col(arrival) > F.col("first")).drop("first"), "late-parents")
+                otherwise = START
+            rows = rows.join(parents, keys, "left")
+            until = F.coalesce(arrival, F.lit(otherwise))
+            late.append(F.col(column).isNotNull() & (until > F.col("arrived")))
             value = F.struct(F.lit(column).alias("column"), F.col(column).cast("string").alias("value"), until.alias("until"))
-            missing.append(F.when(F.col(column).isNotNull() & (until > F.col("arrived")), value))
-        rows = rows.withColumn("missing", F.explode(F.array_compact(F.array(*missing)))).select("*", "missing.*")
+            missing.append(F.when(late[-1], value))
+        rows = rows.where(reduce(or_, late)).withColumn("missing", F.explode(F.array_compact(F.array(*missing)))).select("*", "missing.*")
         found.append(_faults(rows, "check_foreign_keys", name, F.col("column"), KEY[name], ["value"], F.col("arrived"), F.col("until")))
     return found
 
@@ -92,10 +109,13 @@ def _faulty_rows(wh: Warehouse) -> list[DataFrame]:
     """Missing values and times out of order, which stay from the arrival of their row on."""
     found = []
     for name in TABLES:
-        rows = wh.table(name).where(C.any_null(name)).withColumn("column", F.explode(C.null_columns(name)))
-        found.append(_faults(rows, "check_required_columns", name, F.col("column"), KEY[name], [], _arrived(name)))
-        for rule, bad in C.time_rules(name):
-            found.append(_faults(wh.table(name).where(bad), "check_time_order", name, F.lit(rule), KEY[name], [], _arrived(name)))
+        fault = lambda check, rule: F.struct(F.lit(check).alias("check"), rule.alias("rule"))
+        rules = C.time_rules(name)
+        missing = F.transform(C.null_columns(name), lambda column: fault("check_required_columns", column))
+        mistimed = F.array_compact(F.array(*(F.when(bad, fault("check_time_order", F.lit(rule))) for rule, bad in rules)))
+        rows = wh.table(name).where(reduce(or_, [bad for _, bad in rules], C.any_null(name)))
+        rows = rows.withColumn("fault", F.explode(F.concat(missing, mistimed) if rules else missing)).select("*", "fault.*")
+        found.append(_faults(rows, F.col("check"), name, F.col("rule"), KEY[name], [], _arrived(name)))
     return found
 
 
@@ -106,16 +126,16 @@ def _overlaps(wh: Warehouse) -> DataFrame:
     """
     machine, order = [SCENARIO, "machine_id"], ["process_start", "process_end", "event_id", "arrived"]
     steps = (
-        wh.rows("fact_production_event")
+        _distinct_rows(wh, "fact_production_event", "event_id", "machine_id", "process_start", "process_end")
         .dropna(subset=["machine_id", "process_start", "process_end"])
-        .withColumn("arrived", _arrived("fact_production_event"))
         .groupBy(*machine, *order)
         .agg(F.count("*").alias("copies"))
     )
+    steps = written_once(steps, "arrived-steps")
     day = F.floor(F.col("process_start") / 86400)
     late = max_before(steps, machine, order, "process_end", "busy_until", day)
     twice = (F.col("copies") > 1) & (F.col("process_end") > F.col("process_start"))
-    late = late.where((F.col("process_start") < F.col("busy_until")) | twice)
+    late = written_once(late.where((F.col("process_start") < F.col("busy_until")) | twice), "overlapping-steps")
     dates = steps.select(*machine, F.col("arrived").alias("date")).distinct()
     asked = late.join(dates, machine).withColumn("asked", F.lit(0))
     placed = steps.withColumn("date", F.col("arrived")).withColumn("asked", F.lit(1)).withColumn("ends", F.col("process_end"))
@@ -127,44 +147,28 @@ def _overlaps(wh: Warehouse) -> DataFrame:
     return _faults(found, "check_machine_overlap", "fact_production_event", F.lit("overlap"), "event_id", ["machine_id", "process_start"], since)
 
 
-def _order_states(wh: Warehouse) -> tuple[Warehouse, DataFrame]:
+def _order_states(wh: Warehouse) -> Warehouse:
     """Every order as it was after each date on which it, or steps or inspections of it, arrived.
 
-    In the returned tables an order's state on a date has a scenario of its own, named by date and scenario.
-    The second result tells for each state from when until when it holds. Both are written to the shared
-    checkpoint folder, as several checks read them more than once.
+    In the returned tables each state is an order of its own: its id holds since when and until when the state
+    lasts, and the order's id.
     """
-    spark, folder = wh.table("fact_work_order").sparkSession, scratch_path(wh.table("fact_work_order").sparkSession, "order-states")
-
-    def stored(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     facts = ("fact_work_order", "fact_production_event", "fact_quality_event")
-    seen = reduce(DataFrame.unionByName, [wh.table(name).select(*ORDER_KEY, _arrived(name).alias("arrived")) for name in facts])
-    dates = stored("dates", seen.groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_set("arrived")).alias("dates")))
-    state = F.concat_ws(" ", F.date_format("since", "yyyy-MM-dd"), SCENARIO)
-    raw = {}
+    seen = reduce(DataFrame.unionByName, [wh.table(name).select(*ORDER_KEY, _arrived(name).alias("arrived")).distinct() for name in facts])
+    dates = written_once(seen.groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_set("arrived")).alias("dates")), "order-dates")
+    spans = F.transform("dates", lambda day, n: F.struct(day.alias("since"), F.coalesce(F.get("dates", n + 1), F.lit(OPEN)).alias("until")))
+    raw = dict(wh.raw)
     for name in facts:
         rows = V.rows_by_order(wh, name).withColumn("arrived", _arrived(name)).join(dates, ORDER_KEY)
-        rows = rows.withColumn("since", F.explode(F.filter("dates", lambda day: day >= F.col("arrived"))))
-        raw[name] = stored(name, rows.withColumn(SCENARIO, state).select(*wh.table(name).columns))
-    spans = dates.select(*ORDER_KEY, "dates", F.posexplode("dates").alias("place", "since")).select(
-        state.alias("state"), *ORDER_KEY, "since", F.coalesce(F.get("dates", F.col("place") + 1), F.lit(OPEN)).alias("until")
-    )
-    states = spans.select(SCENARIO, "state").distinct()
-    for name in DIMENSIONS:
-        raw[name] = wh.table(name).join(states, SCENARIO).withColumn(SCENARIO, F.col("state")).select(*wh.table(name).columns)
-    return Warehouse(raw, clean=True), spans
-
-
-def _during(found: DataFrame, spans: DataFrame) -> DataFrame:
-    return found.withColumnRenamed(SCENARIO, "state").join(spans, ["state", "work_order_id"])
+        rows = rows.withColumn("span", F.explode(F.filter(spans, lambda span: span["since"] >= F.col("arrived"))))
+        raw[name] = rows.withColumn("work_order_id", F.struct("span.since", "span.until", "work_order_id")).select(*wh.table(name).columns)
+    return Warehouse(raw, clean=True)
 
 
-def _unbalanced(states: Warehouse, spans: DataFrame) -> DataFrame:
+def _unbalanced(states: Warehouse) -> DataFrame:
     """Inspections whose units don't fit. An id that several of them share is one fault, with the least order and step."""
-    rows = _during(C.unbalanced_inspections(states), spans).select("rule", SCENARIO, "quality_id", "work_order_id", "step_number", "since", "until")
+    rows = C.unbalanced_inspections(states).select("rule", SCENARIO, "quality_id", "step_number", "work_order_id.*")
+    rows = written_once(rows, "unbalanced-inspections")
     key = ["rule", SCENARIO, "quality_id"]
     changes = rows.select(*key, F.explode(F.array("since", "until")).alias("day")).distinct()
     changes = changes.withColumn("next", F.lead("day").over(Window.partitionBy(*key).orderBy("day")))
@@ -178,8 +182,8 @@ def _unbalanced(states: Warehouse, spans: DataFrame) -> DataFrame:
     return _faults(found, "check_unit_balance", "fact_quality_event", F.col("rule"), "quality_id", details, F.col("day"), F.col("next"))
 
 
-def _off_route(states: Warehouse, spans: DataFrame) -> DataFrame:
-    found = _during(C.check_route_conformance(states), spans)
+def _off_route(states: Warehouse) -> DataFrame:
+    found = C.check_route_conformance(states).select("rule", SCENARIO, "process_route_id", "work_order_id.*")
     return _faults(
         found, "check_route_conformance", "fact_production_event", F.col("rule"), "work_order_id", ["process_route_id"], F.col("since"), F.col("until")
     )
@@ -198,7 +202,7 @@ def fault_spans(wh: Warehouse) -> DataFrame:
     from the scenario's first load date; those gone by then are left out.
     """
     states = _order_states(wh)
-    found = [*_repeated_keys(wh), *_missing_parents(wh), *_faulty_rows(wh), _overlaps(wh), _unbalanced(*states), _off_route(*states)]
+    found = [*_repeated_keys(wh), *_missing_parents(wh), *_faulty_rows(wh), _overlaps(wh), _unbalanced(states), _off_route(states)]
     first = load_dates(wh).groupBy(SCENARIO).agg(F.min("load_date").alias("first"))
     spans = (
         reduce(DataFrame.unionByName, found)

@@ -77,3 +77,9 @@ def test_open_faults_of_delivered_tables(spark):
 def test_no_facts(spark):
     wh = warehouse(spark, {name: lambda rows: [] for name in FACTS})
     assert _counts(wh) == {}
+
+
+def test_states_of_orders_do_not_multiply_dimensions(spark):
+    wh = read_warehouse(spark, data_dir("sf0.001"))
+    states = deliveries._order_states(wh)
+    assert states.table("dim_machine").count() == wh.table("dim_machine").count()

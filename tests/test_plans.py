@@ -110,3 +110,8 @@ def test_rows_to_load_are_shuffled_once(spark, name):
 def test_models_build_their_rows_once(spark, name):
     text = plan_text(getattr(Q, name)(spark, data_dir("sf0.01")))
     assert "fact_" not in text
+
+
+@pytest.mark.parametrize("name, table", [("check_route_conformance", "fact_production_event"), ("check_unit_balance", "fact_quality_event")])
+def test_order_checks_read_their_rows_once(spark, name, table):
+    assert plan_text(getattr(Q, name)(spark, data_dir("sf0.01"))).count(f"{table}.parquet") == 1
