@@ -144,6 +144,20 @@ def test_materialize_keeps_rows_schema_and_partitions(spark, scratch):
     assert folders == ["scenario_id=S1", "scenario_id=S2"]
 
 
+def test_stored_views_have_few_files_a_scenario(spark, scratch):
+    from fabkpi.plans import views
+
+    steps = views.production_step_execution(warehouse(spark)).repartition(5)
+    store.materialize(steps, scratch)
+    parts = [f for f in os.listdir(os.path.join(scratch, "scenario_id=S1")) if f.startswith("part-")]
+    assert len(parts) == 1
+
+
+def test_staged_rows_are_not_divided_by_scenario(spark, scratch):
+    store.stage_rows(warehouse(spark), scratch)
+    assert not [d for name in TABLES for d in os.listdir(os.path.join(scratch, name)) if d.startswith("scenario_id=")]
+
+
 def test_report_pack_files(spark, scratch):
     import glob
 
