@@ -158,6 +158,15 @@ def test_staged_rows_are_not_divided_by_scenario(spark, scratch):
     assert not [d for name in TABLES for d in os.listdir(os.path.join(scratch, name)) if d.startswith("scenario_id=")]
 
 
+def test_report_pack_computes_the_order_view_once(spark, scratch, monkeypatch):
+    from fabkpi.plans import views
+
+    built, build = [], views.order_facts
+    monkeypatch.setattr(views, "order_facts", lambda *args: built.append(1) or build(*args))
+    files.report_pack(warehouse(spark), scratch)
+    assert len(built) == 2  # the order view and the scenario summary
+
+
 def test_report_pack_files(spark, scratch):
     import glob
 
